@@ -54,11 +54,22 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], method: str = "pearso
     spark = df.sparkSession
     complete = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
     vectors = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(complete).select("_v")
-    n_rows = complete.count()
+    summary = complete.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[(F.min(c) == F.max(c)).alias(f"_const_{i}") for i, c in enumerate(cols)],
+    ).head()
+    n_rows = summary["_n"]
+    constant = [bool(summary[f"_const_{i}"]) for i in range(len(cols))]
     values = None
     if n_rows >= 2:
         matrix = Correlation.corr(vectors, "_v", method).head()[0].toArray()
-        values = [[None if math.isnan(v) else float(v) for v in row] for row in matrix]
+        values = [
+            [
+                None if (math.isnan(v) or constant[i] or constant[j]) else float(v)
+                for j, v in enumerate(row)
+            ]
+            for i, row in enumerate(matrix)
+        ]
     rows = [
         (a, b, values[i][j] if values else None)
         for i, a in enumerate(cols)
