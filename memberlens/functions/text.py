@@ -16,7 +16,9 @@ WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 # A token of three or more letters, each inside the Basic Multilingual Plane.
 _BMP_LETTER_TOKEN = "\\A[\\p{L}&&[\\x{0}-\\x{FFFF}]]{3,}\\z"
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+
+def _empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _split_dropping_trailing(text: Column, sep_regex: str, trailing_regex: str) -> Column:
@@ -25,7 +27,7 @@ def _split_dropping_trailing(text: Column, sep_regex: str, trailing_regex: str)
     trimmed = F.regexp_replace(text, trailing_regex, "")
     return (
         F.when(text.isNull(), F.lit(None).cast("array<string>"))
-        .when((F.length(text) > 0) & (F.length(trimmed) == 0), _EMPTY_STRINGS)
+        .when((F.length(text) > 0) & (F.length(trimmed) == 0), _empty_strings())
         .otherwise(F.split(trimmed, sep_regex, -1))
     )
 
@@ -66,4 +68,4 @@ def letter_tokens(text: Column | str, min_length: int = 3) -> Column:
     pattern = _BMP_LETTER_TOKEN.replace("{3,}", "{%d,}" % min_length)
     pieces = F.split(F.lower(raw), WHITESPACE, -1)
     kept = F.filter(pieces, lambda piece: piece.rlike(pattern))
-    return F.coalesce(kept, _EMPTY_STRINGS)
+    return F.coalesce(kept, _empty_strings())
