@@ -33,8 +33,25 @@ def read_vector_lines(spark: SparkSession, path: str, sep: str = " ") -> DataFra
     return indexed.select("line_index", numbers_to_array("value", sep).alias("features"))
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: ``file_name`` without its folder and the whole ``document``."""
-    docs = spark.read.text(path, wholetext=True)
-    name = F.regexp_extract(F.col("_metadata.file_path"), "([^/]+)$", 1)
-    return docs.select(F.url_decode(name).alias("file_name"), F.col("value").alias("document"))
+def _empty_file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the zero-length files directly in ``path``, from the file-system listing."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(folder) if st.isFile() and st.getLen() == 0]
+
+
+def read_whole_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """One row per file: ``file_name`` without its folder and the whole ``document``.
+
+    Files are read as binary and decoded, so line breaks are kept exactly as stored. File
+    scans plan no work for zero-length files, so those are added from the folder listing
+    as empty documents.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    name = F.regexp_extract(F.col("path"), "([^/]+)$", 1)
+    docs = files.select(F.url_decode(name).alias("file_name"), F.decode(F.col("content"), encoding).alias("document"))
+    empty = [(n, "") for n in _empty_file_names(spark, path) if not n.startswith((".", "_"))]
+    if not empty:
+        return docs
+    return docs.unionByName(spark.createDataFrame(empty, "file_name string, document string"))
