@@ -6,12 +6,16 @@ reliable checkpoint (range bounds are sampled and could differ between two evalu
 counted per partition, and each partition's count turned into a starting offset. The offset
 table has one row per partition, so broadcasting it is bounded by the partition count, not
 by the data.
+
+When only a few positions are wanted (percentiles, rank lookups), :class:`RankSelector`
+finds them exactly without sorting or pinning the column at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,12 +94,55 @@ def index_in_read_order(df: DataFrame, index_col: str = "line_index") -> DataFra
     return indexed.drop("_file", "_block", "_seq")
 
 
+class RankSelector:
+    """Exact values at chosen 0-based positions of the ascending order of one column (nulls
+    left out), found without sorting the whole column.
+
+    Construction makes one pass that counts the values (``n``) and draws ``buckets`` - 1
+    approximate quantile bounds; from then on every row's bucket is a pure function of its
+    value, so later passes agree without pinning anything. :meth:`values_at` counts rows per
+    bucket (one row per bucket reaches the driver), places each wanted position in one bucket
+    at a known local rank, and reads only those buckets - first reduced to ``(value, count)``
+    pairs, so a value repeated a million times is one row - to rank within them. The shuffle
+    holds a few buckets, never the column.
+    """
+
+    def __init__(self, df: DataFrame, col: str, buckets: int = 1000):
+        self.spark = df.sparkSession
+        values = df.select(F.col(col).cast("double").alias("value")).where(F.col("value").isNotNull())
+        self.values = values.persist()
+        fractions = [i / buckets for i in range(1, buckets)]
+        head = self.values.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile_approx("value", fractions, 10 * buckets).alias("bounds"),
+        ).head()
+        self.n = int(head["n"])
+        self.bounds = sorted(set(head["bounds"] or []))
+
+    def values_at(self, positions: Sequence[int]) -> DataFrame:
+        """``(position, value)`` for each wanted position below ``n``."""
+        wanted = sorted({int(p) for p in positions if 0 <= int(p) < self.n})
+        if not wanted:
+            return self.spark.createDataFrame([], "position long, value double")
+        splits = [float("-inf"), *self.bounds, float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol="value", outputCol="bucket").transform(self.values)
+        sizes = bucketed.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).collect()
+        plan, start = [], 0
+        for bucket, c in sorted((float(r["bucket"]), int(r["c"])) for r in sizes):
+            plan += [(p, bucket, p - start) for p in wanted if start <= p < start + c]
+            start += c
+        plan_df = self.spark.createDataFrame(plan, "position long, bucket double, local long")
+        needed = sorted({b for _, b, _ in plan})
+        pairs = bucketed.where(F.col("bucket").isin(needed)).groupBy("bucket", "value").agg(F.count(F.lit(1)).alias("c"))
+        upto = Window.partitionBy("bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = pairs.withColumn("_end", F.sum("c").over(upto)).withColumn("_start", F.col("_end") - F.col("c"))
+        hit = (F.col("local") >= F.col("_start")) & (F.col("local") < F.col("_end"))
+        return F.broadcast(plan_df).join(ranked, "bucket").where(hit).select("position", "value")
+
+
 def rank_lookup(values: DataFrame, value_col: str, positions: Sequence[int]) -> DataFrame:
     """The values at the given 0-based positions of the ascending order of ``value_col``.
 
     Nulls are left out. Positions past the end give no row.
     """
-    non_null = values.select(F.col(value_col).alias("value")).where(F.col("value").isNotNull())
-    indexed = row_index(non_null, ["value"], "position")
-    wanted = [int(p) for p in positions]
-    return indexed.where(F.col("position").isin(wanted)).select("position", "value")
+    return RankSelector(values, value_col).values_at(positions)

@@ -10,7 +10,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlens.operators.ranking import row_index_with_counts
+from memberlens.operators.ranking import RankSelector
 
 
 def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -102,19 +102,17 @@ def percentile_exclusive(
 
     Sort the n non-null values as x[1..n]; with h = t/100 (n+1), k = floor(h), d = h - k the
     value is x[1] when n = 1 or k <= 0, x[n] when k >= n and x[k] + d (x[k+1] - x[k])
-    otherwise. The sort is distributed (see :mod:`memberlens.operators.ranking`); only the
-    few ranked values needed are then read. Returns ``(tile, value, n)``.
+    otherwise. The few ranked values needed are selected exactly without sorting the column
+    (see :class:`memberlens.operators.ranking.RankSelector`). Returns ``(tile, value, n)``.
     """
     spark = df.sparkSession
-    values = df.select(F.col(col).cast("double").alias("value")).where(F.col("value").isNotNull())
-    indexed, counts = row_index_with_counts(values, ["value"], "position")
-    n = counts.agg(F.coalesce(F.sum("_rows"), F.lit(0))).head()[0]
+    selector = RankSelector(df, col)
+    n = selector.n
     schema = "tile double, value double, n bigint"
     if n == 0:
         return spark.createDataFrame([(float(t), None, 0) for t in tiles], schema)
     plan = _tile_positions(tiles, n)
-    wanted = sorted({p for _, lo, hi, _ in plan for p in (lo, hi)})
-    picked = indexed.where(F.col("position").isin(wanted)).select("position", "value")
+    picked = selector.values_at([p for _, lo, hi, _ in plan for p in (lo, hi)])
     plan_df = spark.createDataFrame(plan, "tile double, lo long, hi long, d double")
     lo = picked.withColumnRenamed("position", "lo").withColumnRenamed("value", "x_lo")
     hi = picked.withColumnRenamed("position", "hi").withColumnRenamed("value", "x_hi")
