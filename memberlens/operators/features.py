@@ -47,6 +47,20 @@ def as_arrays(df: DataFrame, vector_col: str = "features") -> DataFrame:
     return df.withColumn(vector_col, vector_to_array(vector_col))
 
 
+# Storage form of an ML vector: type 0 is sparse (size, indices, values), type 1 dense (values).
+_VECTOR_STRUCT = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+
+
+def vector_parts(vector_col: str) -> Column:
+    """The stored parts of a vector column as a struct ``(type, size, indices, values)``.
+
+    Read through the vector's JSON form, which Spark writes from its storage struct, so a
+    sparse vector's indices and values come out as they are, without expanding it to a
+    dense array first.
+    """
+    return F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _VECTOR_STRUCT)["v"]
+
+
 def fit_label_indexer(df: DataFrame, col: str, output_col: str = "label_index") -> StringIndexerModel:
     """Index label values by frequency, most frequent first, ties by value ascending."""
     indexer = StringIndexer(inputCol=col, outputCol=output_col, stringOrderType="frequencyDesc", handleInvalid="error")
