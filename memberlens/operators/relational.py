@@ -72,3 +72,15 @@ def top_by_distinct(df: DataFrame, key: str, col: str, k: int = 1, count_col: st
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
     """Stack two tables by column name, keeping duplicates."""
     return a.unionByName(b)
+
+
+def repartition_cached(df: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Spread rows evenly over ``num_partitions`` partitions (default: the cluster's
+    parallelism) and keep them for reuse; rows are unchanged.
+
+    Iterative fits read their input once per iteration. A small training set that adaptive
+    execution coalesced into one partition would run every iteration in one task; one
+    round-robin shuffle to the core count, cached, lets all cores work on every pass.
+    """
+    target = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target).persist()

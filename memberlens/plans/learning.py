@@ -38,7 +38,7 @@ from memberlens.operators.models import (
     require_two_classes,
     score_rows,
 )
-from memberlens.operators.relational import null_to_zero
+from memberlens.operators.relational import null_to_zero, repartition_cached
 from memberlens.plans.reports import ACCOUNT_FEATURES, account_feature_join
 from memberlens.sources.jdbc import write_jdbc_create
 from memberlens.sources.tables import read_table
@@ -123,7 +123,7 @@ def purchase_examples(members: DataFrame, activity: DataFrame) -> DataFrame:
 def purchase_propensity(members: DataFrame, activity: DataFrame, trees: int = 10, seed: int = 11) -> ForestJob:
     """Indexers fit on all examples, an 80/20 split by member, a random forest fit on the
     80% part; every example gets its decoded prediction, and the test error is reported."""
-    examples = purchase_examples(members, activity).persist()
+    examples = repartition_cached(purchase_examples(members, activity))
     label_model = fit_label_indexer(examples.withColumn("label_text", F.col("label").cast("string")), "label_text")
     feature_model = fit_category_indexer(examples, "features", "indexed", 4)
     split = key_split(examples, "pnum", (0.8, 0.2), seed)
@@ -195,7 +195,7 @@ def score_new_signups(members: DataFrame, activity: DataFrame, trees: int = 2000
     feature_model = fit_category_indexer(vectors, "features", "indexed", 20)
     featurize = PipelineModel(stages=[text_indexers, assembler, feature_model])
     label_model = fit_label_indexer(training, "label_text")
-    train_rows = label_model.transform(featurize.transform(both.where(F.col("paid").isNotNull())))
+    train_rows = repartition_cached(label_model.transform(featurize.transform(both.where(F.col("paid").isNotNull()))))
     forest = forest_fit_estimator(trees, seed=seed).fit(train_rows)
     decoder = label_decoder(label_model, "prediction", "predicted_paid")
     scored = decoder.transform(forest.transform(featurize.transform(both.where(F.col("paid").isNull()))))
@@ -233,7 +233,7 @@ def signup_fraud(
     ``write_partitions`` connections, and report accuracy on the held-out reviewed checks."""
     examples = fraud_examples(checks)
     split = key_split(examples, ["pnum", "checked_at"], (0.8, 0.2), seed)
-    train = split.where(F.col("label").isNotNull() & (F.col("part") == "train")).persist()
+    train = repartition_cached(split.where(F.col("label").isNotNull() & (F.col("part") == "train")))
     model = mlp_fit(train, seed=seed)
     scored = model.transform(split).select("pnum", "checked_at", "label", "prediction", "part")
     rows = scored.drop("part")
@@ -249,7 +249,7 @@ def signup_fraud_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mlp_fit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fraud network fit on every reviewed check: its layers and weight count."""
-    examples = fraud_examples(_t(spark, tables_dir, "signup_checks")).where(F.col("label").isNotNull())
+    examples = repartition_cached(fraud_examples(_t(spark, tables_dir, "signup_checks")).where(F.col("label").isNotNull()))
     model = mlp_fit(examples)
     layers = [int(x) for x in model.getLayers()]
     return spark.createDataFrame([(layers, int(model.weights.size))], "layers array<int>, weights bigint")
@@ -271,8 +271,8 @@ def account_type_classifier(members: DataFrame, chat_peaks: DataFrame, mail_acti
     """Split the zero-filled account examples 90/10, fit logistic regression, refit with the
     overrides and score the 10% part: ``(pnum, label, probability, prediction)``."""
     examples = account_examples(members, chat_peaks, mail_actions, photo_counts)
-    split = key_split(examples, "pnum", (0.9, 0.1), seed).persist()
-    train = split.where(F.col("part") == "train")
+    split = key_split(examples, "pnum", (0.9, 0.1), seed)
+    train = repartition_cached(split.where(F.col("part") == "train"))
     logreg_fit(train)
     refit = logreg_refit(train, REFIT_OVERRIDES)
     scored = refit.transform(split.where(F.col("part") == "test"))
@@ -287,7 +287,7 @@ def account_type_classifier_query(spark: SparkSession, tables_dir: str) -> DataF
 def logreg_fit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of logistic regression on all account examples, then the intercept."""
     t = lambda n: _t(spark, tables_dir, n)
-    examples = account_examples(t("members"), t("chat_peaks"), t("mail_actions"), t("photo_counts"))
+    examples = repartition_cached(account_examples(t("members"), t("chat_peaks"), t("mail_actions"), t("photo_counts")))
     model = logreg_fit(examples)
     return spark.createDataFrame(logreg_terms(model, ACCOUNT_FEATURES), "term string, coefficient double")
 
@@ -295,7 +295,7 @@ def logreg_fit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def logreg_refit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit with overrides (and a renamed probability column) and score the same rows."""
     t = lambda n: _t(spark, tables_dir, n)
-    examples = account_examples(t("members"), t("chat_peaks"), t("mail_actions"), t("photo_counts")).persist()
+    examples = repartition_cached(account_examples(t("members"), t("chat_peaks"), t("mail_actions"), t("photo_counts")))
     model = logreg_refit(examples, {**REFIT_OVERRIDES, "probabilityCol": "my_probability"})
     scored = model.transform(examples)
     return scored.select("pnum", "label", class_one_probability("my_probability").alias("my_probability"), "prediction")
@@ -318,7 +318,7 @@ def activity_model(activity: DataFrame, members: DataFrame) -> ActivityJob:
     """
     act = activity.where(F.col("activehours").isNotNull()).select("pnum", *ACTIVITY_MODEL_FEATURES)
     joined = act.join(members.select("pnum", "paid"), "pnum")
-    examples = labeled_examples(joined, "paid", ACTIVITY_MODEL_FEATURES, keep=["pnum"]).persist()
+    examples = repartition_cached(labeled_examples(joined, "paid", ACTIVITY_MODEL_FEATURES, keep=["pnum"]))
     train = examples.where(F.col("label").isNotNull())
     return ActivityJob(logreg_fit(train), examples)
 
@@ -358,7 +358,7 @@ class SegmentJob:
 def segment_users(activity: DataFrame, ks: Sequence[int] = (2,), seed: int = 1) -> SegmentJob:
     """For each k, k-means (at most 20 iterations) on one persisted input; members per cluster."""
     spark = activity.sparkSession
-    points = segment_points(activity).persist()
+    points = repartition_cached(segment_points(activity))
     parts, centres = [], {}
     for k in ks:
         model = kmeans_fit(points, k, 20, seed)
@@ -380,7 +380,7 @@ def segment_users_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_centers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centres of k-means with k = 2: one row per cluster and feature."""
-    points = segment_points(_t(spark, tables_dir, "activity_summary")).persist()
+    points = repartition_cached(segment_points(_t(spark, tables_dir, "activity_summary")))
     model = kmeans_fit(points, 2, 20)
     return spark.createDataFrame(kmeans_centers(model, SEGMENT_FEATURES), "cluster_id int, feature string, value double")
 
@@ -427,7 +427,7 @@ def spam_pipeline(num_features: int = 1000) -> Pipeline:
 def spam_text_classifier(messages: DataFrame) -> DataFrame:
     """Learn spam from labelled messages and score the unlabelled ones."""
     prepared = messages.select("msg_id", F.coalesce(F.col("message"), F.lit("")).alias("text"), F.col("spam").cast("double").alias("label"))
-    train = prepared.where(F.col("label").isNotNull()).persist()
+    train = repartition_cached(prepared.where(F.col("label").isNotNull()))
     require_two_classes(train)
     model = spam_pipeline().fit(train)
     scored = model.transform(prepared.where(F.col("label").isNull()))
@@ -460,7 +460,7 @@ def chained_model_fit(members: DataFrame, activity: DataFrame, messages: DataFra
         VectorAssembler(inputCols=["device_index", *numeric], outputCol="features"),
         LogisticRegression(maxIter=10, regParam=0.01, family="binomial"),
     ])
-    train = table.where(F.col("label").isNotNull()).persist()
+    train = repartition_cached(table.where(F.col("label").isNotNull()))
     require_two_classes(train)
     model = pipeline.fit(train)
     scored = model.transform(table.where(F.col("label").isNull()))
