@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.session import scratch_path
+from memberlens.session import checkpoint_dir, scratch_path
 
 
 # --- checks and metrics ---------------------------------------------------------------------
@@ -82,7 +82,11 @@ def score_rows(model, df: DataFrame, keep: Sequence[str], probability_col: str =
 
 def forest_fit(df: DataFrame, trees: int = 10, depth: int = 5, bins: int = 32, seed: int = 7, label_col: str = "label_index", features_col: str = "features") -> RandomForestClassificationModel:
     """Random-forest classifier on an indexed label and (indexed) features."""
-    rf = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed, labelCol=label_col, featuresCol=features_col)
+    checkpoint_dir(df.sparkSession)
+    rf = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed, labelCol=label_col, featuresCol=features_col,
+        cacheNodeIds=True, checkpointInterval=10,
+    )
     return rf.fit(df)
 
 
@@ -165,6 +169,21 @@ def lda_fit(df: DataFrame, k: int = 10, max_iter: int = 10, optimizer: str = "on
     return lda.fit(df)
 
 
+def lda_doc_topics(model: LDAModel, df: DataFrame, keep: Sequence[str], out_col: str = "topic_mixture") -> DataFrame:
+    """Each document's topic mixture as an array summing to 1.
+
+    A document with no counted terms carries no evidence, so its mixture is the model's
+    prior mean (the normalized document concentration) instead of the all-zero vector the
+    transform returns for it.
+    """
+    alpha = model.estimatedDocConcentration().toArray()
+    prior = F.array(*[F.lit(float(a / alpha.sum())) for a in alpha])
+    mix = vector_to_array("topicDistribution")
+    total = F.aggregate(mix, F.lit(0.0), lambda acc, x: acc + x)
+    scored = model.transform(df)
+    return scored.select(*keep, F.when(total > 0, mix).otherwise(prior).alias(out_col))
+
+
 def lda_topic_terms(model: LDAModel, top: int | None = None) -> DataFrame:
     """``(topic, rank, term_index, weight)``: the ``top`` highest-weighted terms of each topic
     (all terms when ``top`` is None), weights normalized per topic."""

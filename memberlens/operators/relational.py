@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -74,13 +74,30 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def repartition_cached(df: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def repartition_cached(df: DataFrame, num_partitions: int | None = None, rows_per_partition: int | None = None) -> DataFrame:
     """Spread rows evenly over ``num_partitions`` partitions (default: the cluster's
     parallelism) and keep them for reuse; rows are unchanged.
 
     Iterative fits read their input once per iteration. A small training set that adaptive
     execution coalesced into one partition would run every iteration in one task; one
-    round-robin shuffle to the core count, cached, lets all cores work on every pass.
+    round-robin shuffle, cached, lets all cores work on every pass. For models whose
+    per-row work is light, ``rows_per_partition`` caps the spread so each task keeps at
+    least that many rows and per-task overhead does not dominate the iterations.
     """
     target = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if rows_per_partition:
+        rows = df.count()
+        target = max(1, min(target, -(-rows // rows_per_partition)))
     return df.repartition(target).persist()
+
+
+def explode_with(df: DataFrame, col: str, out: str, fn: Callable[[Column], Column]) -> DataFrame:
+    """One row per element of ``fn(col)``, keeping the input columns; ``fn`` maps a column
+    to an array column (for example a tokenizer), so the work stays in the JVM."""
+    return df.withColumn(out, F.explode(fn(F.col(col))))
+
+
+def sql_over(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL whose ``{name}`` placeholders refer to the given DataFrames, which may be
+    results of earlier SQL, so queries stack like views without registering global names."""
+    return spark.sql(query, **tables)

@@ -40,6 +40,7 @@ from memberlens.operators.models import (
 )
 from memberlens.operators.relational import null_to_zero, repartition_cached
 from memberlens.plans.reports import ACCOUNT_FEATURES, account_feature_join
+from memberlens.session import checkpoint_dir
 from memberlens.sources.jdbc import write_jdbc_create
 from memberlens.sources.tables import read_table
 
@@ -61,6 +62,10 @@ FRAUD_FEATURES = [
     "ip_linked_fraud", "emails", "email_linked_fraud", "is_fraud_domain", "is_same",
 ]
 
+# Rows per task below which the fraud network's input is not spread further: its per-row
+# work is small, so a tiny input runs its 100 iterations faster in fewer tasks.
+NETWORK_ROWS_PER_TASK = 50_000
+
 # Activity features of the purchase-label classifier, in vector order.
 ACTIVITY_MODEL_FEATURES = ["total_login", "total_login_days", "activehours"]
 
@@ -123,6 +128,7 @@ def purchase_examples(members: DataFrame, activity: DataFrame) -> DataFrame:
 def purchase_propensity(members: DataFrame, activity: DataFrame, trees: int = 10, seed: int = 11) -> ForestJob:
     """Indexers fit on all examples, an 80/20 split by member, a random forest fit on the
     80% part; every example gets its decoded prediction, and the test error is reported."""
+    checkpoint_dir(members.sparkSession)
     examples = repartition_cached(purchase_examples(members, activity))
     label_model = fit_label_indexer(examples.withColumn("label_text", F.col("label").cast("string")), "label_text")
     feature_model = fit_category_indexer(examples, "features", "indexed", 4)
@@ -139,9 +145,15 @@ def purchase_propensity(members: DataFrame, activity: DataFrame, trees: int = 10
 
 
 def forest_fit_estimator(trees: int, depth: int = 5, bins: int = 32, seed: int = 7) -> RandomForestClassifier:
-    """Random forest over the indexed label and the category-indexed feature vector."""
+    """Random forest over the indexed label and the category-indexed feature vector.
+
+    Each row's current node is cached between levels (and checkpointed to the shared
+    folder every 10 levels), so the growing trees are not shipped to executors on every
+    pass - with thousands of trees that shipping dominates the fit.
+    """
     return RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed, labelCol="label_index", featuresCol="indexed"
+        numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed, labelCol="label_index", featuresCol="indexed",
+        cacheNodeIds=True, checkpointInterval=10,
     )
 
 
@@ -182,6 +194,7 @@ def score_new_signups(members: DataFrame, activity: DataFrame, trees: int = 2000
     among new members still gets an index), slots with at most 20 values become categorical,
     the label indexer sees training rows only, and the forest is fit on training rows only.
     """
+    checkpoint_dir(members.sparkSession)
     examples = signup_examples(members, activity)
     training = examples.where(F.col("paid").isNotNull()).withColumn("label_text", F.col("paid").cast("double").cast("string"))
     new = examples.where(F.col("paid").isNull()).withColumn("label_text", F.lit(None).cast("string"))
@@ -233,7 +246,7 @@ def signup_fraud(
     ``write_partitions`` connections, and report accuracy on the held-out reviewed checks."""
     examples = fraud_examples(checks)
     split = key_split(examples, ["pnum", "checked_at"], (0.8, 0.2), seed)
-    train = repartition_cached(split.where(F.col("label").isNotNull() & (F.col("part") == "train")))
+    train = repartition_cached(split.where(F.col("label").isNotNull() & (F.col("part") == "train")), rows_per_partition=NETWORK_ROWS_PER_TASK)
     model = mlp_fit(train, seed=seed)
     scored = model.transform(split).select("pnum", "checked_at", "label", "prediction", "part")
     rows = scored.drop("part")
@@ -249,7 +262,10 @@ def signup_fraud_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mlp_fit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fraud network fit on every reviewed check: its layers and weight count."""
-    examples = repartition_cached(fraud_examples(_t(spark, tables_dir, "signup_checks")).where(F.col("label").isNotNull()))
+    examples = repartition_cached(
+        fraud_examples(_t(spark, tables_dir, "signup_checks")).where(F.col("label").isNotNull()),
+        rows_per_partition=NETWORK_ROWS_PER_TASK,
+    )
     model = mlp_fit(examples)
     layers = [int(x) for x in model.getLayers()]
     return spark.createDataFrame([(layers, int(model.weights.size))], "layers array<int>, weights bigint")

@@ -16,6 +16,7 @@ from memberlens.operators.relational import (
     count_distinct_per_key,
     group_count,
     left_join_features,
+    sql_over,
     top_by_distinct,
     top_k,
     top_k_by_count,
@@ -88,6 +89,29 @@ HAVING (count(*) > 10 OR CAST(sum(CAST(paid AS DECIMAL(28,10))) AS DOUBLE) > 350
 """
 
 
+# The payer report as two stacked SQL statements: a roll-up, then a filter over it.
+PAYER_ROLLUP_SPARK_SQL = """
+SELECT pnum, count(*) AS times, min(p_month) AS first_month, max(p_month) AS last_month,
+       CAST(sum(CAST(paid AS DECIMAL(28,10))) AS DOUBLE) AS total
+FROM {payments} GROUP BY pnum
+"""
+
+HIGH_VALUE_FILTER_SPARK_SQL = """
+SELECT * FROM {rollup}
+WHERE (times > :min_times OR total > :min_total) AND last_month >= :start AND last_month < :end
+"""
+
+
+def high_value_payers_sql(
+    payments: DataFrame, start: str = "2015-07", end: str = "2015-11", min_times: int = 10, min_total: float = 350
+) -> DataFrame:
+    """:func:`high_value_payers` written as SQL over the payments, then SQL over that result."""
+    spark = payments.sparkSession
+    rollup = sql_over(spark, PAYER_ROLLUP_SPARK_SQL, payments=payments)
+    params = {"min_times": min_times, "min_total": float(min_total), "start": start, "end": end}
+    return spark.sql(HIGH_VALUE_FILTER_SPARK_SQL, args=params, rollup=rollup)
+
+
 @dataclass
 class PayerReport:
     """The payers found and how many there are."""

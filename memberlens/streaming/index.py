@@ -1,8 +1,11 @@
 """Per-batch word totals written as search-index documents.
 
-Each micro-batch's changed totals are shaped into documents with SQL over the batch as a
-table, then written to an index under a document id built from the receipt batch and the
-word, so rewriting a batch replaces its documents instead of adding copies.
+Each micro-batch is queried with SQL as a table of words, grouped by receipt interval and
+word. Those partial totals are kept under the micro-batch's epoch (replay-safe, see
+:mod:`memberlens.streaming.lines`); the intervals the micro-batch touched are then
+re-totalled from their partials and written to the index under a document id built from
+the interval and the word, so rewriting a batch replaces its documents instead of adding
+copies, and a line arriving late updates its interval's documents.
 """
 
 from __future__ import annotations
@@ -10,45 +13,46 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from memberlens.streaming.lines import epoch_folder_writer, line_words, read_latest
+from memberlens.streaming.lines import line_words, read_totals, write_partials
 
-# Totals per receipt interval and word, over the stream of words as a table.
-WORD_TOTALS_SQL = """
-SELECT window(received_at, '{seconds} seconds').start AS batch_start, word AS words, count(*) AS total
+# Totals per receipt interval and word over one micro-batch's words, as a table.
+BATCH_TOTALS_SQL = """
+SELECT batch_start, word AS words, count(*) AS total
 FROM {words}
-GROUP BY window(received_at, '{seconds} seconds'), word
+GROUP BY batch_start, word
 """
 
-# Documents of one micro-batch, keyed by receipt batch and word.
-BATCH_DOCUMENTS_SQL = """
+# Index documents from totals, keyed by receipt interval and word.
+DOCUMENTS_SQL = """
 SELECT concat(date_format(batch_start, 'yyyy-MM-dd HH:mm:ss'), '|', coalesce(words, '')) AS doc_id,
        batch_start, words, total
-FROM {batch}
+FROM {totals}
 """
 
 
-def word_totals(lines: DataFrame, seconds: int = 5, late_delay: str = "10 minutes") -> DataFrame:
-    """Streaming totals per receipt batch and word, stated in SQL over the word stream."""
-    spark = lines.sparkSession
-    words = line_words(lines.withWatermark("received_at", late_delay))
-    return spark.sql(WORD_TOTALS_SQL.format(seconds=seconds, words="{w}"), w=words)
-
-
-def index_writer(write_documents: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: SQL over the micro-batch as a table, then the write."""
+def index_batch_writer(
+    partials_path: str, write_documents: Callable[[DataFrame, int], None], seconds: int = 5
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: SQL over the micro-batch, partials kept, touched
+    intervals re-totalled and written as documents."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        docs = batch.sparkSession.sql(BATCH_DOCUMENTS_SQL.format(batch="{b}"), b=batch)
-        write_documents(docs, epoch_id)
+        spark = batch.sparkSession
+        partial = spark.sql(BATCH_TOTALS_SQL, words=line_words(batch, seconds)).persist()
+        write_partials(partial, partials_path, epoch_id)
+        totals = read_totals(spark, partials_path, ["batch_start", "words"], "total", touched=partial)
+        write_documents(spark.sql(DOCUMENTS_SQL, totals=totals), epoch_id)
+        partial.unpersist()
 
     return handle
 
 
 def search_index_writer(resource: str, fmt: str, options: Mapping[str, str] | None = None, id_option: str = "es.mapping.id") -> Callable[[DataFrame, int], None]:
     """Write documents to a search index through its Spark connector, using ``doc_id`` as
-    the document id so a replayed batch updates rather than duplicates."""
+    the document id so a rewritten document replaces the earlier one."""
 
     def write(docs: DataFrame, epoch_id: int) -> None:
         writer = docs.write.format(fmt).option(id_option, "doc_id")
@@ -62,23 +66,29 @@ def search_index_writer(resource: str, fmt: str, options: Mapping[str, str] | No
 def start_word_index(
     lines: DataFrame,
     checkpoint: str,
+    partials_path: str,
     write_documents: Callable[[DataFrame, int], None],
     seconds: int = 5,
-    late_delay: str = "10 minutes",
     available_now: bool = True,
 ) -> StreamingQuery:
-    totals = word_totals(lines, seconds, late_delay)
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(index_writer(write_documents))
+    handler = index_batch_writer(partials_path, write_documents, seconds)
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{seconds} seconds")
     return writer.start()
 
 
 def folder_index_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """Documents kept as Parquet, one folder per epoch (for tests and local runs)."""
-    return epoch_folder_writer(path)
+    """Documents kept as Parquet, one folder per epoch (for tests and local runs); a replayed
+    epoch overwrites its own folder."""
+
+    def write(docs: DataFrame, epoch_id: int) -> None:
+        docs.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={epoch_id}")
+
+    return write
 
 
 def read_folder_index(spark: SparkSession, path: str) -> DataFrame:
     """The documents a folder index holds: the latest version of each ``doc_id``."""
-    latest = read_latest(spark, path, ["doc_id"], ["batch_start", "words", "total"])
-    return latest.select("batch_start", "words", "total")
+    docs = spark.read.parquet(path)
+    latest = F.max_by(F.struct("batch_start", "words", "total"), F.col("epoch"))
+    return docs.groupBy("doc_id").agg(latest.alias("d")).select("d.batch_start", "d.words", "d.total")

@@ -1,21 +1,25 @@
 """Line streams: sources, 5-second receipt batches and per-batch word counts.
 
 A line belongs to the 5-second interval (aligned to the epoch) of its receipt time, even
-when it reaches Spark in a later micro-batch. Counts are kept per interval in Structured
-Streaming state, so they never carry over from one interval to the next; a watermark on
-the receipt time bounds that state, and the checkpoint lets a restarted query resume
-without losing or repeating finished micro-batches.
+when it reaches Spark in a later micro-batch, however late. No streaming state is kept:
+each micro-batch is counted on its own into partial counts per (interval, word), written
+under the micro-batch's epoch with dynamic partition overwrite, so a replayed micro-batch
+replaces exactly its own output. An interval's count is the sum of its partials; partials
+are also partitioned by hour, so re-totalling the intervals a micro-batch touched reads
+only those hours. Counts therefore never carry over between intervals, no late line is
+dropped, and nothing grows in executor memory as the stream runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from memberlens.functions.text import split_words
+from memberlens.operators.relational import explode_with
 
 LINE_SCHEMA = "received_at TIMESTAMP, value STRING"
 
@@ -45,20 +49,16 @@ def tag_batches(lines: DataFrame, seconds: int = 5) -> DataFrame:
     return lines.select(batch_start("received_at", seconds).alias("batch_start"), "received_at", "value")
 
 
-def line_words(lines: DataFrame) -> DataFrame:
-    """One row per word of each line (split on single spaces, lower-cased)."""
-    return lines.select("received_at", F.explode(split_words("value")).alias("word"))
+def line_words(lines: DataFrame, seconds: int = 5) -> DataFrame:
+    """One row per word of each line (split on single spaces, lower-cased), with the line's
+    receipt batch."""
+    tagged = tag_batches(lines, seconds).select("batch_start", "value")
+    return explode_with(tagged, "value", "word", split_words).drop("value")
 
 
-def word_counts_per_batch(lines: DataFrame, seconds: int = 5, late_delay: str = "10 minutes") -> DataFrame:
-    """Per receipt interval and word, the occurrences so far (streaming state).
-
-    In update mode each micro-batch emits the intervals it changed with their full counts;
-    intervals older than the watermark are final and dropped from state.
-    """
-    words = line_words(lines.withWatermark("received_at", late_delay))
-    grouped = words.groupBy(F.window("received_at", f"{seconds} seconds"), "word").agg(F.count(F.lit(1)).alias("cnt"))
-    return grouped.select(F.col("window.start").alias("batch_start"), "word", "cnt")
+def batch_word_counts(batch: DataFrame, seconds: int = 5) -> DataFrame:
+    """Occurrences per receipt interval and word within one micro-batch (partial counts)."""
+    return line_words(batch, seconds).groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def write_tagged_lines(lines: DataFrame, sink_path: str, checkpoint: str, seconds: int = 5, available_now: bool = True) -> StreamingQuery:
@@ -69,34 +69,47 @@ def write_tagged_lines(lines: DataFrame, sink_path: str, checkpoint: str, second
     return writer.outputMode("append").start()
 
 
-def epoch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to its own epoch folder.
+def _hour(col: str = "batch_start") -> Column:
+    return F.floor(F.unix_seconds(F.col(col)) / 3600).cast("long")
+
+
+def write_partials(partials: DataFrame, path: str, epoch_id: int) -> None:
+    """Write one micro-batch's partial counts under its epoch, replacing only that epoch."""
+    (
+        partials.withColumn("hour", _hour()).withColumn("epoch", F.lit(epoch_id).cast("long"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("hour", "epoch").parquet(path)
+    )
+
 
-    A replayed micro-batch overwrites its own folder, so output is written exactly once
-    per epoch even though ``foreachBatch`` itself is at-least-once.
-    """
+def read_totals(spark: SparkSession, path: str, keys: Sequence[str], count_col: str, touched: DataFrame | None = None) -> DataFrame:
+    """Sum partial counts per key; with ``touched`` (a table of ``batch_start`` values), only
+    those intervals. The semi-join is on the hour partition too, so dynamic partition pruning
+    reads only the hours holding touched intervals."""
+    partials = spark.read.parquet(path)
+    if touched is not None:
+        wanted = touched.select("batch_start").distinct().withColumn("hour", _hour())
+        partials = partials.join(F.broadcast(wanted), ["hour", "batch_start"], "left_semi")
+    return partials.groupBy(*keys).agg(F.sum(count_col).alias(count_col))
+
+
+def partial_counts_writer(path: str, seconds: int = 5) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function counting each micro-batch's words into ``path``."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={epoch_id}")
+        write_partials(batch_word_counts(batch, seconds), path, epoch_id)
 
     return write
 
 
-def start_word_counts(lines: DataFrame, sink_path: str, checkpoint: str, seconds: int = 5, late_delay: str = "10 minutes", available_now: bool = True) -> StreamingQuery:
-    """Run :func:`word_counts_per_batch` into epoch folders under ``sink_path``."""
-    counts = word_counts_per_batch(lines, seconds, late_delay)
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(epoch_folder_writer(sink_path))
+def start_word_counts(lines: DataFrame, sink_path: str, checkpoint: str, seconds: int = 5, available_now: bool = True) -> StreamingQuery:
+    """Count words per receipt interval, micro-batch by micro-batch, into ``sink_path``."""
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(partial_counts_writer(sink_path, seconds))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{seconds} seconds")
     return writer.start()
 
 
-def read_latest(spark: SparkSession, sink_path: str, keys: list[str], value_cols: list[str]) -> DataFrame:
-    """The latest written row per key across epoch folders (the sink's current state)."""
-    written = spark.read.parquet(sink_path)
-    latest = F.max_by(F.struct(*value_cols), F.col("epoch"))
-    return written.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
-
-
 def read_word_counts(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Final per-batch word counts: ``(batch_start, word, cnt)``."""
-    return read_latest(spark, sink_path, ["batch_start", "word"], ["cnt"])
+    """Per receipt interval and word, the count over the whole stream so far:
+    ``(batch_start, word, cnt)``."""
+    return read_totals(spark, sink_path, ["batch_start", "word"], "cnt")

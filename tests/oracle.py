@@ -43,7 +43,8 @@ def _norm(v, digits: int):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    """A total order over normalized rows, nulls included at any depth."""
+    return tuple(_key(x) if isinstance(x, tuple) else (x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
 def assert_same_rows(spark_df, sql: str, tables_dir: str, digits: int = 6, ordered: bool = False):

@@ -30,9 +30,11 @@ def _at(seconds):
     return T0 + dt.timedelta(seconds=seconds)
 
 
+# made-up stream lines for the test, one list per arriving file
 FILES = [
     [(_at(0.5), "a b a"), (_at(1.0), "A  b  ")],
     [(_at(6.0), "a c"), (_at(2.0), "late b")],  # the second line belongs to the first batch
+    [(_at(7.0), "b"), (_at(-7200.0), "hours late")],  # far behind every line seen so far
     [(_at(11.0), ""), (_at(12.0), "   "), (_at(13.0), "x\ty")],
 ]
 
@@ -68,7 +70,8 @@ def test_word_counts_per_batch_with_restart(spark):
     start_word_counts(file_line_stream(spark, source), sink, ckpt).awaitTermination()
     first = {(r.batch_start, r.word): r.cnt for r in read_word_counts(spark, sink).collect()}
     assert first[(_at(0), "a")] == 3 and first[(_at(5), "a")] == 1 and first[(_at(5), "c")] == 1
-    _write_file(spark, source, 2, FILES[2])
+    for i in (2, 3):
+        _write_file(spark, source, i, FILES[i])
     start_word_counts(file_line_stream(spark, source), sink, ckpt).awaitTermination()
     got = {(r.batch_start, r.word): r.cnt for r in read_word_counts(spark, sink).collect()}
     assert got == dict(_expected())
@@ -76,13 +79,14 @@ def test_word_counts_per_batch_with_restart(spark):
 
 def test_word_index_documents_replace_on_restart(spark):
     root = tempfile.mkdtemp(prefix="index-test-")
-    source, index, ckpt = (os.path.join(root, n) for n in ("in", "index", "ckpt"))
+    source, index, ckpt, partials = (os.path.join(root, n) for n in ("in", "index", "ckpt", "partials"))
     os.makedirs(source)
     for i, rows in enumerate(FILES[:2]):
         _write_file(spark, source, i, rows)
-    start_word_index(file_line_stream(spark, source), ckpt, folder_index_writer(index)).awaitTermination()
-    _write_file(spark, source, 2, FILES[2])
-    start_word_index(file_line_stream(spark, source), ckpt, folder_index_writer(index)).awaitTermination()
+    start_word_index(file_line_stream(spark, source), ckpt, partials, folder_index_writer(index)).awaitTermination()
+    for i in (2, 3):
+        _write_file(spark, source, i, FILES[i])
+    start_word_index(file_line_stream(spark, source), ckpt, partials, folder_index_writer(index)).awaitTermination()
     docs = read_folder_index(spark, index).collect()
     got = {(r.batch_start, r.words): r.total for r in docs}
     assert len(docs) == len(got)

@@ -30,16 +30,19 @@ def _apply(spark, fn, values):
 
 
 def test_split_words_edges(spark):
+    # made-up message texts for the test
     got = _apply(spark, split_words, ["A  b  ", " a", "", "   ", None, "x\ty z!"])
     assert got == [["a", "", "b"], ["", "a"], [""], [], None, ["x\ty", "z!"]]
 
 
 def test_clean_distinct_words_edges(spark):
+    # made-up message texts for the test
     got = _apply(spark, clean_distinct_words, ["Hi, hi! ?? café", "a\nb", None])
     assert got == [["hi", "", "caf"], ["ab"], None]
 
 
 def test_letter_tokens_edges(spark):
+    # made-up essay texts for the test;
     # a letter outside the Basic Multilingual Plane (mathematical bold A) fails the test
     got = _apply(spark, letter_tokens, ["The été ab end. x1y the", None, "abc def ab\U0001d400c abc\n\ndef"])
     assert got == [["the", "été", "the"], [], ["abc", "def"]]
