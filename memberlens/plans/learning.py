@@ -330,10 +330,10 @@ def activity_model(activity: DataFrame, members: DataFrame) -> ActivityJob:
     """Fit logistic regression on three activity features of members with a purchase label.
 
     Activity rows with unknown active hours are dropped at the scan; activity rows of no
-    member are left out by the join.
+    member are left out by the join; unknown login counts count as no logins.
     """
     act = activity.where(F.col("activehours").isNotNull()).select("pnum", *ACTIVITY_MODEL_FEATURES)
-    joined = act.join(members.select("pnum", "paid"), "pnum")
+    joined = null_to_zero(act.join(members.select("pnum", "paid"), "pnum"), ACTIVITY_MODEL_FEATURES)
     examples = repartition_cached(labeled_examples(joined, "paid", ACTIVITY_MODEL_FEATURES, keep=["pnum"]))
     train = examples.where(F.col("label").isNotNull())
     return ActivityJob(logreg_fit(train), examples)

@@ -150,3 +150,14 @@ def test_online_fit_scores_relation(spark, sf001):
     (row,) = topics.lda_fit_scores_query(spark, sf001).collect()
     assert row.log_likelihood <= 0 and row.log_perplexity >= 0
     assert math.isclose(row.log_perplexity, -row.log_likelihood / row.tokens, rel_tol=1e-9)
+
+
+def test_activity_classifier_scores_every_unlabelled_row(spark, odd):
+    activity = spark.read.parquet(f"{odd}/activity_summary.parquet")
+    members = spark.read.parquet(f"{odd}/members.parquet")
+    rows = learning.activity_classifier(activity, members).collect()
+    expected = (
+        activity.where("activehours is not null").join(members.where("paid is null").select("pnum"), "pnum").count()
+    )
+    assert len(rows) == expected
+    assert all(0 <= r.probability <= 1 for r in rows)
