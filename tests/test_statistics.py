@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from memberlens.operators.ranking import row_index
+from memberlens.operators.ranking import RankSelector, row_index
 from memberlens.operators.stats import approx_percentiles, correlation_matrix, percentile_exclusive
 from memberlens.plans import statistics as stats
 from tests.oracle import assert_same_rows
@@ -87,3 +87,13 @@ def test_correlation_constant_column_is_null(spark):
     assert got[("a", "a")] == pytest.approx(1.0)
     assert got[("a", "b")] == pytest.approx(got[("b", "a")])
     assert got[("a", "c")] is None and got[("c", "c")] is None
+
+
+def test_rank_selector_with_a_hot_value(spark):
+    # a third of all rows share one value; few buckets force it to dominate one bucket
+    values = [float(i) for i in range(2000)] + [777.5] * 1000 + [None] * 10
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
+    ordered = sorted(v for v in values if v is not None)
+    positions = [0, 1, 776, 777, 778, 1500, 1777, 1778, 2999]
+    got = {r.position: r.value for r in RankSelector(df, "v", buckets=10).values_at(positions + [5000]).collect()}
+    assert got == {p: ordered[p] for p in positions}
