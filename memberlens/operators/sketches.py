@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, col: str, rsd: float = 0.01, count_col: str = "approx_cnt") -> DataFrame:
-    """HyperLogLog++ estimate of the distinct non-null ``col`` values per ``key``.
-
-    Sketches are merged map-side, so a key with a third of all rows costs one fixed-size
-    sketch per map task; repeated rows never change a sketch.
+def approx_distinct_per_key(df: DataFrame, key: str, col: str, lg_k: int = 12, count_col: str = "approx_cnt") -> DataFrame:
+    """Estimated number of distinct non-null ``col`` values per ``key``, from an HLL sketch
+    per key (Apache DataSketches, 2^``lg_k`` buckets).
+
+    While a key has few values its sketch keeps them as hashed coupons, so small counts come
+    out exact; past that it holds at most a few KB with about 1.6% standard error at
+    ``lg_k`` = 12. Sketches are built map-side and merged, so a key holding a third of all
+    rows costs one small sketch per map task.
+
+    A sketch built in one pass would be read with an estimator that depends on the order the
+    values arrived, so the same set could give different estimates under different
+    partitionings or with repeated rows. Each sketch is therefore passed through a union
+    (with itself) and read from its buckets alone, which depend only on the set of values.
     """
-    return df.groupBy(key).agg(F.approx_count_distinct(F.col(col), rsd).alias(count_col))
+    sketch = F.hll_sketch_agg(F.col(col), lg_k)
+    per_key = df.groupBy(key).agg(sketch.alias("_sketch"))
+    return per_key.select(key, F.hll_sketch_estimate(F.hll_union("_sketch", "_sketch")).alias(count_col))
 
 
 def approx_top_values(df: DataFrame, col: str, k: int = 20, count_col: str = "approx_cnt") -> DataFrame:

@@ -234,9 +234,10 @@ def distinct_contacts_per_member_query(spark: SparkSession, tables_dir: str) ->
 DISTINCT_CONTACTS_PER_MEMBER_SQL = "SELECT hp, count(DISTINCT up) AS cnt FROM contacts GROUP BY hp"
 
 
-def approx_distinct_contacts(contacts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct recipients per sender from mergeable HyperLogLog++ sketches."""
-    return approx_distinct_per_key(contacts.select("hp", "up"), "hp", "up", rsd)
+def approx_distinct_contacts(contacts: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct recipients per sender from mergeable HLL sketches; exact for
+    senders with few recipients, within a few percent for the largest."""
+    return approx_distinct_per_key(contacts.select("hp", "up"), "hp", "up", lg_k)
 
 
 def approx_distinct_contacts_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,8 +58,9 @@ def test_row_index_is_independent_of_partitioning(spark, parts):
     assert [r.value for r in sorted(rows, key=lambda r: r.position)] == sorted(values)
 
 
-def test_approx_percentiles_rank_error(spark, sf001):
-    payments = spark.read.parquet(f"{sf001}/payments.parquet")
+@pytest.mark.parametrize("which", ["sf001", "sf01", "odd"])
+def test_approx_percentiles_rank_error(spark, request, which):
+    payments = spark.read.parquet(f"{request.getfixturevalue(which)}/payments.parquet")
     values = sorted(r.paid for r in payments.where("paid is not null").collect())
     n = len(values)
     rows = approx_percentiles(payments, "paid").orderBy("tile").collect()
