@@ -3,7 +3,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from memberlens.operators.models import assign_to_centres, classification_accuracy, logreg_fit
+from memberlens.operators.features import key_split
+from memberlens.operators.models import assign_to_centres, classification_accuracy, kmeans_fit, logreg_fit
 from memberlens.plans import learning, topics
 
 
@@ -161,3 +162,37 @@ def test_activity_classifier_scores_every_unlabelled_row(spark, odd):
     )
     assert len(rows) == expected
     assert all(0 <= r.probability <= 1 for r in rows)
+
+
+def test_purchase_accuracy_law_at_scale(spark, sf01):
+    job = learning.purchase_propensity(*[spark.read.parquet(f"{sf01}/{n}.parquet") for n in ["members", "activity_summary"]])
+    test = job.rows.where("is_test").select("label", F.col("predicted_label").cast("double").alias("p")).collect()
+    assert len(test) >= 1000
+    acc = sum(r.label == r.p for r in test) / len(test)
+    majority = max(sum(r.label == c for r in test) for c in (0.0, 1.0)) / len(test)
+    assert acc >= majority - 0.02
+    assert job.metrics["test_error"] == pytest.approx(1 - acc)
+
+
+def test_fraud_accuracy_law_at_scale(spark, sf01):
+    checks = spark.read.parquet(f"{sf01}/signup_checks.parquet")
+    job = learning.signup_fraud(checks)
+    assert job.rows.count() == checks.count()
+    held = key_split(learning.fraud_examples(checks), ["pnum", "checked_at"], (0.8, 0.2), 1234)
+    held = held.where("label is not null and part = 'test'")
+    n = held.count()
+    assert n >= 1000 and job.metrics["n"] == n
+    assert job.metrics["accuracy"] >= held.where("label = 0").count() / n - 0.02
+
+
+def test_kmeans_centres_are_means_of_their_points(spark, sf001):
+    import numpy as np
+
+    points = learning.segment_points(spark.read.parquet(f"{sf001}/activity_summary.parquet"))
+    model = kmeans_fit(points, 2, 20)
+    if model.summary.numIter < 20:
+        x = np.array([r.features.toArray() for r in points.select("features").collect()])
+        c = np.array(model.clusterCenters())
+        nearest = ((x[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
+        for k in range(2):
+            assert np.allclose(x[nearest == k].mean(0), c[k], rtol=1e-4, atol=1e-9)
