@@ -5,8 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,38 +42,42 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str], method: str = "pearson") -> DataFrame:
-    """Correlation of every ordered pair of ``cols`` over rows where all are non-null.
+def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every ordered pair of ``cols`` over rows where all are non-null.
 
-    One distributed pass builds the matrix (its size depends only on the column count);
-    it is returned as rows ``(col_a, col_b, corr)``. A constant column, or fewer than two
-    rows, gives null rather than NaN.
+    One aggregation pass computes each unordered pair's population covariance and each
+    column's standard deviation with Spark's streaming co-moment updates, which stay
+    accurate for columns with large means. corr = covariance / (sd_a * sd_b); a constant
+    column or fewer than two rows gives null. Each pair is computed once and mirrored, so
+    the matrix is exactly symmetric; the diagonal is exactly 1 where defined. The result,
+    ``(col_a, col_b, corr)`` with one row per ordered pair, is built inside Spark.
     """
-    spark = df.sparkSession
     complete = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
-    vectors = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(complete).select("_v")
-    summary = complete.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[(F.min(c) == F.max(c)).alias(f"_const_{i}") for i, c in enumerate(cols)],
-    ).head()
-    n_rows = summary["_n"]
-    constant = [bool(summary[f"_const_{i}"]) for i in range(len(cols))]
-    values = None
-    if n_rows >= 2:
-        matrix = Correlation.corr(vectors, "_v", method).head()[0].toArray()
-        values = [
-            [
-                None if (math.isnan(v) or constant[i] or constant[j]) else float(v)
-                for j, v in enumerate(row)
-            ]
-            for i, row in enumerate(matrix)
-        ]
-    rows = [
-        (a, b, values[i][j] if values else None)
+    aggs = [F.count(F.lit(1)).alias("_n")] + [F.stddev_pop(c).alias(f"_sd{i}") for i, c in enumerate(cols)]
+    aggs += [
+        F.covar_pop(a, b).alias(f"_cov{i}_{j}")
         for i, a in enumerate(cols)
         for j, b in enumerate(cols)
+        if i < j
     ]
-    return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
+    moments = complete.agg(*aggs)
+
+    def corr(i: int, j: int):
+        defined = (F.col("_n") >= 2) & (F.col(f"_sd{i}") > 0) & (F.col(f"_sd{j}") > 0)
+        if i == j:
+            return F.when(defined, F.lit(1.0))
+        lo, hi = min(i, j), max(i, j)
+        r = F.try_divide(F.col(f"_cov{lo}_{hi}"), F.col(f"_sd{lo}") * F.col(f"_sd{hi}"))
+        return F.when(defined, F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
+
+    pairs = F.array(
+        *[
+            F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr(i, j).cast("double").alias("corr"))
+            for i, a in enumerate(cols)
+            for j, b in enumerate(cols)
+        ]
+    )
+    return moments.select(F.inline(pairs))
 
 
 def _tile_positions(tiles: Sequence[float], n: int) -> list[tuple[float, int, int, float]]:

@@ -98,3 +98,14 @@ def test_rank_selector_with_a_hot_value(spark):
     positions = [0, 1, 776, 777, 778, 1500, 1777, 1778, 2999]
     got = {r.position: r.value for r in RankSelector(df, "v", buckets=10).values_at(positions + [5000]).collect()}
     assert got == {p: ordered[p] for p in positions}
+
+
+def test_correlation_accurate_for_large_means(spark):
+    rows = [(1e9 + i, 1e9 + 2 * i + (i % 3), -5e8 - 0.5 * i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(4)
+    got = {(r.col_a, r.col_b): r.corr for r in correlation_matrix(df, ["a", "b", "c"]).collect()}
+    want = np.corrcoef(np.array(rows).T)
+    for i, a in enumerate("abc"):
+        for j, b in enumerate("abc"):
+            assert got[(a, b)] == pytest.approx(want[i, j], abs=1e-9)
+            assert got[(a, b)] == got[(b, a)]
