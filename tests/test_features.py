@@ -31,8 +31,9 @@ def test_assemble_names_null_column(spark):
         assemble_features(df, ["a", "b"], keep=["pnum"])
 
 
-def test_split_is_disjoint_complete_and_stable(spark, sf001):
-    members = spark.read.parquet(f"{sf001}/members.parquet").select("pnum")
+@pytest.mark.parametrize("which", ["sf001", "sf01"])
+def test_split_is_disjoint_complete_and_stable(spark, request, which):
+    members = spark.read.parquet(f"{request.getfixturevalue(which)}/members.parquet").select("pnum")
     a = {r.pnum: r.part for r in key_split(members, "pnum").collect()}
     b = {r.pnum: r.part for r in key_split(members.repartition(7), "pnum").collect()}
     assert a == b

@@ -143,8 +143,15 @@ def test_topics_laws(spark, sf001):
         ws = [r.weight for r in sorted((r for r in top if r.topic == t), key=lambda r: r.rank)]
         assert ws == sorted(ws, reverse=True) and all(0 < w <= 1 for w in ws)
     assert {r.term for r in top} <= vocab
-    sums = model.term_weights().groupBy("topic").agg(F.sum("weight").alias("s")).collect()
-    assert len(sums) == 10 and all(math.isclose(r.s, 1.0, abs_tol=1e-6) for r in sums)
+    weights = model.term_weights().collect()
+    sums = {}
+    for r in weights:
+        sums[r.topic] = sums.get(r.topic, 0.0) + r.weight
+    assert len(sums) == 10 and all(math.isclose(v, 1.0, abs_tol=1e-6) for v in sums.values())
+    for t in range(10):
+        best = sorted((r.weight for r in weights if r.topic == t), reverse=True)[:3]
+        listed = [r.weight for r in sorted((r for r in top if r.topic == t), key=lambda r: r.rank)]
+        assert listed == pytest.approx(best, abs=1e-12)
 
 
 def test_online_fit_scores_relation(spark, sf001):
