@@ -105,6 +105,9 @@ def _metric(df: DataFrame) -> dict:
 
 @dataclass
 class ForestJob:
+    """Decoded predictions for every example, the fitted chain, its training rows and the
+    test metrics (n, accuracy, test_error)."""
+
     rows: DataFrame
     model: PipelineModel
     train: DataFrame
@@ -112,6 +115,7 @@ class ForestJob:
 
     @property
     def forest(self):
+        """The fitted random forest inside the chain."""
         return self.model.stages[2]
 
 
@@ -224,6 +228,8 @@ def score_new_signups_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class FraudJob:
+    """Predictions for every signup check and accuracy on the held-out reviewed checks."""
+
     rows: DataFrame
     metrics: dict
 
@@ -322,6 +328,8 @@ def logreg_refit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class ActivityJob:
+    """The fitted activity model and the examples it was fit on and scores."""
+
     model: object
     examples: DataFrame
 
@@ -367,6 +375,8 @@ def segment_points(activity: DataFrame) -> DataFrame:
 
 @dataclass
 class SegmentJob:
+    """Members per cluster for every k, and each k's cluster centres."""
+
     rows: DataFrame
     centres: dict
 
