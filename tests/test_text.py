@@ -86,3 +86,19 @@ def test_hashed_term_features_count_tokens(spark, sf001):
     bad = out.where(F.aggregate("counts", F.lit(0.0), lambda a, x: a + x) != F.col("n_tokens")).count()
     assert bad == 0
     assert out.count() == messages.count()
+
+
+def test_large_vocabulary_path_gives_the_same_vectors(spark, sf001, monkeypatch):
+    from memberlens.operators import text as text_ops
+
+    essays = spark.read.parquet(f"{sf001}/essays.parquet")
+    vocab = text.essay_vocabulary(essays).cache()
+    tokens = text.essay_tokens(essays)
+    small = {r.essay_id: r.features for r in text_ops.count_vectors(tokens, "essay_id", "tokens", vocab).collect()}
+    monkeypatch.setattr(text_ops, "MAX_VOCABULARY", 10)
+    large = {r.essay_id: r.features for r in text_ops.count_vectors(tokens, "essay_id", "tokens", vocab).collect()}
+    assert small.keys() == large.keys()
+    for k, v in small.items():
+        assert v.size == large[k].size
+        assert list(v.indices) == list(large[k].indices)
+        assert list(v.values) == list(large[k].values)
