@@ -45,39 +45,41 @@ def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` over rows where all are non-null.
 
-    One aggregation pass computes each unordered pair's population covariance and each
-    column's standard deviation with Spark's streaming co-moment updates, which stay
-    accurate for columns with large means. corr = covariance / (sd_a * sd_b); a constant
-    column or fewer than two rows gives null. Each pair is computed once and mirrored, so
-    the matrix is exactly symmetric; the diagonal is exactly 1 where defined. The result,
-    ``(col_a, col_b, corr)`` with one row per ordered pair, is built inside Spark.
+    Two aggregation passes: the first gives the row count and the column means, the second
+    the sums of products of mean-centred values for each unordered pair. Centring first
+    keeps the sums accurate for columns with large means, and plain sums keep both passes
+    cheap to plan and run. corr = S_ab / sqrt(S_aa * S_bb); a constant column (min = max, so
+    rounding in its mean cannot fake a spread), or fewer than two rows, gives null. Each pair is computed once and mirrored, so the matrix is exactly
+    symmetric, and the diagonal is exactly 1 where defined. Only the one aggregated row,
+    whose size depends on the column count, reaches the driver; the result has one row per
+    ordered pair ``(col_a, col_b, corr)``.
     """
+    spark = df.sparkSession
     complete = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
-    aggs = [F.count(F.lit(1)).alias("_n")] + [F.stddev_pop(c).alias(f"_sd{i}") for i, c in enumerate(cols)]
-    aggs += [
-        F.covar_pop(a, b).alias(f"_cov{i}_{j}")
-        for i, a in enumerate(cols)
-        for j, b in enumerate(cols)
-        if i < j
-    ]
-    moments = complete.agg(*aggs)
-
-    def corr(i: int, j: int):
-        defined = (F.col("_n") >= 2) & (F.col(f"_sd{i}") > 0) & (F.col(f"_sd{j}") > 0)
-        if i == j:
-            return F.when(defined, F.lit(1.0))
-        lo, hi = min(i, j), max(i, j)
-        r = F.try_divide(F.col(f"_cov{lo}_{hi}"), F.col(f"_sd{lo}") * F.col(f"_sd{hi}"))
-        return F.when(defined, F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
-
-    pairs = F.array(
-        *[
-            F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr(i, j).cast("double").alias("corr"))
-            for i, a in enumerate(cols)
-            for j, b in enumerate(cols)
-        ]
-    )
-    return moments.select(F.inline(pairs))
+    first = complete.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)],
+        *[(F.min(c) < F.max(c)).alias(f"_v{i}") for i, c in enumerate(cols)],
+    ).head()
+    n = first["_n"]
+    k = len(cols)
+    varies = [bool(first[f"_v{i}"]) for i in range(k)]
+    values: dict[tuple[int, int], float | None] = {}
+    if n >= 2:
+        centred = [F.col(c) - F.lit(first[f"_m{i}"]) for i, c in enumerate(cols)]
+        sums = complete.agg(
+            *[F.sum(centred[i] * centred[j]).alias(f"_s{i}_{j}") for i in range(k) for j in range(i, k)]
+        ).head()
+        for i in range(k):
+            for j in range(i, k):
+                sii, sjj, sij = sums[f"_s{i}_{i}"], sums[f"_s{j}_{j}"], sums[f"_s{i}_{j}"]
+                if varies[i] and varies[j] and sii > 0 and sjj > 0:
+                    r = 1.0 if i == j else max(-1.0, min(1.0, sij / math.sqrt(sii * sjj)))
+                else:
+                    r = None
+                values[(i, j)] = values[(j, i)] = r
+    rows = [(a, b, values.get((i, j))) for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return spark.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def _tile_positions(tiles: Sequence[float], n: int) -> list[tuple[float, int, int, float]]:

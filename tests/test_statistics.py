@@ -82,7 +82,7 @@ def test_approx_percentiles_empty(spark):
 
 
 def test_correlation_constant_column_is_null(spark):
-    df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.0, 5.0), (3.0, 7.0, 5.0)], "a double, b double, c double")
+    df = spark.createDataFrame([(1.0, 2.0, 0.1), (2.0, 4.0, 0.1), (3.0, 7.0, 0.1)] * 7, "a double, b double, c double")
     got = {(r.col_a, r.col_b): r.corr for r in correlation_matrix(df, ["a", "b", "c"]).collect()}
     assert len(got) == 9
     assert got[("a", "a")] == pytest.approx(1.0)
