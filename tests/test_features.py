@@ -42,3 +42,17 @@ def test_split_is_disjoint_complete_and_stable(spark, request, which):
     share = sum(p == "test" for p in a.values()) / n
     assert abs(share - 0.1) <= 0.01 + 3 * math.sqrt(0.09 / n)
     assert set(a.values()) == {"train", "test"}
+
+
+def test_decoding_an_unknown_index_fails(spark):
+    from memberlens.operators.features import fit_label_indexer, label_decoder
+
+    # made-up device labels for the test
+    df = spark.createDataFrame([("web",), ("ios",), ("web",)], "device string")
+    model = fit_label_indexer(df, "device")
+    decoder = label_decoder(model, "label_index", "decoded")
+    ok = decoder.transform(model.transform(df)).select("device", "decoded").collect()
+    assert all(r.device == r.decoded for r in ok)
+    bad = spark.createDataFrame([(5.0,)], "label_index double")
+    with pytest.raises(Exception):
+        decoder.transform(bad).collect()

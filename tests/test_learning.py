@@ -203,3 +203,9 @@ def test_kmeans_centres_are_means_of_their_points(spark, sf001):
         nearest = ((x[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
         for k in range(2):
             assert np.allclose(x[nearest == k].mean(0), c[k], rtol=1e-4, atol=1e-9)
+
+
+def test_logreg_terms_are_finite(spark, sf001):
+    rows = learning.logreg_fit_query(spark, sf001).collect()
+    assert [r.term for r in rows] == [*learning.ACCOUNT_FEATURES, "intercept"]
+    assert all(math.isfinite(r.coefficient) for r in rows)

@@ -104,3 +104,16 @@ def test_tagged_lines_keep_every_line(spark):
     assert sorted((r.received_at, r.value) for r in rows) == sorted(x for f in FILES for x in f)
     for r in rows:
         assert r.batch_start == r.received_at.replace(microsecond=0) - dt.timedelta(seconds=r.received_at.second % 5)
+
+
+def test_tagged_lines_resume_without_loss_or_repeats(spark):
+    root = tempfile.mkdtemp(prefix="tag-restart-")
+    source, sink, ckpt = (os.path.join(root, n) for n in ("in", "out", "ckpt"))
+    os.makedirs(source)
+    _write_file(spark, source, 0, FILES[0])
+    write_tagged_lines(file_line_stream(spark, source), sink, ckpt).awaitTermination()
+    for i in (1, 2, 3):
+        _write_file(spark, source, i, FILES[i])
+    write_tagged_lines(file_line_stream(spark, source), sink, ckpt).awaitTermination()
+    rows = spark.read.parquet(sink).collect()
+    assert sorted((r.received_at, r.value) for r in rows) == sorted(x for f in FILES for x in f)
