@@ -95,3 +95,24 @@ def test_whole_files_keep_content_and_empty_files(spark):
             fh.write(content)
     got = {r.file_name: r.document for r in read_whole_files(spark, folder).collect()}
     assert got == docs
+
+
+def test_line_numbers_follow_files_across_many_splits(spark):
+    folder = tempfile.mkdtemp()
+    expected = []
+    for f in range(3):
+        lines = [f"{f} {i} {i % 7}" for i in range(1500)]
+        with open(os.path.join(folder, f"part-{f}.txt"), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected += [[float(x) for x in line.split()] for line in lines]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        df = read_vector_lines(spark, folder)
+        assert df.rdd.getNumPartitions() > 3
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    got = [list(r.features) for r in sorted(rows, key=lambda r: r.line_index)]
+    assert sorted(r.line_index for r in rows) == list(range(len(expected)))
+    assert got == expected
