@@ -71,8 +71,11 @@ def row_index_with_counts(
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Equal keys may take their positions in any order, so a hashed row id breaks ties: a
+    # key shared by a third of all rows is then split across many range partitions.
+    salted = df.withColumn("_tie", F.xxhash64(F.monotonically_increasing_id()))
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_by] + [F.col("_tie")]
+    ranged = salted.repartitionByRange(n, *keys).sortWithinPartitions(*keys).drop("_tie")
     pinned = ranged.checkpoint(eager=True)
     return _index_in_partition_order(pinned, index_col)
 

@@ -109,3 +109,16 @@ def test_correlation_accurate_for_large_means(spark):
         for j, b in enumerate("abc"):
             assert got[(a, b)] == pytest.approx(want[i, j], abs=1e-9)
             assert got[(a, b)] == got[(b, a)]
+
+
+def test_row_index_spreads_a_hot_value(spark):
+    from memberlens.operators.ranking import row_index_with_counts
+
+    values = [5.0] * 3000 + [float(i) for i in range(6000)]
+    df = spark.createDataFrame([(v,) for v in values], "value double").repartition(4)
+    indexed, counts = row_index_with_counts(df, ["value"], num_partitions=8)
+    sizes = [r._rows for r in counts.collect()]
+    assert max(sizes) <= 2 * len(values) / 8
+    rows = sorted(indexed.collect(), key=lambda r: r.position)
+    assert [r.position for r in rows] == list(range(len(values)))
+    assert [r.value for r in rows] == sorted(values)
