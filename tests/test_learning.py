@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from memberlens.operators.features import key_split
 from memberlens.operators.models import assign_to_centres, classification_accuracy, kmeans_fit, logreg_fit
 from memberlens.plans import learning, topics
+from tests.oracle import assert_same_rows
 
 
 def test_accuracy_worked_example(spark):
@@ -209,3 +210,17 @@ def test_logreg_terms_are_finite(spark, sf001):
     rows = learning.logreg_fit_query(spark, sf001).collect()
     assert [r.term for r in rows] == [*learning.ACCOUNT_FEATURES, "intercept"]
     assert all(math.isfinite(r.coefficient) for r in rows)
+
+
+@pytest.mark.parametrize(
+    "query,sql",
+    [
+        (learning.kmeans_assign_query, learning.KMEANS_ASSIGN_SQL),
+        (learning.classification_accuracy_query, learning.CLASSIFICATION_ACCURACY_SQL),
+    ],
+    ids=["kmeans_assign", "classification_accuracy"],
+)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stated_model_queries_match_sql(spark, request, which, query, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert_same_rows(query(spark, tables_dir), sql, tables_dir)

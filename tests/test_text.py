@@ -102,3 +102,10 @@ def test_large_vocabulary_path_gives_the_same_vectors(spark, sf001, monkeypatch)
         assert v.size == large[k].size
         assert list(v.indices) == list(large[k].indices)
         assert list(v.values) == list(large[k].values)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_message_word_counts_match_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    messages = spark.read.parquet(f"{tables_dir}/messages.parquet")
+    assert_same_rows(text.message_document_frequency(messages), text.MESSAGE_WORD_REPORT_SQL, tables_dir)
