@@ -3,7 +3,6 @@ import tempfile
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from memberlens.functions.vectors import line_to_array
 from memberlens.sources.csv import PAYMENTS_SCHEMA, read_csv, read_payments_csv, write_csv
