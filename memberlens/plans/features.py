@@ -50,6 +50,7 @@ def account_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labeled_examples_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members' zero-filled chat, mail and photo features as (pnum, label, features array)."""
     return as_arrays(account_examples(spark, tables_dir))
 
 
@@ -71,6 +72,7 @@ def index_labels(members: DataFrame, col: str = "signup_device") -> DataFrame:
 
 
 def index_labels_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signup devices with their row counts and frequency indices."""
     return index_labels(_t(spark, tables_dir, "members"))
 
 
@@ -97,6 +99,7 @@ def index_categorical(members: DataFrame, max_categories: int = 4) -> DataFrame:
 
 
 def index_categorical_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categorical slots among five member attributes, with each value's category index."""
     return index_categorical(_t(spark, tables_dir, "members"))
 
 
@@ -125,6 +128,7 @@ def decode_labels(members: DataFrame, col: str = "signup_device") -> DataFrame:
 
 
 def decode_labels_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each member's signup-device index decoded back to its text."""
     return decode_labels(_t(spark, tables_dir, "members"))
 
 

@@ -162,6 +162,7 @@ def forest_fit_estimator(trees: int, depth: int = 5, bins: int = 32, seed: int =
 
 
 def purchase_propensity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded purchase predictions for every labelled member's activity rows, with the test flag."""
     return purchase_propensity(_t(spark, tables_dir, "members"), _t(spark, tables_dir, "activity_summary")).rows
 
 
@@ -220,6 +221,7 @@ def score_new_signups(members: DataFrame, activity: DataFrame, trees: int = 2000
 
 
 def score_new_signups_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One predicted purchase label per member still awaiting one (2,000-tree forest)."""
     return score_new_signups(_t(spark, tables_dir, "members"), _t(spark, tables_dir, "activity_summary"))
 
 
@@ -235,6 +237,7 @@ class FraudJob:
 
 
 def fraud_examples(checks: DataFrame) -> DataFrame:
+    """Signup checks as (pnum, checked_at, label, features) with unknown features as 0."""
     filled = null_to_zero(checks.select("pnum", "checked_at", "is_fraud", *FRAUD_FEATURES), FRAUD_FEATURES)
     return labeled_examples(filled, "is_fraud", FRAUD_FEATURES, keep=["pnum", "checked_at"])
 
@@ -263,6 +266,7 @@ def signup_fraud(
 
 
 def signup_fraud_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud predictions for every signup check, beside its review label."""
     return signup_fraud(_t(spark, tables_dir, "signup_checks")).rows
 
 
@@ -281,6 +285,7 @@ def mlp_fit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def account_examples(members: DataFrame, chat_peaks: DataFrame, mail_actions: DataFrame, photo_counts: DataFrame) -> DataFrame:
+    """Members joined to their zero-filled features as labelled account-type examples."""
     joined = account_feature_join(members, chat_peaks, mail_actions, photo_counts)
     return labeled_examples(joined, "is_host", ACCOUNT_FEATURES, keep=["pnum"])
 
@@ -302,6 +307,7 @@ def account_type_classifier(members: DataFrame, chat_peaks: DataFrame, mail_acti
 
 
 def account_type_classifier_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account-type probabilities and predictions for the 10% test part of members."""
     t = lambda n: _t(spark, tables_dir, n)
     return account_type_classifier(t("members"), t("chat_peaks"), t("mail_actions"), t("photo_counts"))
 
@@ -355,6 +361,7 @@ def activity_classifier(activity: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def activity_classifier_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase probabilities for the activity rows of members without a label."""
     return activity_classifier(_t(spark, tables_dir, "activity_summary"), _t(spark, tables_dir, "members"))
 
 
@@ -401,6 +408,7 @@ def segment_users(activity: DataFrame, ks: Sequence[int] = (2,), seed: int = 1)
 
 
 def segment_users_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members per k-means cluster of the activity export (k = 2)."""
     return segment_users(_t(spark, tables_dir, "activity_summary")).rows
 
 
@@ -461,6 +469,7 @@ def spam_text_classifier(messages: DataFrame) -> DataFrame:
 
 
 def spam_text_classifier_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spam probabilities and predictions for unlabelled messages."""
     return spam_text_classifier(_t(spark, tables_dir, "messages"))
 
 
@@ -494,6 +503,7 @@ def chained_model_fit(members: DataFrame, activity: DataFrame, messages: DataFra
 
 
 def chained_model_fit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase probabilities from one chained model fit on labelled members and applied to the rest."""
     t = lambda n: _t(spark, tables_dir, n)
     return chained_model_fit(t("members"), t("activity_summary"), t("messages"))
 

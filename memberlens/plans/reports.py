@@ -47,6 +47,7 @@ def payer_rollup(payments: DataFrame) -> DataFrame:
 
 
 def payer_rollup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-payer roll-up of the payments table."""
     return payer_rollup(read_table(spark, tables_dir, "payments").select("pnum", "p_month", "paid"))
 
 
@@ -77,6 +78,7 @@ def high_value_payers(
 
 
 def high_value_payers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High-value payers read straight from the payments table."""
     return high_value_payers(read_table(spark, tables_dir, "payments").select("pnum", "p_month", "paid"))
 
 
@@ -122,6 +124,7 @@ def payer_month_series(payments: DataFrame) -> DataFrame:
 
 
 def payer_month_series_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payer and month, payment rows and amount."""
     return payer_month_series(read_table(spark, tables_dir, "payments").select("pnum", "p_month", "paid"))
 
 
@@ -155,6 +158,7 @@ def referrer_counts(visits: DataFrame) -> DataFrame:
 
 
 def referrer_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visit rows per referrer."""
     return referrer_counts(read_table(spark, tables_dir, "visits"))
 
 
@@ -167,6 +171,7 @@ def top_referrers(visits: DataFrame, k: int = 20) -> DataFrame:
 
 
 def top_referrers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most frequent referrers."""
     return top_referrers(read_table(spark, tables_dir, "visits"))
 
 
@@ -182,6 +187,7 @@ def approx_top_referrers(visits: DataFrame, k: int = 20) -> DataFrame:
 
 
 def approx_top_referrers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most frequent referrers, counted on fingerprints."""
     return approx_top_referrers(read_table(spark, tables_dir, "visits"))
 
 
@@ -209,6 +215,7 @@ def referrer_host_counts(visits: DataFrame) -> DataFrame:
 
 
 def referrer_host_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visit rows and referrer spellings per referring host."""
     return referrer_host_counts(read_table(spark, tables_dir, "visits"))
 
 
@@ -228,6 +235,7 @@ def distinct_contacts_per_member(contacts: DataFrame) -> DataFrame:
 
 
 def distinct_contacts_per_member_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct recipients per contact sender."""
     return distinct_contacts_per_member(read_table(spark, tables_dir, "contacts"))
 
 
@@ -241,6 +249,7 @@ def approx_distinct_contacts(contacts: DataFrame, lg_k: int = 12) -> DataFrame:
 
 
 def approx_distinct_contacts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct recipients per contact sender."""
     return approx_distinct_contacts(read_table(spark, tables_dir, "contacts"))
 
 
@@ -265,6 +274,7 @@ def largest_payments(payments: DataFrame, n: int = 5) -> DataFrame:
 
 
 def largest_payments_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest payments."""
     return largest_payments(read_table(spark, tables_dir, "payments"))
 
 
@@ -280,6 +290,7 @@ def members_over(members: DataFrame, threshold: int = 30) -> DataFrame:
 
 
 def members_over_30_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members older than 30."""
     return members_over(read_table(spark, tables_dir, "members"), 30)
 
 
@@ -297,6 +308,7 @@ def member_cast_rename(members: DataFrame) -> DataFrame:
 
 
 def member_cast_rename_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member key, label and two attributes as doubles."""
     return member_cast_rename(read_table(spark, tables_dir, "members"))
 
 
@@ -316,6 +328,7 @@ def union_training_and_new(members: DataFrame) -> DataFrame:
 
 
 def union_training_and_new_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled and unlabelled members stacked into one table."""
     return union_training_and_new(read_table(spark, tables_dir, "members"))
 
 
@@ -338,6 +351,7 @@ def activity_not_null(activity: DataFrame) -> DataFrame:
 
 
 def activity_not_null_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Login counts and active hours of activity rows with known active hours."""
     return activity_not_null(read_table(spark, tables_dir, "activity_summary"))
 
 
@@ -369,6 +383,7 @@ def account_feature_join(
 
 
 def account_feature_join_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members left-joined to zero-filled chat, mail and photo features."""
     t = lambda name: read_table(spark, tables_dir, name)
     return account_feature_join(t("members"), t("chat_peaks"), t("mail_actions"), t("photo_counts"))
 

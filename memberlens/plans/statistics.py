@@ -127,6 +127,7 @@ def payment_value_positions(payments: DataFrame) -> DataFrame:
 
 
 def payment_value_positions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-null payment amount with its position in ascending order."""
     return payment_value_positions(_payments(spark, tables_dir))
 
 
