@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from memberlens.functions.text import clean_distinct_words, letter_tokens, split_words, whitespace_tokens
@@ -109,3 +111,41 @@ def test_message_word_counts_match_sql(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     messages = spark.read.parquet(f"{tables_dir}/messages.parquet")
     assert_same_rows(text.message_document_frequency(messages), text.MESSAGE_WORD_REPORT_SQL, tables_dir)
+
+
+def _java_split(text, sep_chars):
+    """Split on each separator character, dropping trailing empty pieces ('' stays [''])."""
+    if text == "":
+        return [""]
+    pieces, current = [], ""
+    for ch in text:
+        if ch in sep_chars:
+            pieces.append(current)
+            current = ""
+        else:
+            current += ch
+    pieces.append(current)
+    while pieces and pieces[-1] == "":
+        pieces.pop()
+    return pieces
+
+
+_ALPHABET = st.sampled_from(list("aB zé\t\n\r\x0b\x0c.,!7") + ["\U0001f600", "\U0001d400", "ß"])
+_TEXTS = st.lists(st.text(alphabet=_ALPHABET, max_size=12), min_size=1, max_size=25)
+
+
+@settings(max_examples=10, deadline=None)
+@given(_TEXTS)
+def test_tokenizers_match_reference_rules(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
+    got = df.select("i", split_words("t").alias("s"), whitespace_tokens("t").alias("w"),
+                    letter_tokens("t").alias("l"), clean_distinct_words("t").alias("c")).collect()
+    for r in sorted(got, key=lambda r: r.i):
+        t = texts[r.i]
+        low = t.lower()
+        assert r.s == _java_split(low, " ")
+        assert r.w == _java_split(low, " \t\n\r\x0b\x0c")
+        pieces = _java_split(low, " \t\n\r\x0b\x0c") if low else []
+        assert r.l == [p for p in pieces if len(p) >= 3 and all(c.isalpha() and ord(c) <= 0xFFFF for c in p)]
+        cleaned = ["".join(c for c in p if c in "abcdefghijklmnopqrstuvwxyz0123456789") for p in _java_split(low, " ")]
+        assert r.c == list(dict.fromkeys(cleaned))
