@@ -29,23 +29,18 @@ def approx_top_values(df: DataFrame, col: str, k: int = 20, count_col: str = "ap
     """The ``k`` most frequent values of a wide text column, counted on 64-bit hashes.
 
     Long values (URLs of a thousand characters) are replaced by an xxHash64 fingerprint
-    before the shuffle, so the shuffle carries 16 bytes per distinct value and task instead
-    of the text. Only the ``k`` winning fingerprints are joined back to their text through
-    a broadcast of ``k`` rows. Counts are exact unless two distinct values share a 64-bit
-    fingerprint, in which case their counts merge.
+    before the shuffle, so the counting shuffle carries 16 bytes per distinct value and task
+    instead of the text. The ``k`` winning fingerprints (a bound set by the report itself)
+    are fetched once; a second scan keeps only rows carrying them, to recover their text.
+    Counts are exact unless two distinct values share a 64-bit fingerprint, in which case
+    their counts merge.
     """
-    fp = F.xxhash64(F.col(col))
-    keyed = df.select(F.col(col).isNull().alias("_null"), fp.alias("_fp"))
+    spark = df.sparkSession
+    keyed = df.select(F.col(col).isNull().alias("_null"), F.xxhash64(F.col(col)).alias("_fp"), F.col(col))
     counts = keyed.groupBy("_null", "_fp").agg(F.count(F.lit(1)).alias(count_col))
-    top = counts.orderBy(F.col(count_col).desc(), F.col("_null").desc(), F.col("_fp")).limit(k)
-    names = (
-        df.select(F.col(col).isNull().alias("_null"), fp.alias("_fp"), F.col(col))
-        .join(F.broadcast(top.select("_null", "_fp")), ["_null", "_fp"], "left_semi")
-        .groupBy("_null", "_fp")
-        .agg(F.first(col).alias(col))
-    )
-    return (
-        top.join(names, ["_null", "_fp"])
-        .select(col, count_col)
-        .orderBy(F.col(count_col).desc(), F.col(col).asc_nulls_first())
-    )
+    order = [F.col(count_col).desc(), F.col("_null").desc(), F.col("_fp")]
+    winners = [tuple(r) for r in counts.orderBy(*order).limit(k).select("_null", "_fp", count_col).collect()]
+    schema = f"_null boolean, _fp bigint, {count_col} bigint"
+    top = spark.createDataFrame(winners, schema)
+    names = keyed.join(F.broadcast(top), ["_null", "_fp"]).groupBy("_null", "_fp", count_col).agg(F.first(col).alias(col))
+    return names.select(col, count_col).orderBy(F.col(count_col).desc(), F.col(col).asc_nulls_first()).limit(k)
