@@ -140,7 +140,8 @@ class RankSelector:
         if not wanted:
             return self.spark.createDataFrame([], "position long, value double")
         splits = [float("-inf"), *self.bounds, float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol="value", outputCol="bucket").transform(self.values)
+        # NaN goes to an extra last bucket, matching Spark's order of NaN above every number
+        bucketed = Bucketizer(splits=splits, inputCol="value", outputCol="bucket", handleInvalid="keep").transform(self.values)
         sizes = bucketed.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).collect()
         plan, start = [], 0
         for bucket, c in sorted((float(r["bucket"]), int(r["c"])) for r in sizes):

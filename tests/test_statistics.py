@@ -122,3 +122,12 @@ def test_row_index_spreads_a_hot_value(spark):
     rows = sorted(indexed.collect(), key=lambda r: r.position)
     assert [r.position for r in rows] == list(range(len(values)))
     assert [r.value for r in rows] == sorted(values)
+
+
+def test_rank_selector_orders_nan_last(spark):
+    nan = float("nan")
+    values = [3.0, nan, 1.0, 2.0, nan, 5.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = {r.position: r.value for r in RankSelector(df, "v", buckets=4).values_at(range(6)).collect()}
+    assert [got[p] for p in range(4)] == [1.0, 2.0, 3.0, 5.0]
+    assert all(v != v for v in (got[4], got[5]))
