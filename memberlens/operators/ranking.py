@@ -132,14 +132,14 @@ class RankSelector:
             F.percentile_approx("value", fractions, 10 * buckets).alias("bounds"),
         ).head()
         self.n = int(head["n"])
-        self.bounds = sorted(set(head["bounds"] or []))
+        self.bounds = sorted({b for b in head["bounds"] or [] if b == b})
 
     def values_at(self, positions: Sequence[int]) -> DataFrame:
         """``(position, value)`` for each wanted position below ``n``."""
         wanted = sorted({int(p) for p in positions if 0 <= int(p) < self.n})
         if not wanted:
             return self.spark.createDataFrame([], "position long, value double")
-        splits = [float("-inf"), *self.bounds, float("inf")]
+        splits = [float("-inf"), *(self.bounds or [0.0]), float("inf")]
         # NaN goes to an extra last bucket, matching Spark's order of NaN above every number
         bucketed = Bucketizer(splits=splits, inputCol="value", outputCol="bucket", handleInvalid="keep").transform(self.values)
         sizes = bucketed.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).collect()

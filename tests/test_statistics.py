@@ -131,3 +131,12 @@ def test_rank_selector_orders_nan_last(spark):
     got = {r.position: r.value for r in RankSelector(df, "v", buckets=4).values_at(range(6)).collect()}
     assert [got[p] for p in range(4)] == [1.0, 2.0, 3.0, 5.0]
     assert all(v != v for v in (got[4], got[5]))
+
+
+def test_rank_selector_with_mostly_nan(spark):
+    nan = float("nan")
+    values = [nan] * 50 + [4.0, 1.0, 3.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = {r.position: r.value for r in RankSelector(df, "v", buckets=4).values_at([0, 1, 2, 3, 52]).collect()}
+    assert [got[0], got[1], got[2]] == [1.0, 3.0, 4.0]
+    assert got[3] != got[3] and got[52] != got[52]
