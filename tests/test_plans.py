@@ -6,7 +6,7 @@ QUERIES = [
     reports.payer_rollup_query, reports.high_value_payers_query, reports.referrer_counts_query,
     reports.top_referrers_query, reports.approx_top_referrers_query,
     reports.distinct_contacts_per_member_query, reports.approx_distinct_contacts_query,
-    reports.account_feature_join_query, reports.referrer_host_counts_query,
+    reports.account_feature_join_query, reports.referrer_host_counts_query, reports.visit_sessions_query,
     statistics.activity_column_stats_query, statistics.activity_correlation_matrix_query,
     statistics.payment_value_positions_query,
     text.split_words_query, text.clean_distinct_words_query, text.letter_tokens_query,
@@ -43,3 +43,10 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_top_k_is_not_a_global_sort(spark, sf001):
     plan = _plan(reports.top_referrers_query(spark, sf001))
     assert "TakeOrderedAndProject" in plan and "Exchange rangepartitioning" not in plan
+
+
+def test_sessions_never_window_by_member(spark, sf001):
+    plan = _plan(reports.visit_sessions_query(spark, sf001))
+    windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
+    # the only window is over the one-row-per-partition offsets of the ranking
+    assert windows and all("windowspecdefinition(_part" in line for line in windows)
