@@ -62,8 +62,12 @@ FRAUD_FEATURES = [
     "ip_linked_fraud", "emails", "email_linked_fraud", "is_fraud_domain", "is_same",
 ]
 
-# Rows per task below which the fraud network's input is not spread further: its per-row
-# work is small, so a tiny input runs its 100 iterations faster in fewer tasks.
+# Rows per task when spreading a training set: tasks get at least this many rows (and at most
+# one task per core), matched to each model's work per row - thousands of trees per row for
+# forests, little for linear models, k-means and the small network - so a small training set
+# on a large cluster is not cut into thousands of near-empty tasks per iteration.
+FOREST_ROWS_PER_TASK = 1_000
+LINEAR_ROWS_PER_TASK = 20_000
 NETWORK_ROWS_PER_TASK = 50_000
 
 # Activity features of the purchase-label classifier, in vector order.
@@ -133,7 +137,7 @@ def purchase_propensity(members: DataFrame, activity: DataFrame, trees: int = 10
     """Indexers fit on all examples, an 80/20 split by member, a random forest fit on the
     80% part; every example gets its decoded prediction, and the test error is reported."""
     checkpoint_dir(members.sparkSession)
-    examples = repartition_cached(purchase_examples(members, activity))
+    examples = repartition_cached(purchase_examples(members, activity), rows_per_partition=FOREST_ROWS_PER_TASK)
     label_model = fit_label_indexer(examples.withColumn("label_text", F.col("label").cast("string")), "label_text")
     feature_model = fit_category_indexer(examples, "features", "indexed", 4)
     split = key_split(examples, "pnum", (0.8, 0.2), seed)
@@ -213,7 +217,10 @@ def score_new_signups(members: DataFrame, activity: DataFrame, trees: int = 2000
     feature_model = fit_category_indexer(vectors, "features", "indexed", 20)
     featurize = PipelineModel(stages=[text_indexers, assembler, feature_model])
     label_model = fit_label_indexer(training, "label_text")
-    train_rows = repartition_cached(label_model.transform(featurize.transform(both.where(F.col("paid").isNotNull()))))
+    train_rows = repartition_cached(
+        label_model.transform(featurize.transform(both.where(F.col("paid").isNotNull()))),
+        rows_per_partition=FOREST_ROWS_PER_TASK,
+    )
     forest = forest_fit_estimator(trees, seed=seed).fit(train_rows)
     decoder = label_decoder(label_model, "prediction", "predicted_paid")
     scored = decoder.transform(forest.transform(featurize.transform(both.where(F.col("paid").isNull()))))
@@ -299,7 +306,7 @@ def account_type_classifier(members: DataFrame, chat_peaks: DataFrame, mail_acti
     overrides and score the 10% part: ``(pnum, label, probability, prediction)``."""
     examples = account_examples(members, chat_peaks, mail_actions, photo_counts)
     split = key_split(examples, "pnum", (0.9, 0.1), seed)
-    train = repartition_cached(split.where(F.col("part") == "train"))
+    train = repartition_cached(split.where(F.col("part") == "train"), rows_per_partition=LINEAR_ROWS_PER_TASK)
     logreg_fit(train)
     refit = logreg_refit(train, REFIT_OVERRIDES)
     scored = refit.transform(split.where(F.col("part") == "test"))
@@ -315,7 +322,10 @@ def account_type_classifier_query(spark: SparkSession, tables_dir: str) -> DataF
 def logreg_fit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of logistic regression on all account examples, then the intercept."""
     t = lambda n: _t(spark, tables_dir, n)
-    examples = repartition_cached(account_examples(t("members"), t("chat_peaks"), t("mail_actions"), t("photo_counts")))
+    examples = repartition_cached(
+        account_examples(t("members"), t("chat_peaks"), t("mail_actions"), t("photo_counts")),
+        rows_per_partition=LINEAR_ROWS_PER_TASK,
+    )
     model = logreg_fit(examples)
     return spark.createDataFrame(logreg_terms(model, ACCOUNT_FEATURES), "term string, coefficient double")
 
@@ -323,7 +333,10 @@ def logreg_fit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def logreg_refit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit with overrides (and a renamed probability column) and score the same rows."""
     t = lambda n: _t(spark, tables_dir, n)
-    examples = repartition_cached(account_examples(t("members"), t("chat_peaks"), t("mail_actions"), t("photo_counts")))
+    examples = repartition_cached(
+        account_examples(t("members"), t("chat_peaks"), t("mail_actions"), t("photo_counts")),
+        rows_per_partition=LINEAR_ROWS_PER_TASK,
+    )
     model = logreg_refit(examples, {**REFIT_OVERRIDES, "probabilityCol": "my_probability"})
     scored = model.transform(examples)
     return scored.select("pnum", "label", class_one_probability("my_probability").alias("my_probability"), "prediction")
@@ -348,7 +361,9 @@ def activity_model(activity: DataFrame, members: DataFrame) -> ActivityJob:
     """
     act = activity.where(F.col("activehours").isNotNull()).select("pnum", *ACTIVITY_MODEL_FEATURES)
     joined = null_to_zero(act.join(members.select("pnum", "paid"), "pnum"), ACTIVITY_MODEL_FEATURES)
-    examples = repartition_cached(labeled_examples(joined, "paid", ACTIVITY_MODEL_FEATURES, keep=["pnum"]))
+    examples = repartition_cached(
+        labeled_examples(joined, "paid", ACTIVITY_MODEL_FEATURES, keep=["pnum"]), rows_per_partition=LINEAR_ROWS_PER_TASK
+    )
     train = examples.where(F.col("label").isNotNull())
     return ActivityJob(logreg_fit(train), examples)
 
@@ -391,7 +406,7 @@ class SegmentJob:
 def segment_users(activity: DataFrame, ks: Sequence[int] = (2,), seed: int = 1) -> SegmentJob:
     """For each k, k-means (at most 20 iterations) on one persisted input; members per cluster."""
     spark = activity.sparkSession
-    points = repartition_cached(segment_points(activity))
+    points = repartition_cached(segment_points(activity), rows_per_partition=LINEAR_ROWS_PER_TASK)
     parts, centres = [], {}
     for k in ks:
         model = kmeans_fit(points, k, 20, seed)
@@ -414,7 +429,7 @@ def segment_users_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_centers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centres of k-means with k = 2: one row per cluster and feature."""
-    points = repartition_cached(segment_points(_t(spark, tables_dir, "activity_summary")))
+    points = repartition_cached(segment_points(_t(spark, tables_dir, "activity_summary")), rows_per_partition=LINEAR_ROWS_PER_TASK)
     model = kmeans_fit(points, 2, 20)
     return spark.createDataFrame(kmeans_centers(model, SEGMENT_FEATURES), "cluster_id int, feature string, value double")
 
@@ -461,7 +476,7 @@ def spam_pipeline(num_features: int = 1000) -> Pipeline:
 def spam_text_classifier(messages: DataFrame) -> DataFrame:
     """Learn spam from labelled messages and score the unlabelled ones."""
     prepared = messages.select("msg_id", F.coalesce(F.col("message"), F.lit("")).alias("text"), F.col("spam").cast("double").alias("label"))
-    train = repartition_cached(prepared.where(F.col("label").isNotNull()))
+    train = repartition_cached(prepared.where(F.col("label").isNotNull()), rows_per_partition=LINEAR_ROWS_PER_TASK)
     require_two_classes(train)
     model = spam_pipeline().fit(train)
     scored = model.transform(prepared.where(F.col("label").isNull()))
@@ -495,7 +510,7 @@ def chained_model_fit(members: DataFrame, activity: DataFrame, messages: DataFra
         VectorAssembler(inputCols=["device_index", *numeric], outputCol="features"),
         LogisticRegression(maxIter=10, regParam=0.01, family="binomial"),
     ])
-    train = repartition_cached(table.where(F.col("label").isNotNull()))
+    train = repartition_cached(table.where(F.col("label").isNotNull()), rows_per_partition=LINEAR_ROWS_PER_TASK)
     require_two_classes(train)
     model = pipeline.fit(train)
     scored = model.transform(table.where(F.col("label").isNull()))
