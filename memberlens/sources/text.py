@@ -34,11 +34,15 @@ def read_vector_lines(spark: SparkSession, path: str, sep: str = " ") -> DataFra
 
 
 def _empty_file_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the zero-length files directly in ``path``, from the file-system listing."""
+    """Names of the zero-length files that ``path`` (a folder, file or glob) names."""
     jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [st.getPath().getName() for st in fs.listStatus(folder) if st.isFile() and st.getLen() == 0]
+    pattern = jvm.org.apache.hadoop.fs.Path(path)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = []
+    for status in fs.globStatus(pattern) or []:
+        children = fs.listStatus(status.getPath()) if status.isDirectory() else [status]
+        names += [c.getPath().getName() for c in children if c.isFile() and c.getLen() == 0]
+    return names
 
 
 def read_whole_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:

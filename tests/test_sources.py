@@ -115,3 +115,13 @@ def test_line_numbers_follow_files_across_many_splits(spark):
     got = [list(r.features) for r in sorted(rows, key=lambda r: r.line_index)]
     assert sorted(r.line_index for r in rows) == list(range(len(expected)))
     assert got == expected
+
+
+def test_whole_files_from_a_glob(spark):
+    folder = tempfile.mkdtemp()
+    docs = {"a.txt": "one", "b.txt": "", "c.md": "skip"}
+    for name, content in docs.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(content)
+    got = {r.file_name: r.document for r in read_whole_files(spark, os.path.join(folder, "*.txt")).collect()}
+    assert got == {"a.txt": "one", "b.txt": ""}
