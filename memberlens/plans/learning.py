@@ -527,7 +527,7 @@ def chained_model_fit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classification_accuracy_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accuracy of the fraud-domain flag as a stand-in prediction of reviewed fraud."""
+    """Accuracy of the fraud-domain flag taken as a prediction of reviewed fraud."""
     checks = _t(spark, tables_dir, "signup_checks")
     preds = checks.select(F.col("is_fraud").cast("double").alias("label"), F.col("is_fraud_domain").cast("double").alias("prediction"))
     return classification_accuracy(preds)
