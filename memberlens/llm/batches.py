@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 # Text handled at once by one task. Python objects take several times the room of the text,
 # so this, not the size of a partition, bounds a worker's memory. One text is never cut.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(batch: pa.RecordBatch, text_col: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -178,21 +178,17 @@ class BytePairCoder:
             start = end
         return out
 
-    def encode_words(self, words: Sequence[str]) -> list[np.ndarray]:
-        """Token ids of each string, which may hold several pieces."""
-        pieces, sizes = [], []
-        for word in words:
-            found = self.split.findall(word)
-            pieces += found
-            sizes.append(len(found))
-        distinct = {p: i for i, p in enumerate(dict.fromkeys(pieces))}
+    def encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all the strings, each of which may hold several pieces, and their numbers."""
+        found = [self.split.findall(word) for word in words]
+        distinct = {p: i for i, p in enumerate({p for pieces in found for p in pieces})}
         ids = self.encode_pieces([p.encode() for p in distinct])
-        at, out = 0, []
-        for n in sizes:
-            own = [ids[distinct[p]] for p in pieces[at : at + n]]
-            out.append(own[0] if n == 1 else np.concatenate(own) if n else np.zeros(0, np.int32))
-            at += n
-        return out
+        codes = [distinct[p] for pieces in found for p in pieces]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        before = np.concatenate([[0], np.cumsum(sizes[codes])]) if codes else np.zeros(1, np.int64)
+        ends = before[np.cumsum([len(pieces) for pieces in found], dtype=np.int64)]
+        flat = np.concatenate([ids[c] for c in codes]) if codes else np.zeros(0, np.int32)
+        return flat, np.diff(ends, prepend=0)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -205,39 +201,41 @@ def cut_text(text: str) -> list[str]:
 
 
 class WordCache:
-    """Token ids of texts by way of their words; ``encode`` maps strings to arrays of ids and is
-    only asked for words not seen yet. Starts afresh once ``room`` ids or words are held."""
+    """Token ids of texts by way of their words.
+
+    ``encode`` maps strings to the ids of all of them in one array and each one's number of ids. It
+    is asked for the start of each text and for words not seen yet. A word comes with a space before
+    it. Starts afresh once ``room`` words are held.
+    """
 
-    def __init__(self, encode, room: int = 2_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], room: int = 400_000):
         self.encode, self.room = encode, room
         self._clear()
 
     def _clear(self) -> None:
         self.at: dict[str, int] = {}
-        self.ids, self.starts, self.sizes, self.held = [np.zeros(0, np.int32)], np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+        self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def __call__(self, batch: Sequence[str]) -> list[np.ndarray]:
-        if self.held > self.room or len(self.at) > self.room // 4:
+        if len(self.at) > self.room:
             self._clear()
         parts = [cut_text(t) for t in batch]
-        firsts = self.encode([p[0] for p in parts])
+        first_ids, first_sizes = self.encode([p[0] for p in parts])
+        firsts = np.split(first_ids, np.cumsum(first_sizes)[:-1]) if parts else []
         new = [w for w in {w for p in parts for w in p[1:]} if w not in self.at]
         if new:
-            found = self.encode([f" {w}" for w in new])
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            ids, sizes = self.encode([f" {w}" for w in new])
             self.at.update(zip(new, range(len(self.at), len(self.at) + len(new))))
-            self.starts = np.concatenate([self.starts, self.held + np.cumsum(sizes) - sizes])
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
-            self.ids = [np.concatenate([*self.ids, *found]).astype(np.int32, copy=False)]
-            self.held += int(sizes.sum())
+            self.ids = np.concatenate([self.ids, ids])
         out = []
         for first, words in zip(firsts, parts):
             codes = np.fromiter(map(self.at.__getitem__, words[1:]), np.int64, len(words) - 1)
             sizes = self.sizes[codes]
             ends = np.cumsum(sizes)
-            total = int(ends[-1]) if len(ends) else 0
-            places = np.arange(total) + np.repeat(self.starts[codes] - ends + sizes, sizes)
-            out.append(np.concatenate([np.asarray(first, np.int32), self.ids[0][places]]))
+            places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[codes] - ends + sizes, sizes)
+            out.append(np.concatenate([first, self.ids[places]]))
         return out
 
 

@@ -10,6 +10,7 @@ helps. The program sees only a histogram of lengths, so its size doesn't depend
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import Counter
 
@@ -25,13 +26,41 @@ from memberlens.operators.ranking import row_index
 from memberlens.session import checkpoint_dir
 
 _PIVOTS = 300  # patterns generated at most; the first ones are already close to the bound
+_SPACE = "\u0120"  # how byte-level vocabularies write a space
+_WORDS_AT_ONCE = 2000
 _WORKERS: dict[int, WordCache] = {}
 
 
 def _word_encoder(definition: str):
+    """Encode strings with a byte-level tokenizer, for :class:`WordCache`.
+
+    Words are encoded as one text, since a space always starts a token, which also tells where in
+    the ids the next word begins.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a Spark task has one core
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return lambda words: [np.array(e.ids, np.int32) for e in tokenizer.encode_batch(list(words), add_special_tokens=False)]
+    opens = np.zeros(tokenizer.get_vocab_size(), bool)
+    for token, i in tokenizer.get_vocab().items():
+        opens[i] = token.startswith(_SPACE)
+
+    def encode_all(strings: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+
+    def encode(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [np.zeros(0, np.int32)], []
+        for start in range(0, len(strings), _WORDS_AT_ONCE):
+            part = strings[start : start + _WORDS_AT_ONCE]
+            if all(s.rfind(" ") == 0 for s in part):
+                found = encode_all(["".join(part)])
+                sizes.append(np.diff(np.append(np.flatnonzero(opens[found[0]]), len(found[0]))))
+            else:
+                found = encode_all(part)
+                sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids += found
+        return np.concatenate(ids), np.concatenate(sizes or [np.zeros(0, np.int64)])
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", length: int = 1024, end_id: int = 0) -> DataFrame:
