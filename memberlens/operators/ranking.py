@@ -83,30 +83,25 @@ def row_index_with_counts(
 def index_in_read_order(df: DataFrame, index_col: str = "line_index") -> DataFrame:
     """Number the rows of a file scan 0..n-1 in file order (file path, then byte offset).
 
-    Spark packs file splits into partitions by size, so partition order is not file order,
-    but each split is read whole, in order, by one task. One small aggregate per split (its
-    row count and first row id) gives every split a starting offset in (file, offset) order;
-    a row's index is its split's offset plus its place within the split. The lines
-    themselves are never shuffled; the offsets table has one row per split.
+    Spark packs file splits into partitions by size, so partition order is not file order, but
+    each split is read whole, in order, by one task. One small aggregate per split (its row count
+    and first row id) gives every split a starting offset in (file, offset) order; a row's index
+    is its split's offset plus its place within the split. How files are cut into splits depends on
+    the cores at hand, so the rows are read once and pinned by a reliable checkpoint. They are never
+    shuffled; the offsets table has one row per split.
     """
-    keyed = df.select(
+    checkpoint_dir(df.sparkSession)
+    pinned = df.select(
         "*",
-        F.xxhash64(F.col("_metadata.file_path")).alias("_file"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
-    )
-    splits = keyed.groupBy("_path", "_block").agg(
-        F.first("_file").alias("_file"), F.count(F.lit(1)).alias("_rows"), F.min("_mid").alias("_first")
-    )
+    ).checkpoint()
+    splits = pinned.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_rows"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "_file", "_block", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
-    )
-    indexed = keyed.join(F.broadcast(offsets), ["_file", "_block"]).withColumn(
-        index_col, F.col("_offset") + F.col("_mid") - F.col("_first")
-    )
-    return indexed.drop("_file", "_path", "_block", "_mid", "_first", "_offset")
+    offsets = splits.select("_path", "_block", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    indexed = pinned.join(F.broadcast(offsets), ["_path", "_block"]).withColumn(index_col, F.col("_offset") + F.col("_mid") - F.col("_first"))
+    return indexed.drop("_path", "_block", "_mid", "_first", "_offset")
 
 
 class RankSelector:

@@ -69,26 +69,17 @@ def top_by_distinct(df: DataFrame, key: str, col: str, k: int = 1, count_col: st
     return top_k(counts, [F.col(count_col).desc(), F.col(key).asc_nulls_last()], k)
 
 
-def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Stack two tables by column name, keeping duplicates."""
-    return a.unionByName(b)
+def repartition_cached(df: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Spread rows over ``num_partitions`` partitions (default: ``spark.sql.shuffle.partitions``)
+    and keep them for reuse; rows are unchanged.
 
-
-def repartition_cached(df: DataFrame, num_partitions: int | None = None, rows_per_partition: int | None = None) -> DataFrame:
-    """Spread rows evenly over ``num_partitions`` partitions (default: the cluster's
-    parallelism) and keep them for reuse; rows are unchanged.
-
-    Iterative fits read their input once per iteration. A small training set that adaptive
-    execution coalesced into one partition would run every iteration in one task; one
-    round-robin shuffle, cached, lets all cores work on every pass. For models whose
-    per-row work is light, ``rows_per_partition`` caps the spread so each task keeps at
-    least that many rows and per-task overhead does not dominate the iterations.
+    Iterative fits read their input once per iteration, and some (tree forests) draw samples per
+    partition. Rows are placed and ordered by a hash of their content, so neither the number of
+    cores nor the order in which rows arrive changes a fitted model.
     """
-    target = num_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if rows_per_partition:
-        rows = df.count()
-        target = max(1, min(target, -(-rows // rows_per_partition)))
-    return df.repartition(target).persist()
+    target = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return df.withColumn("_content", content).repartition(target, "_content").sortWithinPartitions("_content").drop("_content").persist()
 
 
 def explode_with(df: DataFrame, col: str, out: str, fn: Callable[[Column], Column]) -> DataFrame:

@@ -25,22 +25,14 @@ def approx_distinct_per_key(df: DataFrame, key: str, col: str, lg_k: int = 12, c
     return per_key.select(key, F.hll_sketch_estimate(F.hll_union("_sketch", "_sketch")).alias(count_col))
 
 
-def approx_top_values(df: DataFrame, col: str, k: int = 20, count_col: str = "approx_cnt") -> DataFrame:
-    """The ``k`` most frequent values of a wide text column, counted on 64-bit hashes.
-
-    Long values (URLs of a thousand characters) are replaced by an xxHash64 fingerprint
-    before the shuffle, so the counting shuffle carries 16 bytes per distinct value and task
-    instead of the text. The ``k`` winning fingerprints (a bound set by the report itself)
-    are fetched once; a second scan keeps only rows carrying them, to recover their text.
-    Counts are exact unless two distinct values share a 64-bit fingerprint, in which case
-    their counts merge.
+def approx_top_values(df: DataFrame, col: str, k: int = 20, count_col: str = "approx_cnt", tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent values of a text column (null is a value), in one pass.
+
+    Every task keeps a sketch of at most ``tracked`` values and their counts, and the sketches are
+    merged, so nothing that grows with the number of distinct values is shuffled. Values far more
+    frequent than one in ``tracked`` rows are counted exactly or nearly so.
     """
-    spark = df.sparkSession
-    keyed = df.select(F.col(col).isNull().alias("_null"), F.xxhash64(F.col(col)).alias("_fp"), F.col(col))
-    counts = keyed.groupBy("_null", "_fp").agg(F.count(F.lit(1)).alias(count_col))
-    order = [F.col(count_col).desc(), F.col("_null").desc(), F.col("_fp")]
-    winners = [tuple(r) for r in counts.orderBy(*order).limit(k).select("_null", "_fp", count_col).collect()]
-    schema = f"_null boolean, _fp bigint, {count_col} bigint"
-    top = spark.createDataFrame(winners, schema)
-    names = keyed.join(F.broadcast(top), ["_null", "_fp"]).groupBy("_null", "_fp", count_col).agg(F.first(col).alias(col))
-    return names.select(col, count_col).orderBy(F.col(count_col).desc(), F.col(col).asc_nulls_first()).limit(k)
+    marked = df.select(F.when(F.col(col).isNull(), F.lit("")).otherwise(F.concat(F.lit("="), F.col(col))).alias("_value"))
+    top = marked.agg(F.expr(f"approx_top_k(_value, {k}, {tracked})").alias("_top")).select(F.explode("_top").alias("_top"))
+    value = F.when(F.col("_top.item") != "", F.substring(F.col("_top.item"), 2, 2**31 - 1))
+    return top.select(value.alias(col), F.col("_top.count").alias(count_col)).orderBy(F.col(count_col).desc(), F.col(col).asc_nulls_first())

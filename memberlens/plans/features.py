@@ -85,7 +85,8 @@ FROM members WHERE signup_device IS NOT NULL GROUP BY signup_device
 
 def index_categorical(members: DataFrame, max_categories: int = 4) -> DataFrame:
     """``(slot, value, category_index)`` for each slot with at most ``max_categories``
-    distinct values, over rows where all candidate attributes are known."""
+    distinct values, over rows where all candidate attributes are known. Indices follow the
+    ascending order of the values."""
     spark = members.sparkSession
     complete = members.select(*[F.col(c).cast("double").alias(c) for c in CATEGORICAL_CANDIDATES]).dropna()
     vectors = VectorAssembler(inputCols=CATEGORICAL_CANDIDATES, outputCol="features").transform(complete)
@@ -93,7 +94,7 @@ def index_categorical(members: DataFrame, max_categories: int = 4) -> DataFrame:
     rows = [
         (int(slot), float(value), int(index))
         for slot, mapping in model.categoryMaps.items()
-        for value, index in mapping.items()
+        for index, value in enumerate(sorted(mapping))
     ]
     return spark.createDataFrame(rows, "slot int, value double, category_index int")
 

@@ -62,13 +62,6 @@ FRAUD_FEATURES = [
     "ip_linked_fraud", "emails", "email_linked_fraud", "is_fraud_domain", "is_same",
 ]
 
-# Rows per task when spreading a training set: tasks get at least this many rows (and at most
-# one task per core), matched to each model's work per row - thousands of trees per row for
-# forests, little for linear models, k-means and the small network - so a small training set
-# on a large cluster is not cut into thousands of near-empty tasks per iteration.
-FOREST_ROWS_PER_TASK = 1_000
-LINEAR_ROWS_PER_TASK = 20_000
-NETWORK_ROWS_PER_TASK = 50_000
 
 # Activity features of the purchase-label classifier, in vector order.
 ACTIVITY_MODEL_FEATURES = ["total_login", "total_login_days", "activehours"]
@@ -137,7 +130,7 @@ def purchase_propensity(members: DataFrame, activity: DataFrame, trees: int = 10
     """Indexers fit on all examples, an 80/20 split by member, a random forest fit on the
     80% part; every example gets its decoded prediction, and the test error is reported."""
     checkpoint_dir(members.sparkSession)
-    examples = repartition_cached(purchase_examples(members, activity), rows_per_partition=FOREST_ROWS_PER_TASK)
+    examples = repartition_cached(purchase_examples(members, activity))
     label_model = fit_label_indexer(examples.withColumn("label_text", F.col("label").cast("string")), "label_text")
     feature_model = fit_category_indexer(examples, "features", "indexed", 4)
     split = key_split(examples, "pnum", (0.8, 0.2), seed)
@@ -205,9 +198,8 @@ def score_new_signups(members: DataFrame, activity: DataFrame, trees: int = 2000
     """
     checkpoint_dir(members.sparkSession)
     examples = signup_examples(members, activity)
-    training = examples.where(F.col("paid").isNotNull()).withColumn("label_text", F.col("paid").cast("double").cast("string"))
-    new = examples.where(F.col("paid").isNull()).withColumn("label_text", F.lit(None).cast("string"))
-    both = training.unionByName(new).persist()
+    both = examples.withColumn("label_text", F.col("paid").cast("double").cast("string")).persist()
+    training = both.where(F.col("paid").isNotNull())
     text_indexers = StringIndexer(
         inputCols=SIGNUP_TEXT_FEATURES, outputCols=[f"{c}_index" for c in SIGNUP_TEXT_FEATURES], handleInvalid="keep"
     ).fit(both)
@@ -218,10 +210,10 @@ def score_new_signups(members: DataFrame, activity: DataFrame, trees: int = 2000
     featurize = PipelineModel(stages=[text_indexers, assembler, feature_model])
     label_model = fit_label_indexer(training, "label_text")
     train_rows = repartition_cached(
-        label_model.transform(featurize.transform(both.where(F.col("paid").isNotNull()))),
-        rows_per_partition=FOREST_ROWS_PER_TASK,
+        label_model.transform(featurize.transform(training))
     )
     forest = forest_fit_estimator(trees, seed=seed).fit(train_rows)
+    train_rows.unpersist()
     decoder = label_decoder(label_model, "prediction", "predicted_paid")
     scored = decoder.transform(forest.transform(featurize.transform(both.where(F.col("paid").isNull()))))
     return scored.select("pnum", "predicted_paid")
@@ -262,7 +254,7 @@ def signup_fraud(
     ``write_partitions`` connections, and report accuracy on the held-out reviewed checks."""
     examples = fraud_examples(checks)
     split = key_split(examples, ["pnum", "checked_at"], (0.8, 0.2), seed)
-    train = repartition_cached(split.where(F.col("label").isNotNull() & (F.col("part") == "train")), rows_per_partition=NETWORK_ROWS_PER_TASK)
+    train = repartition_cached(split.where(F.col("label").isNotNull() & (F.col("part") == "train")))
     model = mlp_fit(train, seed=seed)
     scored = model.transform(split).select("pnum", "checked_at", "label", "prediction", "part")
     rows = scored.drop("part")
@@ -280,8 +272,7 @@ def signup_fraud_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mlp_fit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fraud network fit on every reviewed check: its layers and weight count."""
     examples = repartition_cached(
-        fraud_examples(_t(spark, tables_dir, "signup_checks")).where(F.col("label").isNotNull()),
-        rows_per_partition=NETWORK_ROWS_PER_TASK,
+        fraud_examples(_t(spark, tables_dir, "signup_checks")).where(F.col("label").isNotNull())
     )
     model = mlp_fit(examples)
     layers = [int(x) for x in model.getLayers()]
@@ -306,7 +297,7 @@ def account_type_classifier(members: DataFrame, chat_peaks: DataFrame, mail_acti
     overrides and score the 10% part: ``(pnum, label, probability, prediction)``."""
     examples = account_examples(members, chat_peaks, mail_actions, photo_counts)
     split = key_split(examples, "pnum", (0.9, 0.1), seed)
-    train = repartition_cached(split.where(F.col("part") == "train"), rows_per_partition=LINEAR_ROWS_PER_TASK)
+    train = repartition_cached(split.where(F.col("part") == "train"))
     logreg_fit(train)
     refit = logreg_refit(train, REFIT_OVERRIDES)
     scored = refit.transform(split.where(F.col("part") == "test"))
@@ -323,8 +314,7 @@ def logreg_fit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of logistic regression on all account examples, then the intercept."""
     t = lambda n: _t(spark, tables_dir, n)
     examples = repartition_cached(
-        account_examples(t("members"), t("chat_peaks"), t("mail_actions"), t("photo_counts")),
-        rows_per_partition=LINEAR_ROWS_PER_TASK,
+        account_examples(t("members"), t("chat_peaks"), t("mail_actions"), t("photo_counts"))
     )
     model = logreg_fit(examples)
     return spark.createDataFrame(logreg_terms(model, ACCOUNT_FEATURES), "term string, coefficient double")
@@ -334,8 +324,7 @@ def logreg_refit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit with overrides (and a renamed probability column) and score the same rows."""
     t = lambda n: _t(spark, tables_dir, n)
     examples = repartition_cached(
-        account_examples(t("members"), t("chat_peaks"), t("mail_actions"), t("photo_counts")),
-        rows_per_partition=LINEAR_ROWS_PER_TASK,
+        account_examples(t("members"), t("chat_peaks"), t("mail_actions"), t("photo_counts"))
     )
     model = logreg_refit(examples, {**REFIT_OVERRIDES, "probabilityCol": "my_probability"})
     scored = model.transform(examples)
@@ -362,7 +351,7 @@ def activity_model(activity: DataFrame, members: DataFrame) -> ActivityJob:
     act = activity.where(F.col("activehours").isNotNull()).select("pnum", *ACTIVITY_MODEL_FEATURES)
     joined = null_to_zero(act.join(members.select("pnum", "paid"), "pnum"), ACTIVITY_MODEL_FEATURES)
     examples = repartition_cached(
-        labeled_examples(joined, "paid", ACTIVITY_MODEL_FEATURES, keep=["pnum"]), rows_per_partition=LINEAR_ROWS_PER_TASK
+        labeled_examples(joined, "paid", ACTIVITY_MODEL_FEATURES, keep=["pnum"])
     )
     train = examples.where(F.col("label").isNotNull())
     return ActivityJob(logreg_fit(train), examples)
@@ -404,15 +393,24 @@ class SegmentJob:
 
 
 def segment_users(activity: DataFrame, ks: Sequence[int] = (2,), seed: int = 1) -> SegmentJob:
-    """For each k, k-means (at most 20 iterations) on one persisted input; members per cluster."""
+    """For each k, k-means (at most 20 iterations) on one persisted input; members per cluster.
+
+    With fewer distinct points than k, the clusters left over have no members and no centre.
+    """
     spark = activity.sparkSession
-    points = repartition_cached(segment_points(activity), rows_per_partition=LINEAR_ROWS_PER_TASK)
+    points = repartition_cached(segment_points(activity))
     parts, centres = [], {}
+    distinct = [r["features"] for r in points.select("features").distinct().limit(max([2, *ks])).collect()]
     for k in ks:
-        model = kmeans_fit(points, k, 20, seed)
-        centres[k] = [list(map(float, c)) for c in model.clusterCenters()]
-        ids = spark.createDataFrame([(int(k), i) for i in range(len(centres[k]))], "k int, cluster_id int")
-        counts = model.transform(points).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("members"))
+        if len(distinct) > 1:
+            model = kmeans_fit(points, min(k, len(distinct)), 20, seed)
+            centres[k] = [list(map(float, c)) for c in model.clusterCenters()]
+            placed = model.transform(points)
+        else:
+            centres[k] = [list(map(float, c)) for c in distinct]
+            placed = points.withColumn("cluster_id", F.lit(0))
+        ids = spark.createDataFrame([(int(k), i) for i in range(k)], "k int, cluster_id int")
+        counts = placed.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("members"))
         parts.append(ids.join(F.broadcast(counts), "cluster_id", "left").select(
             "k", "cluster_id", F.coalesce(F.col("members"), F.lit(0)).cast("bigint").alias("members")
         ))
@@ -429,7 +427,7 @@ def segment_users_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_centers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centres of k-means with k = 2: one row per cluster and feature."""
-    points = repartition_cached(segment_points(_t(spark, tables_dir, "activity_summary")), rows_per_partition=LINEAR_ROWS_PER_TASK)
+    points = repartition_cached(segment_points(_t(spark, tables_dir, "activity_summary")))
     model = kmeans_fit(points, 2, 20)
     return spark.createDataFrame(kmeans_centers(model, SEGMENT_FEATURES), "cluster_id int, feature string, value double")
 
@@ -476,7 +474,7 @@ def spam_pipeline(num_features: int = 1000) -> Pipeline:
 def spam_text_classifier(messages: DataFrame) -> DataFrame:
     """Learn spam from labelled messages and score the unlabelled ones."""
     prepared = messages.select("msg_id", F.coalesce(F.col("message"), F.lit("")).alias("text"), F.col("spam").cast("double").alias("label"))
-    train = repartition_cached(prepared.where(F.col("label").isNotNull()), rows_per_partition=LINEAR_ROWS_PER_TASK)
+    train = repartition_cached(prepared.where(F.col("label").isNotNull()))
     require_two_classes(train)
     model = spam_pipeline().fit(train)
     scored = model.transform(prepared.where(F.col("label").isNull()))
@@ -510,7 +508,7 @@ def chained_model_fit(members: DataFrame, activity: DataFrame, messages: DataFra
         VectorAssembler(inputCols=["device_index", *numeric], outputCol="features"),
         LogisticRegression(maxIter=10, regParam=0.01, family="binomial"),
     ])
-    train = repartition_cached(table.where(F.col("label").isNotNull()), rows_per_partition=LINEAR_ROWS_PER_TASK)
+    train = repartition_cached(table.where(F.col("label").isNotNull()))
     require_two_classes(train)
     model = pipeline.fit(train)
     scored = model.transform(table.where(F.col("label").isNull()))

@@ -183,18 +183,18 @@ ORDER BY cnt DESC, referrer ASC NULLS FIRST LIMIT 20
 
 
 def approx_top_referrers(visits: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent referrers counted on fingerprints instead of full URLs."""
+    """The ``k`` most frequent referrers from mergeable frequency sketches."""
     return approx_top_values(visits.select("referrer"), "referrer", k)
 
 
 def approx_top_referrers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 most frequent referrers, counted on fingerprints."""
+    """The 20 most frequent referrers, estimated in one pass."""
     return approx_top_referrers(read_table(spark, tables_dir, "visits"))
 
 
-# Host part of a referring URL: lower-cased, surrounding blanks removed, scheme, port,
+# Host part of a referring URL: lower-cased, surrounding blanks removed, scheme, user, port,
 # path, query and fragment dropped.
-HOST_PATTERN = "^[a-z][a-z0-9+.-]*://([^/:?#]*)"
+HOST_PATTERN = "^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)"
 
 
 def referrer_host(referrer) -> F.Column:
@@ -259,6 +259,22 @@ FROM visits GROUP BY 1
 """
 
 
+def _visits_in_order(visits: DataFrame, gap_seconds: int) -> DataFrame:
+    """Distinct known visits at their global position in (member, time) order, each with the time
+    of the one before (``_prev_ts``) and whether it starts a session (``_starts``)."""
+    known = visits.select("visit_id", "pnum", "visit_ts").where(F.col("pnum").isNotNull())
+    distinct = known.dropDuplicates(["visit_id"])
+    ordered = row_index(distinct.select("pnum", "visit_ts"), ["pnum", "visit_ts"], "_pos")
+    previous = ordered.select(
+        (F.col("_pos") + 1).alias("_pos"), F.col("pnum").alias("_prev_pnum"), F.col("visit_ts").alias("_prev_ts")
+    )
+    gap = F.unix_micros("visit_ts") - F.unix_micros("_prev_ts")
+    starts = (
+        F.col("_prev_pnum").isNull() | (F.col("_prev_pnum") != F.col("pnum")) | (gap > F.lit(gap_seconds * 1_000_000))
+    )
+    return ordered.join(previous, "_pos", "left").withColumn("_starts", starts)
+
+
 def visit_sessions(visits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Per member: distinct visits, sessions (a new session starts at a member's first visit
     and after every gap of more than ``gap_seconds``), first and last visit time.
@@ -270,20 +286,9 @@ def visit_sessions(visits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     just before it by a join on position (hashed evenly), and sessions are counted with a
     map-side partial aggregate.
     """
-    known = visits.select("visit_id", "pnum", "visit_ts").where(F.col("pnum").isNotNull())
-    distinct = known.dropDuplicates(["visit_id"])
-    ordered = row_index(distinct.select("pnum", "visit_ts"), ["pnum", "visit_ts"], "_pos")
-    previous = ordered.select(
-        (F.col("_pos") + 1).alias("_pos"), F.col("pnum").alias("_prev_pnum"), F.col("visit_ts").alias("_prev_ts")
-    )
-    paired = ordered.join(previous, "_pos", "left")
-    gap = F.unix_micros("visit_ts") - F.unix_micros("_prev_ts")
-    starts = (
-        F.col("_prev_pnum").isNull() | (F.col("_prev_pnum") != F.col("pnum")) | (gap > F.lit(gap_seconds * 1_000_000))
-    )
-    return paired.groupBy("pnum").agg(
+    return _visits_in_order(visits, gap_seconds).groupBy("pnum").agg(
         F.count(F.lit(1)).alias("visits"),
-        F.count(F.when(starts, 1)).alias("sessions"),
+        F.count(F.when(F.col("_starts"), 1)).alias("sessions"),
         F.min("visit_ts").alias("first_visit"),
         F.max("visit_ts").alias("last_visit"),
     )
@@ -304,6 +309,44 @@ FROM g GROUP BY pnum
 """
 
 
+def session_lengths(visits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each member's sessions with their first and last visit, number of visits and length.
+
+    Sessions are cut as in :func:`visit_sessions`. In the global order of visits a session ends
+    where the next one starts, so only the starting visits are numbered and paired; no task has to
+    hold a member's visits.
+    """
+    ordered = _visits_in_order(visits, gap_seconds)
+    starts = row_index(ordered.where("_starts").select("_pos", "pnum", "visit_ts", "_prev_ts"), ["_pos"], "_number")
+    following = starts.select((F.col("_number") - 1).alias("_number"), F.col("_pos").alias("_next"), F.col("_prev_ts").alias("_end"))
+    last = ordered.agg(F.max(F.struct("_pos", "visit_ts")).alias("_last")).head()["_last"]
+    after, end = (last["_pos"] + 1, last["visit_ts"]) if last else (None, None)
+    session_end = F.coalesce("_end", F.lit(end).cast("timestamp"))
+    return starts.join(following, "_number", "left").select(
+        "pnum",
+        F.col("visit_ts").alias("session_start"),
+        session_end.alias("session_end"),
+        (F.coalesce("_next", F.lit(after).cast("long")) - F.col("_pos")).alias("visits"),
+        ((F.unix_micros(session_end) - F.unix_micros("visit_ts")) / 1_000_000).alias("length_seconds"),
+    )
+
+
+def session_lengths_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start, end, visits and length of every member's sessions, from the click log."""
+    return session_lengths(read_table(spark, tables_dir, "visits"))
+
+
+SESSION_LENGTHS_SQL = """
+WITH v AS (SELECT DISTINCT visit_id, pnum, visit_ts FROM visits WHERE pnum IS NOT NULL),
+g AS (SELECT *, lag(visit_ts) OVER (PARTITION BY pnum ORDER BY visit_ts, visit_id) AS prev FROM v),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(visit_ts) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+             OVER (PARTITION BY pnum ORDER BY visit_ts, visit_id) AS session FROM g)
+SELECT pnum, min(visit_ts) AS session_start, max(visit_ts) AS session_end, count(*) AS visits,
+       (epoch_us(max(visit_ts)) - epoch_us(min(visit_ts))) / 1000000.0 AS length_seconds
+FROM s GROUP BY pnum, session
+"""
+
+
 # --- contacts ------------------------------------------------------------------------------
 
 

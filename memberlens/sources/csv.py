@@ -31,9 +31,9 @@ def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write ``df`` as CSV with a header line; an existing path is an error and stays as it is.
 
-    ``single_file`` merges the output into one part file. That serializes the final stage
-    into one task, so it is meant for extracts that a person or another tool opens; leave it
+    ``single_file`` merges the output into one part file. One task then writes all rows (what
+    makes them still runs in parallel), so it is meant for extracts that a person or another tool opens; leave it
     off for large outputs.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("errorifexists").option("header", "true").csv(path)

@@ -14,13 +14,17 @@ def parse_delimited(df: DataFrame, line_col: str, schema: str | StructType, sep:
     """Split a column of delimited lines, trim each field and cast it to a declared schema.
 
     There are no quoting rules: every separator splits. A field that is empty after
-    trimming is null.
+    trimming is null, as are fields missing at the end; a line with more fields than the schema
+    is an error.
     """
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     fields = F.split(F.col(line_col), "".join("\\" + c for c in sep), -1)
     cols = []
     for i, field in enumerate(struct.fields):
         raw = F.nullif(F.trim(F.get(fields, i)), F.lit(""))
+        if i == 0:
+            surplus = F.size(fields) > len(struct.fields)
+            raw = F.when(surplus, F.raise_error(F.concat(F.lit("too many fields: "), F.col(line_col))).cast("string")).otherwise(raw)
         cols.append(raw.cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
@@ -54,7 +58,7 @@ def read_whole_files(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     """
     files = spark.read.format("binaryFile").load(path)
     name = F.regexp_extract(F.col("path"), "([^/]+)$", 1)
-    docs = files.select(F.url_decode(name).alias("file_name"), F.decode(F.col("content"), encoding).alias("document"))
+    docs = files.select(name.alias("file_name"), F.decode(F.col("content"), encoding).alias("document"))
     empty = [(n, "") for n in _empty_file_names(spark, path) if not n.startswith((".", "_"))]
     if not empty:
         return docs

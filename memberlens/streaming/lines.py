@@ -24,9 +24,11 @@ from memberlens.operators.relational import explode_with
 LINE_SCHEMA = "received_at TIMESTAMP, value STRING"
 
 
-def file_line_stream(spark: SparkSession, path: str, schema: str = LINE_SCHEMA, files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
-    """Lines landing as files in a folder, read incrementally in arrival order."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).format(fmt).load(path)
+def file_line_stream(spark: SparkSession, path: str, schema: str = LINE_SCHEMA, files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Lines landing as files in a folder, read incrementally in arrival order. A micro-batch takes
+    all files that are there, or at most ``files_per_trigger``."""
+    reader = spark.readStream.schema(schema).format(fmt)
+    return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).load(path)
 
 
 def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -89,7 +91,7 @@ def read_totals(spark: SparkSession, path: str, keys: Sequence[str], count_col:
     partials = spark.read.parquet(path)
     if touched is not None:
         wanted = touched.select("batch_start").distinct().withColumn("hour", _hour())
-        partials = partials.join(F.broadcast(wanted), ["hour", "batch_start"], "left_semi")
+        partials = partials.join(wanted, ["hour", "batch_start"], "left_semi")
     return partials.groupBy(*keys).agg(F.sum(count_col).alias(count_col))
 
 

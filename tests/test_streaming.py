@@ -67,12 +67,12 @@ def test_word_counts_per_batch_with_restart(spark):
     os.makedirs(source)
     _write_file(spark, source, 0, FILES[0])
     _write_file(spark, source, 1, FILES[1])
-    start_word_counts(file_line_stream(spark, source), sink, ckpt).awaitTermination()
+    start_word_counts(file_line_stream(spark, source, files_per_trigger=1), sink, ckpt).awaitTermination()
     first = {(r.batch_start, r.word): r.cnt for r in read_word_counts(spark, sink).collect()}
     assert first[(_at(0), "a")] == 3 and first[(_at(5), "a")] == 1 and first[(_at(5), "c")] == 1
     for i in (2, 3):
         _write_file(spark, source, i, FILES[i])
-    start_word_counts(file_line_stream(spark, source), sink, ckpt).awaitTermination()
+    start_word_counts(file_line_stream(spark, source, files_per_trigger=1), sink, ckpt).awaitTermination()
     got = {(r.batch_start, r.word): r.cnt for r in read_word_counts(spark, sink).collect()}
     assert got == dict(_expected())
 
@@ -83,10 +83,10 @@ def test_word_index_documents_replace_on_restart(spark):
     os.makedirs(source)
     for i, rows in enumerate(FILES[:2]):
         _write_file(spark, source, i, rows)
-    start_word_index(file_line_stream(spark, source), ckpt, partials, folder_index_writer(index)).awaitTermination()
+    start_word_index(file_line_stream(spark, source, files_per_trigger=1), ckpt, partials, folder_index_writer(index)).awaitTermination()
     for i in (2, 3):
         _write_file(spark, source, i, FILES[i])
-    start_word_index(file_line_stream(spark, source), ckpt, partials, folder_index_writer(index)).awaitTermination()
+    start_word_index(file_line_stream(spark, source, files_per_trigger=1), ckpt, partials, folder_index_writer(index)).awaitTermination()
     docs = read_folder_index(spark, index).collect()
     got = {(r.batch_start, r.words): r.total for r in docs}
     assert len(docs) == len(got)
@@ -99,7 +99,7 @@ def test_tagged_lines_keep_every_line(spark):
     os.makedirs(source)
     for i, rows in enumerate(FILES):
         _write_file(spark, source, i, rows)
-    write_tagged_lines(file_line_stream(spark, source), sink, ckpt).awaitTermination()
+    write_tagged_lines(file_line_stream(spark, source, files_per_trigger=1), sink, ckpt).awaitTermination()
     rows = spark.read.parquet(sink).collect()
     assert sorted((r.received_at, r.value) for r in rows) == sorted(x for f in FILES for x in f)
     for r in rows:
@@ -111,9 +111,9 @@ def test_tagged_lines_resume_without_loss_or_repeats(spark):
     source, sink, ckpt = (os.path.join(root, n) for n in ("in", "out", "ckpt"))
     os.makedirs(source)
     _write_file(spark, source, 0, FILES[0])
-    write_tagged_lines(file_line_stream(spark, source), sink, ckpt).awaitTermination()
+    write_tagged_lines(file_line_stream(spark, source, files_per_trigger=1), sink, ckpt).awaitTermination()
     for i in (1, 2, 3):
         _write_file(spark, source, i, FILES[i])
-    write_tagged_lines(file_line_stream(spark, source), sink, ckpt).awaitTermination()
+    write_tagged_lines(file_line_stream(spark, source, files_per_trigger=1), sink, ckpt).awaitTermination()
     rows = spark.read.parquet(sink).collect()
     assert sorted((r.received_at, r.value) for r in rows) == sorted(x for f in FILES for x in f)
