@@ -108,11 +108,14 @@ def judge_quality(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule]
     """Add the measures, ``base_failed`` and ``kept``, which says if a text passes every rule.
 
     Words are runs of anything but ASCII white space; a null or empty text has none and fails. The
-    rules' order is set on ``sample_rows`` texts (the first by hash) of at most ``sample_chars``.
+    rules' order is set on ``sample_rows`` different texts (the first by hash) of at most
+    ``sample_chars``.
     """
     text = F.col(text_col)
-    short = docs.select(text.alias("text")).where(text.isNotNull() & (F.length(text) <= sample_chars))
-    sample = [r["text"].encode() for r in short.orderBy(F.xxhash64("text")).limit(sample_rows).collect()]
+    short = docs.select(text.alias("text"), F.xxhash64(text).alias("hash")).where(text.isNotNull() & (F.length(text) <= sample_chars))
+    last = short.select("hash").distinct().orderBy("hash").limit(sample_rows).agg(F.max("hash")).head()[0]
+    drawn = short.where(F.col("hash") <= last).groupBy("hash").agg(F.first("text").alias("text")) if last is not None else short.limit(0)
+    sample = [r["text"].encode() for r in drawn.orderBy("hash").collect()]
     ordered = [rules.index(r) for r in order_rules(sample, rules)]
 
     def start():
