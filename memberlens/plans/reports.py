@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberlens.functions.time import utc_day
 from memberlens.operators.relational import (
     count_distinct_per_key,
     group_count,
@@ -227,19 +228,14 @@ FROM visits GROUP BY 1
 """
 
 
-MICROS_PER_DAY = 86_400_000_000
-
-
 def late_visit_share(visits: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC day of the visit time: visit rows, rows written more than
     ``late_after_seconds`` after the visit, and their share.
 
-    This is the lateness a stream of visits would have to wait for. Days are counted from
-    epoch microseconds, so the result does not depend on the session time zone.
+    This is the lateness a stream of visits would have to wait for.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_micros("visit_ts") / F.lit(MICROS_PER_DAY)).cast("int"))
     late = (F.unix_micros("logged_at") - F.unix_micros("visit_ts")) > F.lit(late_after_seconds * 1_000_000)
-    per_day = visits.select(day.alias("visit_day"), late.alias("_late")).groupBy("visit_day").agg(
+    per_day = visits.select(utc_day("visit_ts").alias("visit_day"), late.alias("_late")).groupBy("visit_day").agg(
         F.count(F.lit(1)).alias("visits"), F.count(F.when(F.col("_late"), 1)).alias("late_visits")
     )
     return per_day.withColumn("late_share", F.col("late_visits") / F.col("visits"))
