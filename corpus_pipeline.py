@@ -13,7 +13,7 @@ from memberlens.llm.language import UNDETERMINED, identify_language, train_langu
 from memberlens.llm.near_duplicates import keep_one_of_each_group
 from memberlens.llm.packing import pack_pieces, token_pieces
 from memberlens.llm.pseudonyms import pseudonymize
-from memberlens.llm.queries import pseudonym_key, read_tokenizer
+from memberlens.llm.queries import pseudonym_key, read_vocabulary
 from memberlens.llm.repeated_lines import drop_repeated_lines
 from memberlens.session import scratch_path
 from memberlens.sources.tables import read_table
@@ -42,7 +42,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and assign their pieces to training sequences."""
-    return pack_pieces(token_pieces(docs, read_tokenizer()))
+    return pack_pieces(token_pieces(docs, read_vocabulary(spark)))
 
 
 STAGES = [

@@ -246,7 +246,8 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 @lru_cache(2)
-def _coder(shared) -> BytePairCoder:
+def shared_coder(shared) -> BytePairCoder:
+    """The coder for a broadcast vocabulary, built once per worker."""
     return BytePairCoder(shared.value)
 
 
@@ -255,7 +256,7 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def start():
-        encode = WordCache(_coder(shared).encode_words)
+        encode = WordCache(shared_coder(shared).encode_words)
 
         def compute(batch):
             return [_lists(encode([t or "" for t in texts(batch, text_col)]))]
@@ -278,7 +279,7 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", out
     schema = StructType([*kept, StructField(out, BinaryType())])
 
     def run(batches):
-        coder = _coder(shared)
+        coder = shared_coder(shared)
         for batch in batches:
             ids = batch.column(ids_col)
             found = [coder.decode(x.values.to_numpy()) if x.is_valid else b"" for x in ids]

@@ -10,84 +10,57 @@ helps. The program sees only a histogram of lengths, so its size doesn't depend
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from memberlens.llm.batches import slices, texts
-from memberlens.llm.byte_pairs import WordCache
+from memberlens.llm.byte_pairs import SPLIT, shared_coder
 from memberlens.operators.ranking import row_index
 from memberlens.session import checkpoint_dir
 
 _PIVOTS = 300  # patterns generated at most; the first ones are already close to the bound
-_SPACE = "\u0120"  # how byte-level vocabularies write a space
-_WORDS_AT_ONCE = 2000
-_WORKERS: dict[int, WordCache] = {}
 
 
-def _word_encoder(definition: str):
-    """Encode strings with a byte-level tokenizer, for :class:`WordCache`.
+@lru_cache(2)
+def _encoder(shared) -> tiktoken.Encoding:
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
 
-    Words are encoded as one text, since a space always starts a token, which also tells where in
-    the ids the next word begins.
-    """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a Spark task has one core
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    opens = np.zeros(tokenizer.get_vocab_size(), bool)
-    for token, i in tokenizer.get_vocab().items():
-        opens[i] = token.startswith(_SPACE)
-
-    def encode_all(strings: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-
-    def encode(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = [np.zeros(0, np.int32)], []
-        for start in range(0, len(strings), _WORDS_AT_ONCE):
-            part = strings[start : start + _WORDS_AT_ONCE]
-            if all(s.rfind(" ") == 0 for s in part):
-                found = encode_all(["".join(part)])
-                sizes.append(np.diff(np.append(np.flatnonzero(opens[found[0]]), len(found[0]))))
-            else:
-                found = encode_all(part)
-                sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids += found
-        return np.concatenate(ids), np.concatenate(sizes or [np.zeros(0, np.int64)])
-
-    return encode
-
-
-def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", length: int = 1024, end_id: int = 0) -> DataFrame:
+
+def _token_ids(shared, text: str) -> np.ndarray:
+    try:
+        return _encoder(shared).encode_to_numpy(text, disallowed_special=())
+    except ValueError:  # its pattern matcher gives up on about a million blanks in a row
+        return shared_coder(shared).encode_words([text])[0]
+
+
+def token_pieces(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", length: int = 1024, end_id: int = 0) -> DataFrame:
     """Cut each document's token ids, with ``end_id`` after them, into pieces of at most ``length``.
 
-    ``tokenizer`` is the JSON text of a byte-level tokenizer that splits words at spaces. Returns
-    per piece the document's id, ``start`` (its ids before the piece), ``length``, ``ids_crc32``
-    (checksum of the piece's ids as little-endian unsigned 32-bit numbers) and ``doc_tokens``.
+    ``ranks`` is a byte-level vocabulary (see ``read_ranks``); its special tokens are ordinary text
+    here. Returns per piece the document's id, ``start`` (its ids before the piece), ``length``,
+    ``ids_crc32`` (checksum of the piece's ids as little-endian unsigned 32-bit numbers) and
+    ``doc_tokens``.
     A null or empty text is one piece that holds ``end_id`` alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
     narrow = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
     schema = narrow.select(id_col).schema
     for name in ("start", "length", "ids_crc32", "doc_tokens"):
         schema = schema.add(name, "long")
 
     def cut(batches):
-        key = hash(shared.value)
-        if key not in _WORKERS:
-            _WORKERS.clear()
-            _WORKERS[key] = WordCache(_word_encoder(shared.value))
-        encode = _WORKERS[key]
         for batch in batches:
             for part in slices(batch, "_text"):
                 rows, pieces = [], []
-                for row, ids in enumerate(encode([t or "" for t in texts(part, "_text")])):
-                    ids = np.append(ids, end_id).astype("<u4")
+                for row, text in enumerate(texts(part, "_text")):
+                    ids = np.append(_token_ids(shared, text or ""), end_id).astype("<u4")
                     for start in range(0, len(ids), length):
                         piece = ids[start : start + length]
                         rows.append(row)

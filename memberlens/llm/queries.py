@@ -25,14 +25,9 @@ from memberlens.session import scratch_path
 from memberlens.sources.tables import read_table
 
 
-def tokenizer_file(name: str) -> str:
-    """Path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-def read_tokenizer(name: str = "byte_bpe_50k.json") -> str:
-    with open(tokenizer_file(name), encoding="utf-8") as file:
-        return file.read()
+def read_vocabulary(spark: SparkSession) -> dict[bytes, int]:
+    """The byte-level vocabulary that documents are tokenized with."""
+    return read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 def pseudonym_key() -> bytes:
@@ -68,7 +63,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts of all documents with checksums of their ids and of the text decoded from them."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    ranks = read_ranks(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
+    ranks = read_vocabulary(spark)
     decoded = decode_ids(encode_texts(docs, ranks).drop("text"), ranks)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -108,7 +103,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents, tokenized and packed into training sequences of 1024 ids."""
-    return pack_pieces(token_pieces(read_table(spark, sf_dir, "documents"), read_tokenizer()))
+    return pack_pieces(token_pieces(read_table(spark, sf_dir, "documents"), read_vocabulary(spark)))
 
 
 def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

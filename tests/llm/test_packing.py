@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from memberlens.llm.byte_pairs import read_ranks
 from memberlens.llm.packing import pack_pieces, packing_patterns, token_pieces
 
 
@@ -23,14 +24,14 @@ def test_patterns_hold_all_pieces_without_much_waste(demand):
 
 
 def test_every_id_is_in_one_place(spark):
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        definition = file.read()
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    ranks = read_ranks(spark, vocabulary + ".tiktoken")
     rng = random.Random(7)
-    texts = [None, "", "word", "a <|endoftext|> b", "long text " * 3000, *(" ".join("xy" * rng.randint(1, 4) for _ in range(rng.randint(0, 900))) for _ in range(60)), *["same text"] * 40]
+    texts = [None, "", "word", "a <|endoftext|> b", "long text " * 3000, "a" + "\n" * 1_000_000 + "b", *(" ".join("xy" * rng.randint(1, 4) for _ in range(rng.randint(0, 900))) for _ in range(60)), *["same text"] * 40]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, offset string")
-    rows = pack_pieces(token_pieces(docs, definition, length=256), 256).orderBy("sequence_id", "offset").collect()
+    rows = pack_pieces(token_pieces(docs, ranks, length=256), 256).orderBy("sequence_id", "offset").collect()
 
-    plain = Tokenizer.from_str(definition)
+    plain = Tokenizer.from_file(vocabulary + ".json")
     plain.encode_special_tokens = True
     ids = [np.array([*plain.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for t in texts]
     covered = {i: np.zeros(len(x), int) for i, x in enumerate(ids)}
@@ -43,4 +44,4 @@ def test_every_id_is_in_one_place(spark):
         ends[r["sequence_id"]] = r["offset"] + r["length"]
     assert all((c == 1).all() for c in covered.values())
     assert max(ends.values()) <= 256 and sum(ends.values()) > 0.97 * 256 * len(ends)
-    assert pack_pieces(token_pieces(docs.limit(0), definition)).count() == 0
+    assert pack_pieces(token_pieces(docs.limit(0), ranks)).count() == 0
