@@ -27,6 +27,7 @@ def start_visit_load(visits: DataFrame, table_path: str, checkpoint: str, availa
     spark = visits.sparkSession
     schema = _stored_schema(visits.schema)
     spark.createDataFrame([], schema).write.mode("append").partitionBy("visit_day", "load").parquet(table_path)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     own = hashlib.md5(checkpoint.encode()).hexdigest()[:12]
 
     def store(batch: DataFrame, epoch_id: int) -> None:
@@ -35,7 +36,8 @@ def start_visit_load(visits: DataFrame, table_path: str, checkpoint: str, availa
         days = [r[0] for r in batch.select(utc_day("visit_ts")).distinct().collect()]
         stored = batch.sparkSession.read.schema(schema).parquet(table_path).where(F.col("visit_day").isin(days) & (F.col("load") != load))
         fresh = new.join(stored.select("visit_day", "visit_id"), ["visit_day", "visit_id"], "left_anti").withColumn("load", F.lit(load))
-        writer = fresh.select(schema.names).hint("rebalance", "visit_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # By range, so that a day is in few files, many days are written at once and a busy day is split.
+        writer = fresh.select(schema.names).repartitionByRange(parts, "visit_day", "visit_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("visit_day", "load").parquet(table_path)
 
     writer = visits.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
