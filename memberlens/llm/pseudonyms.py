@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -31,13 +32,15 @@ _FOUND = re.compile(
     | (?P<ip> (?<![\w.]) \d{1,3} (?:\.\d{1,3}){3} (?! \w | \.\d ) )
     | (?P<date> (?<![\w./-]) (?: \d{4}-\d\d-\d\d | \d\d/\d\d/\d{4} | \d\d\.\d\d\.\d{4} ) (?! \w | [./-]\d ) )
     | (?P<ssn> (?<![\w-]) \d{3}-\d\d-\d{4} (?![\w-]) )
-    | (?P<card> (?<![\w.+-]) \d(?:[ -]?\d){12,18} (?! \w | [.-]\d ) )
     | (?P<phone> (?<![\w.]) (?: \+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}
                               | \+\d{1,3}[ .-]? (?:\(\d{1,4}\)[ .-]?)? \d{1,4} (?:[ .-]?\d{2,4}){1,4}
                               | \(\d{3}\)[ ]?\d{3}[ .-]\d{4} | \d{3}[.-]\d{3}[.-]\d{4} ) (?! \w | [.-]\d ) )
+    | (?P<card> (?<![\w.+-]) \d(?:[ -]?\d){12,18} (?! \w | [.-]\d ) )
     """,
     re.VERBOSE | re.ASCII,
 )
+# How cards print their numbers: no group has less than four digits, but for a last one of three.
+_PRINTED_CARD = re.compile(r"(?=(?:[ -]?\d){13,19}\Z)\d{4,}(?:[ -]\d{4,})*(?:[ -]\d{3})?", re.ASCII)
 # What gets replaced holds a digit or an at sign; texts with neither are passed over.
 _WORTH_A_LOOK = re.compile(r"[0-9@]")
 
@@ -74,10 +77,15 @@ def _digits(digits: str, key: bytes, kind: str) -> str:
     return str(permute(int(digits), 10 ** len(digits), key, f"{kind}{len(digits)}")).zfill(len(digits)) if digits else ""
 
 
-def _card(found: str, key: bytes) -> str | None:
+def _is_card(found: str) -> bool:
     digits = re.sub(r"\D", "", found)
-    if _check_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
+    return _check_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1
+
+
+def _card(found: str, key: bytes) -> str | None:
+    if not _is_card(found):
         return None
+    digits = re.sub(r"\D", "", found)
     new = _digits(digits[:-1], key, "card")
     return _refill(found, new + _check_digit(new))
 
@@ -86,10 +94,7 @@ def _iban(found: str, key: bytes) -> str | None:
     plain = found.replace(" ", "")
     number = lambda s: int("".join(str(int(c, 36)) for c in s))
     if not 15 <= len(plain) <= 34 or number(plain[4:] + plain[:4]) % 97 != 1:
-        # Words in capitals may follow the number.
-        shorter, gap, last = found.rpartition(" ")
-        new = _iban(shorter, key) if gap else None
-        return new and new + gap + last
+        return None
     own = re.sub(r"\D", "", plain[4:])
     account = _refill(plain[4:], _digits(own, key, "iban"))
     new = iter(f"{plain[:2]}{98 - number(account + plain[:2] + '00') % 97:02d}{account}")
@@ -159,6 +164,47 @@ def _secret(found: str, key: bytes) -> str:
 _REPLACE = {"email": _email, "secret": _secret, "iban": _iban, "ip": _ip, "date": _date, "ssn": _ssn, "card": _card, "phone": _phone}
 
 
+def _readings(kind: str, found: str, inside: bool) -> list[str]:
+    """The beginnings of ``found`` that may be the value, likeliest first, since words in capitals or
+    other numbers (a card's expiry date or security code, a postcode) may follow it.
+
+    ``inside`` says that the match begins within digits that were no card number as a whole. There,
+    only a number printed like a card's counts, and none that begins like a year.
+    """
+    if kind not in ("card", "iban", "phone"):
+        return [found]
+    gaps = list(re.finditer("[ -]" if kind == "card" else " ", found))
+    parts = [*(found[: gap.start()] for gap in gaps), found]
+    if kind != "card":
+        return parts[::-1]
+    printed = [p for p in parts if _PRINTED_CARD.fullmatch(p)] if found[:4].isdigit() else []
+    if inside:
+        return [] if found.startswith(("0", "1", "20")) else printed
+    # Digits in other groups count as a whole, unless a card number begins further on in them.
+    if found in printed or re.search("[0-9]{4}", found) and any(_is_card(p) for gap in gaps for p in _readings(kind, found[gap.end() :], True)):
+        return printed
+    return [*printed, found]
+
+
+def _replace_all(text: str, replace: Callable[[str, str], str | None]) -> tuple[str, int]:
+    """``text`` with all values replaced, and their number. After a match without a valid value the
+    search goes on within it, since a value may follow other digits."""
+    out, done, at, failed, n = [], 0, 0, 0, 0
+    while match := _FOUND.search(text, at):
+        kind, start = match.lastgroup, match.start()
+        for found in _readings(kind, match[0], start < failed):
+            if (new := replace(kind, found)) is not None:
+                out += text[done:start], new
+                done = at = start + len(found)
+                n += 1
+                break
+        else:
+            at = start + 1
+            if kind == "card":
+                failed = max(failed, match.end())
+    return "".join([*out, text[done:]]), n
+
+
 def pseudonymize(df: DataFrame, key: bytes, text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:
     """Replace the personal data in ``text_col`` by pseudonyms and add how many were replaced.
 
@@ -173,15 +219,8 @@ def pseudonymize(df: DataFrame, key: bytes, text_col: str = "text", count_col: s
         def compute(batch):
             out, counts = [], []
             for text in texts(batch, text_col):
-                n = 0
-
-                def swap(match):
-                    nonlocal n
-                    new = replace(match.lastgroup, match[0])
-                    n += new is not None
-                    return match[0] if new is None else new
-
-                out.append(_FOUND.sub(swap, text) if text and _WORTH_A_LOOK.search(text) else text)
+                new, n = _replace_all(text, replace) if text and _WORTH_A_LOOK.search(text) else (text, 0)
+                out.append(new)
                 counts.append(n)
             return [pa.array(out, pa.string()), pa.array(counts, pa.int64())]
 

@@ -49,6 +49,23 @@ def test_equal_values_stay_linked_in_any_spelling(spark):
     assert re.sub(r"\D", "", b[20:])[1:] == re.sub(r"\D", "", c)
 
 
+def test_values_beside_other_numbers(spark):
+    card, phone, account = "4111 1111 1111 1111", "415-555-0123", "BE68 5390 0754 7034"
+    (new_card, _), (new_phone, _), (new_account, _) = run(spark, card, phone, account)
+    texts = {
+        f"{card} 12/26": f"{new_card} 12/26",
+        **{f"{card} {code}": f"{new_card} {code}" for code in range(100, 130)},
+        f"{card.replace(' ', '')} 123": f"{new_card.replace(' ', '')} 123",
+        f"12/26 {card}": f"12/26 {new_card}",
+        f"{phone} 94110": f"{new_phone} 94110",
+        f"{phone} 94114": f"{new_phone} 94114",
+        f"{phone} {card} 1": f"{new_phone} {new_card} 1",
+        f"{account} {card}": f"{new_account} {new_card}",
+        "1995 1996 1997 1999 2000 2001 2002": "1995 1996 1997 1999 2000 2001 2002",
+    }
+    assert [t for t, _ in run(spark, *texts)] == list(texts.values())
+
+
 def test_what_is_not_personal_data_stays(spark):
     texts = [None, "", "no digits", "4111111111111112", "1.2.3.300 and 1.2.3.4.5", "2015-02-30", "version 4.0.", "000-12-3456", "12345678901234567890123", "x" * 200_000, "1 2 3 4 5 @ 6"]
     assert run(spark, *texts) == [(t, 0) for t in texts]
