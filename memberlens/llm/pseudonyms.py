@@ -30,7 +30,7 @@ _FOUND = re.compile(
     | (?P<secret> (?<![A-Za-z]) (?i:token|secret|password|api[_-]?key|access[_-]?key) ["']?\s*[=:]\s*["']? (?:[0-9a-f]{32,64} | [0-9A-F]{32,64}) (?![0-9A-Za-z]) )
     | (?P<iban> (?<!\w) [A-Z]{2}\d{2} (?:[ ]?[A-Z0-9]{4}){2,7} (?:[ ]?[A-Z0-9]{1,3})? (?!\w) )
     | (?P<ip> (?<![\w.]) \d{1,3} (?:\.\d{1,3}){3} (?! \w | \.\d ) )
-    | (?P<date> (?<![\w./-]) (?: \d{4}-\d\d-\d\d | \d\d/\d\d/\d{4} | \d\d\.\d\d\.\d{4} ) (?! \w | [./-]\d ) )
+    | (?P<date> (?<![\w./-]) (?: \d{4}-\d\d?-\d\d? | \d\d?/\d\d?/\d{4} | \d\d?\.\d\d?\.\d{4} ) (?! (?![Tt]\d)\w | [./-]\d ) )
     | (?P<ssn> (?<![\w-]) \d{3}-\d\d-\d{4} (?![\w-]) )
     | (?P<phone> (?<![\w.]) (?: \+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}
                               | \+\d{1,3}[ .-]? (?:\(\d{1,4}\)[ .-]?)? \d{1,4} (?:[ .-]?\d{2,4}){1,4}
@@ -109,7 +109,7 @@ def _ip(found: str, key: bytes) -> str | None:
 
 
 def _date(found: str, key: bytes) -> str | None:
-    form = "%Y-%m-%d" if found[4] == "-" else "%d.%m.%Y" if "." in found else "%m/%d/%Y" if int(found[:2]) <= 12 else "%d/%m/%Y"
+    form = "%Y-%m-%d" if "-" in found else "%d.%m.%Y" if "." in found else "%m/%d/%Y" if int(found.split("/")[0]) <= 12 else "%d/%m/%Y"
     try:
         day = datetime.datetime.strptime(found, form).toordinal()
     except ValueError:
@@ -118,7 +118,9 @@ def _date(found: str, key: bytes) -> str | None:
         return None
     new = datetime.date.fromordinal(_FIRST_DAY + permute(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key, "date"))
     # A day above 12 can stand first or second in a slashed date; the new one is written month first.
-    return new.strftime("%m/%d/%Y" if "/" in found else form)
+    text = new.strftime("%m/%d/%Y" if "/" in found else form)
+    # A date with a one-digit day or month is written without leading zeros.
+    return re.sub(r"\b0", "", text) if re.search(r"\b\d\b", found) else text
 
 
 def _ssn(found: str, key: bytes) -> str | None:

@@ -66,6 +66,22 @@ def test_values_beside_other_numbers(spark):
     assert [t for t, _ in run(spark, *texts)] == list(texts.values())
 
 
+def test_dates_in_any_spelling(spark):
+    (day, _), (leap, _) = run(spark, "1984-03-14", "1984-02-29")
+    year, month, rest = day.split("-")
+    short = (year, int(month), int(rest))
+    texts = {
+        "3/14/1984": "{1}/{2}/{0}".format(*short),
+        "14/3/1984": "{1}/{2}/{0}".format(*short),
+        "14.3.1984": "{2}.{1}.{0}".format(*short),
+        "1984-3-14": "{0}-{1}-{2}".format(*short),
+        "1984-02-29T10:00": f"{leap}T10:00",
+        "1984-02-29T10:00:00Z": f"{leap}T10:00:00Z",
+        **{t: t for t in ("2/30/1984", "31.4.1984", "1984-02-29Test", "1.2.1984.5")},
+    }
+    assert [t for t, _ in run(spark, *texts)] == list(texts.values())
+
+
 def test_what_is_not_personal_data_stays(spark):
     texts = [None, "", "no digits", "4111111111111112", "1.2.3.300 and 1.2.3.4.5", "2015-02-30", "version 4.0.", "000-12-3456", "12345678901234567890123", "x" * 200_000, "1 2 3 4 5 @ 6"]
     assert run(spark, *texts) == [(t, 0) for t in texts]
