@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.llm.language import UNDETERMINED, identify_language, train_language_model
+from memberlens.llm.language import identify_language, train_language_model
 from memberlens.llm.near_duplicates import keep_one_of_each_group
 from memberlens.llm.packing import pack_pieces, token_pieces
 from memberlens.llm.pseudonyms import pseudonymize
@@ -20,9 +20,13 @@ from memberlens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those whose language is no likelier than another."""
-    named = identify_language(docs, train_language_model(docs), lang_col="_lang", score_col="_score")
-    return named.where((F.col("_lang") != UNDETERMINED) & (F.col("_score") > 0.5)).select(docs.columns)
+    """Drop documents without a letter, whose language can't be told; with no labels to learn
+    languages from, all others stay too."""
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    # Only a text without a letter scores 0; "und" may also be a label that the model has learned.
+    return identify_language(docs, model, lang_col="_lang", score_col="_score").where("_score > 0").select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

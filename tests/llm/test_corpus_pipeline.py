@@ -30,3 +30,13 @@ def test_all_stages(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.collect()} == set(seen["pseudonyms"])
     assert docs.count() == 32
+
+
+def test_every_document_with_a_letter_is_kept(spark, tmp_path):
+    schema = "doc_id long, text string, lang string"
+    # "same" is as likely in one language as in the other.
+    texts = ["same", "same one", "same two", "é", "12 ² !", "", None]
+    for labels in (["aa", "aa", "bb"], ["und", "aa", "bb"], []):
+        docs = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(zip(texts, [None, *labels, *[None] * 7]))], schema)
+        kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {0, 1, 2, 3}
