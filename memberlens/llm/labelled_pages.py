@@ -9,12 +9,12 @@ MAIN, REST = "data-main", "data-rest"
 
 LAYOUTS = (
     "<nav>L</nav><article data-main><h1>S</h1><p>P</p><p>P</p><p>S</p></article><footer>S</footer>",
-    "<header><h2>S</h2><nav>L</nav></header><main data-main><h1>S</h1><p>P</p><h2>S</h2><p>P</p><ul><li>S</li><li>P</li></ul></main><aside><h3>S</h3>L</aside><footer><p>S</p>L</footer>",
+    "<header><h2>S</h2><nav>L</nav></header><main data-main><h1>S</h1><p>P</p><h2>S</h2><p>P</p><ul><li>S</li><li>P</li></ul><select data-rest><option>S</option><option>S</option></select></main><aside><h3>S</h3>L</aside><footer><p>S</p>L</footer>",
     '<div class="menu">L</div><div class="notice"><p>P</p></div><div class="content" data-main><h1>S</h1><p>P</p><p>S</p><p>P</p></div><div class="sidebar"><h3>S</h3>L<p>S</p></div><div class="footer">S</div>',
     '<div id="top">L</div><div data-main><h1>S</h1><p>P</p><blockquote><p>P</p></blockquote><p>P</p></div><div id="comments" class="comments"><h3>S</h3><div class="comment"><p>P</p></div><div class="comment"><p>S</p></div></div><footer>S</footer>',
     '<div class="cookie-banner"><p>P</p><button>S</button></div><nav>L</nav><article data-main><h1>S</h1><p>P</p><div class="ad" data-rest>S</div><p>P</p><table><tr><td>S</td><td>S</td></tr></table></article><footer>S</footer>',
     '<header>S</header><div class="post" data-main><h1>S</h1><p>S</p><pre>P</pre><p>P</p><div class="share" data-rest>L</div></div><form><label>S</label><p>S</p></form><footer>L</footer>',
-    '<nav>L</nav><div class="ad">S</div><article data-main><h1>S</h1><p>P</p><ol><li>P</li><li>S</li></ol><aside data-rest><p>P</p></aside><section><h2>S</h2><p>P</p></section></article><section class="comments"><p>P</p><p>P</p></section><footer>P</footer>',
+    '<nav>L</nav><div class="ad">S</div><article data-main><h1>S</h1><p>P</p><ol><li>P</li><li>S</li></ol><select data-rest><option>S</option><option>S</option></select><aside data-rest><p>P</p></aside><section><h2>S</h2><p>P</p></section></article><section class="comments"><p>P</p><p>P</p></section><footer>P</footer>',
     '<table><tr><td class="nav">L</td><td data-main><h1>S</h1><p>P</p><p>P</p></td></tr></table><div class="copyright">S</div>',
     '<div role="navigation">L</div><div role="main" data-main><h1>S</h1><div>P</div><div>P</div><div>S</div><form data-rest><p>S</p></form></div><div role="complementary"><p>P</p>L</div><div role="contentinfo">S</div>',
     '<header class="banner"><p>P</p></header><main data-main><article><header><h1>S</h1></header><p>P</p><p>S</p><dl><dt>S</dt><dd>P</dd></dl><footer data-rest>S</footer><div class="related" data-rest><h3>S</h3>L</div></article></main>',

@@ -29,11 +29,26 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
-_HIDDEN = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select", "object", "math"}
+# Elements whose content is no part of the page's text; without an end tag they go on to its end.
+_HIDDEN = {"script", "style", "template", "textarea", "title", "iframe"}
+# Descriptions of a drawing that browsers don't show; without an end tag they are text.
+_NOTES = {"desc", "metadata"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var".split())
+# What stands in for something that a browser can't show is text like that around it.
+_INLINE |= {"noscript", "object", "param"}
+# Formulas and drawings stand within a line.
+_INLINE |= set(
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtext munder munderover none semantics"
+    " svg animate animatemotion animatetransform circle clippath defs ellipse filter foreignobject g image line lineargradient marker mask path pattern polygon polyline radialgradient rect set stop"
+    " switch symbol textpath tspan use view".split()
+)
+# Parts of formulas and drawings that are set apart from the text before them.
+_APART = {"br", "annotation", "annotation-xml", "mtr", "mlabeledtr", "mtd", "text"}
 # An element that ends when one of these begins beside it.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# A list of choices ends when anything else begins.
+_CHOICES = {"select", "optgroup", "option"}
 _KEEPS = {"ul", "ol", "dl", "table", "body", "html", "div", "article", "section", "main"}
 # Elements that say nothing about their text by themselves, only by their hints.
 _BOXES = {"div", "section", "article", "main", "aside", "nav", "header", "footer", "form"}
@@ -109,15 +124,15 @@ def parse_page(source: str) -> Page:
         if not match[2]:
             continue
         closing, tag = bool(match[1]), match[2].lower()
-        if tag in _HIDDEN:
+        if tag in _HIDDEN or tag in _NOTES:
             if not closing and not match[3].endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}\s*[^>]*>", re.IGNORECASE).search(source, at)
-                at = end.end() if end else len(source)
+                at = end.end() if end else len(source) if tag in _HIDDEN else at
         elif tag == "a":
             links = max(0, links + (-1 if closing else 1))
-        elif tag == "br":
+        elif tag in _APART:
             run.append(" ")
-        elif tag in _INLINE or tag in _VOID and tag != "hr":
+        elif tag in _INLINE or tag in _VOID and tag != "hr" or tag.startswith("fe"):  # fe...: a drawing's filters
             continue
         else:
             end_run()
@@ -129,7 +144,9 @@ def parse_page(source: str) -> Page:
                 if depth:
                     del open_elements[depth:]
                 continue
-            if open_elements[-1][0] == "p":
+            if open_elements[-1][0] == "p" and tag != "select":
+                open_elements.pop()
+            while tag not in _CHOICES and open_elements[-1][0] in _CHOICES:
                 open_elements.pop()
             for depth in range(len(open_elements) - 1, 0, -1):
                 name = open_elements[depth][0]

@@ -46,6 +46,20 @@ def test_article_without_its_surroundings(spark):
     assert texts(spark, page) == [f"Head & line\n{LONG.strip()}\nShort one <3.\n{LONG.strip()}"]
 
 
+def test_formulas_drawings_and_stand_ins_are_text(spark):
+    rest = LONG.strip()
+    bodies = {
+        f"<p>{LONG}Then <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>": f"{rest} Then x=2 holds.",
+        f"<p>{LONG}See <svg><title>t</title><desc>made by hand</desc><g><path d='M0'/><text>A</text><text>B</text></g></svg> here.</p>": f"{rest} See A B here.",
+        f"<p>{LONG}</p><object data='a.pdf'><p>{LONG}</p></object>": f"{rest}\n{rest}",
+        f"<p>{LONG}</p><noscript><p>{LONG}</p></noscript>": f"{rest}\n{rest}",
+        f"<p>{LONG}</p><select><option>One<option>Two</select><p>{LONG}</p>": f"{rest}\n{rest}",
+        **{f"<p>{LONG}</p><{tag}><p>{LONG}</p>": f"{rest}\n{rest}" for tag in ("math", "svg", "object", "noscript", "select")},
+    }
+    pages = [f'<body><nav><ul><li><a href="/">One</a></li></ul></nav><article><h1>Title</h1>{b}</article><footer>words</footer></body>' for b in bodies]
+    assert texts(spark, *pages) == [f"Title\n{t}" for t in bodies.values()]
+
+
 def test_odd_pages(spark):
     cut = f"<article><h1>Title</h1><p>{LONG}</p><p>cut of"
     found = texts(spark, None, "", "<", "<p", "</div></p>", cut + "f <a hre", "<div>" * 3000 + "deep", "<!-- open")
