@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.llm.batches import append_columns, slices, texts
+from memberlens.operators.ranking import row_index
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
@@ -55,14 +56,14 @@ def train_language_model(
 ) -> LanguageModel:
     """Count words per language in a sample of labelled texts.
 
-    About ``texts_per_language`` texts of each language are read (chosen by a hash of the text,
-    so a rerun picks the same) and at most ``words_per_language`` words times the number of
-    languages are kept, most frequent first. Both bound the model, whatever the input's size.
+    About ``texts_per_language`` different texts of each language are read (chosen by a hash of the
+    text, so a rerun picks the same; copies count once) and at most ``words_per_language`` words of
+    each language are kept, most frequent first. Both bound the model, whatever the input's size.
     Rows without text or language teach nothing; with no labelled row at all the model knows no
     language and every text is undetermined.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
     languages = tuple(sorted(sizes))
     if not languages:
         return LanguageModel((), {}, {}, np.zeros((0, 0), dtype=np.float32))
@@ -79,8 +80,10 @@ def train_language_model(
                 if flat:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*flat)], ["lang", "word", "n"])
 
-    counts = rows.where(drawn).mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    kept = counts.orderBy(F.desc("n"), "word", "lang").limit(words_per_language * len(languages)).collect()
+    counts = rows.where(drawn).distinct().mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    ranked = row_index(counts, ["lang", F.desc("n"), "word"], "rank")
+    first = F.broadcast(ranked.groupBy("lang").agg(F.min("rank").alias("first")))
+    kept = ranked.join(first, "lang").where(F.col("rank") - F.col("first") < words_per_language).select("lang", "word", "n").collect()
 
     at = {lang: i for i, lang in enumerate(languages)}
     words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))

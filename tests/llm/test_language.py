@@ -34,3 +34,12 @@ def test_no_labels_and_no_rows(spark):
     model = train_language_model(empty)
     assert identify_language(empty, model).count() == 0
     assert identify_language(spark.createDataFrame([("word",)], "text string"), model).head()["lang_pred"] == UNDETERMINED
+
+
+def test_copies_and_large_languages_crowd_nothing_out(spark):
+    copies = [(f"only{c}", c * 2) for c in "abcdefgh" for _ in range(200)]
+    model = train_language_model(spark.createDataFrame(copies, "text string, lang string"), texts_per_language=5)
+    assert set(model.words) == {f"only{c}" for c in "abcdefgh"}
+    rows = [(f"one two three four five {'six ' * i}", "aa") for i in range(50)] + [("rare word", "bb")]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"), words_per_language=2)
+    assert set(model.words) == {"six", "five", "rare", "word"}
