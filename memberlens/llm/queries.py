@@ -20,7 +20,10 @@ from memberlens.llm.packing import pack_pieces, token_pieces
 from memberlens.llm.pseudonyms import pseudonymize
 from memberlens.llm.quality import judge_quality
 from memberlens.llm.repeated_lines import drop_repeated_lines
+from memberlens.llm.source_mix import mix_sources
 from memberlens.llm.vector_search import top_k_search
+from memberlens.llm.whitening import fit_whitening, usable
+from memberlens.operators.ranking import row_index
 from memberlens.session import scratch_path
 from memberlens.sources.tables import read_table
 
@@ -109,3 +112,32 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with pseudonyms in place of personal data."""
     return pseudonymize(read_table(spark, sf_dir, "documents").select("doc_id", "text"), pseudonym_key())
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, sources weighing 1, 2 and 3 in turn.
+    A longer document is a little likelier to be drawn, so that scraps don't crowd the mix."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    path = scratch_path(spark, "document-sizes")
+    read_table(spark, sf_dir, "documents").select("doc_id", "source", F.xxhash64("doc_id", "text").alias("row"), words.alias("size")).write.parquet(path)
+    sizes = spark.read.parquet(path)
+    numbered = row_index(sizes.select("source").distinct(), [F.col("source").asc_nulls_last()], "n")
+    mix = mix_sources(sizes, numbered.select("source", (F.col("n") % 3 + 1).alias("weight")), row_col="row", preference=F.log2(F.col("size") + 1))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every usable vector, taken in steps of 1/64."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    steps = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * 64) + 1_000_000)
+    whole = vectors.where(usable("embedding")).select("vec_id", steps.alias("vector"))
+    model = fit_whitening(whole, "vector", components=32)
+    sums = F.lit(model.sums.tolist()).cast("array<long>")
+    apart = F.zip_with("vector", sums, lambda x, s: (x * model.n - s) * (x * model.n - s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b)
+    found = model.apply(whole.withColumn("deviation", deviation), "vector")
+    rows = found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("at"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(model.identity_error).alias("identity_error")
+    )
