@@ -1,11 +1,10 @@
 """Per-batch word totals written as search-index documents.
 
-Each micro-batch is queried with SQL as a table of words, grouped by receipt interval and
-word. Those partial totals are kept under the micro-batch's epoch (replay-safe, see
-:mod:`memberlens.streaming.lines`); the intervals the micro-batch touched are then
-re-totalled from their partials and written to the index under a document id built from
-the interval and the word, so rewriting a batch replaces its documents instead of adding
-copies, and a line arriving late updates its interval's documents.
+Each micro-batch is queried with SQL as a table of words, grouped by receipt interval and word, and
+added to the stored totals (see :mod:`memberlens.streaming.totals`). The intervals that it touched
+are then written to the index under a document id built from the interval and the word, so
+rewriting a batch replaces its documents instead of adding copies, and a line arriving late
+updates its interval's documents.
 """
 
 from __future__ import annotations
@@ -16,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from memberlens.streaming.lines import line_words, read_totals, write_partials
+from memberlens.streaming.lines import line_words
+from memberlens.streaming.totals import TotalsTable
 
 # Totals per receipt interval and word over one micro-batch's words, as a table.
 BATCH_TOTALS_SQL = """
@@ -34,18 +34,16 @@ FROM {totals}
 
 
 def index_batch_writer(
-    partials_path: str, write_documents: Callable[[DataFrame, int], None], seconds: int = 5
+    totals_path: str, write_documents: Callable[[DataFrame, int], None], seconds: int = 5
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: SQL over the micro-batch, partials kept, touched
-    intervals re-totalled and written as documents."""
+    """A ``foreachBatch`` function: SQL over the micro-batch, its totals added to those stored in
+    ``totals_path``, and the touched intervals written as documents."""
+    stored = TotalsTable(totals_path, "batch_start timestamp, words string, total long")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        partial = spark.sql(BATCH_TOTALS_SQL, words=line_words(batch, seconds)).persist()
-        write_partials(partial, partials_path, epoch_id)
-        totals = read_totals(spark, partials_path, ["batch_start", "words"], "total", touched=partial)
+        totals = stored.add(spark.sql(BATCH_TOTALS_SQL, words=line_words(batch, seconds)), epoch_id)
         write_documents(spark.sql(DOCUMENTS_SQL, totals=totals), epoch_id)
-        partial.unpersist()
 
     return handle
 
@@ -66,12 +64,12 @@ def search_index_writer(resource: str, fmt: str, options: Mapping[str, str] | No
 def start_word_index(
     lines: DataFrame,
     checkpoint: str,
-    partials_path: str,
+    totals_path: str,
     write_documents: Callable[[DataFrame, int], None],
     seconds: int = 5,
     available_now: bool = True,
 ) -> StreamingQuery:
-    handler = index_batch_writer(partials_path, write_documents, seconds)
+    handler = index_batch_writer(totals_path, write_documents, seconds)
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{seconds} seconds")
     return writer.start()

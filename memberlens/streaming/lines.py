@@ -1,25 +1,21 @@
 """Line streams: sources, 5-second receipt batches and per-batch word counts.
 
 A line belongs to the 5-second interval (aligned to the epoch) of its receipt time, even
-when it reaches Spark in a later micro-batch, however late. No streaming state is kept:
-each micro-batch is counted on its own into partial counts per (interval, word), written
-under the micro-batch's epoch with dynamic partition overwrite, so a replayed micro-batch
-replaces exactly its own output. An interval's count is the sum of its partials; partials
-are also partitioned by hour, so re-totalling the intervals a micro-batch touched reads
-only those hours. Counts therefore never carry over between intervals, no late line is
-dropped, and nothing grows in executor memory as the stream runs.
+when it reaches Spark in a later micro-batch, however late. No streaming state is kept: each
+micro-batch is counted on its own and added to the stored totals of the intervals that it
+touches (see :mod:`memberlens.streaming.totals`). Counts therefore never carry over between
+intervals, no late line is dropped, and nothing grows in executor memory as the stream runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from memberlens.functions.text import split_words
 from memberlens.operators.relational import explode_with
+from memberlens.streaming.totals import TotalsTable
 
 LINE_SCHEMA = "received_at TIMESTAMP, value STRING"
 
@@ -59,7 +55,7 @@ def line_words(lines: DataFrame, seconds: int = 5) -> DataFrame:
 
 
 def batch_word_counts(batch: DataFrame, seconds: int = 5) -> DataFrame:
-    """Occurrences per receipt interval and word within one micro-batch (partial counts)."""
+    """Occurrences per receipt interval and word within one micro-batch."""
     return line_words(batch, seconds).groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -71,42 +67,18 @@ def write_tagged_lines(lines: DataFrame, sink_path: str, checkpoint: str, second
     return writer.outputMode("append").start()
 
 
-def _hour(col: str = "batch_start") -> Column:
-    return F.floor(F.unix_seconds(F.col(col)) / 3600).cast("long")
-
-
-def write_partials(partials: DataFrame, path: str, epoch_id: int) -> None:
-    """Write one micro-batch's partial counts under its epoch, replacing only that epoch."""
-    (
-        partials.withColumn("hour", _hour()).withColumn("epoch", F.lit(epoch_id).cast("long"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("hour", "epoch").parquet(path)
-    )
-
-
-def read_totals(spark: SparkSession, path: str, keys: Sequence[str], count_col: str, touched: DataFrame | None = None) -> DataFrame:
-    """Sum partial counts per key; with ``touched`` (a table of ``batch_start`` values), only
-    those intervals. The semi-join is on the hour partition too, so dynamic partition pruning
-    reads only the hours holding touched intervals."""
-    partials = spark.read.parquet(path)
-    if touched is not None:
-        wanted = touched.select("batch_start").distinct().withColumn("hour", _hour())
-        partials = partials.join(wanted, ["hour", "batch_start"], "left_semi")
-    return partials.groupBy(*keys).agg(F.sum(count_col).alias(count_col))
+def _word_totals(path: str) -> TotalsTable:
+    return TotalsTable(path, "batch_start timestamp, word string, cnt long")
 
 
-def partial_counts_writer(path: str, seconds: int = 5) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function counting each micro-batch's words into ``path``."""
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        write_partials(batch_word_counts(batch, seconds), path, epoch_id)
-
-    return write
+def start_word_counts(lines: DataFrame, sink_path: str, checkpoint: str, seconds: int = 5, available_now: bool = True) -> StreamingQuery:
+    """Count words per receipt interval into ``sink_path``, which holds each interval and word once."""
+    totals = _word_totals(sink_path)
 
+    def count(batch: DataFrame, epoch_id: int) -> None:
+        totals.add(batch_word_counts(batch, seconds), epoch_id)
 
-def start_word_counts(lines: DataFrame, sink_path: str, checkpoint: str, seconds: int = 5, available_now: bool = True) -> StreamingQuery:
-    """Count words per receipt interval, micro-batch by micro-batch, into ``sink_path``."""
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(partial_counts_writer(sink_path, seconds))
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{seconds} seconds")
     return writer.start()
 
@@ -114,4 +86,4 @@ def start_word_counts(lines: DataFrame, sink_path: str, checkpoint: str, seconds
 def read_word_counts(spark: SparkSession, sink_path: str) -> DataFrame:
     """Per receipt interval and word, the count over the whole stream so far:
     ``(batch_start, word, cnt)``."""
-    return read_totals(spark, sink_path, ["batch_start", "word"], "cnt")
+    return _word_totals(sink_path).read(spark)

@@ -1,14 +1,19 @@
 import datetime as dt
+import hashlib
+import json
 import os
 import tempfile
 
-from memberlens.streaming.index import folder_index_writer, read_folder_index, start_word_index
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+
+from memberlens.streaming.index import folder_index_writer, read_folder_index, search_index_writer, start_word_index
 from memberlens.streaming.lines import (
     file_line_stream,
     read_word_counts,
     start_word_counts,
     write_tagged_lines,
 )
+from memberlens.streaming.totals import TotalsTable
 
 T0 = dt.datetime(2015, 12, 1, 18, 0, 0)
 
@@ -73,20 +78,97 @@ def test_word_counts_per_batch_with_restart(spark):
     for i in (2, 3):
         _write_file(spark, source, i, FILES[i])
     start_word_counts(file_line_stream(spark, source, files_per_trigger=1), sink, ckpt).awaitTermination()
-    got = {(r.batch_start, r.word): r.cnt for r in read_word_counts(spark, sink).collect()}
-    assert got == dict(_expected())
+    rows = read_word_counts(spark, sink).collect()
+    assert {(r.batch_start, r.word): r.cnt for r in rows} == dict(_expected())
+    assert len(rows) == len(_expected())  # each interval and word once, late lines and restart included
+
+
+def _files(folder):
+    return sum(len(names) for _, _, names in os.walk(folder))
+
+
+def test_totals_replace_whole_slices(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="totals-test-"), "table")
+    schema = "batch_start timestamp, word string, cnt long"
+    table = TotalsTable(folder, schema, slice_seconds=10)
+    counts = lambda *rows: spark.createDataFrame([(_at(s), w, n) for s, w, n in rows], schema)
+    stored = lambda: sorted(map(tuple, TotalsTable(folder, schema).read(spark).collect()), key=str)
+    assert stored() == []
+    table.add(counts((0, "a", 1), (5, "a", 2), (20, "b", 1)), 0)
+    touched = table.add(counts((5, "a", 3), (5, None, 1)), 1)
+    assert sorted((r.word or "", r.cnt) for r in touched.collect()) == [("", 1), ("a", 5)]
+    want = [(_at(0), "a", 1), (_at(5), "a", 5), (_at(5), None, 1), (_at(20), "b", 1)]
+    assert stored() == sorted(want, key=str)
+    # a micro-batch that runs again, in a new run, doesn't count twice; an empty one changes nothing
+    again = TotalsTable(folder, schema, slice_seconds=10)
+    again.add(counts((5, "a", 3), (5, None, 1)), 1)
+    again.add(counts(), 2)
+    assert stored() == sorted(want, key=str)
+
+
+def test_number_of_stored_files_does_not_grow_with_batches(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="totals-test-"), "table")
+    table = TotalsTable(folder, "batch_start timestamp, word string, cnt long")
+    sizes = []
+    for i in range(20):
+        table.add(spark.createDataFrame([(_at(5 * (i % 3)), "a", 1)], table.schema), i)
+        sizes.append(_files(folder))
+    assert max(sizes[10:]) <= max(sizes[:10])
+    assert sum(r.cnt for r in table.read(spark).collect()) == 20
+
+
+class RecordedIndex(DataSource):
+    """Stands for a search index: keeps one file per document id, so that a document that is
+    written again takes the place of the earlier one."""
+
+    @classmethod
+    def name(cls):
+        return "recorded_index"
+
+    def writer(self, schema, overwrite):
+        return IndexWriter(self.options, overwrite)
+
+
+class IndexWriter(DataSourceWriter):
+    def __init__(self, options, overwrite):
+        assert not overwrite
+        self.folder, self.id = options["path"], options["es.mapping.id"]
+
+    def write(self, rows):
+        for row in rows:
+            name = hashlib.sha256(row[self.id].encode()).hexdigest()
+            with open(os.path.join(self.folder, name), "w") as out:
+                json.dump([row[self.id], row["batch_start"].isoformat(), row["words"], row["total"]], out)
+        return WriterCommitMessage()
+
+
+def test_search_index_holds_each_document_once(spark):
+    spark.dataSource.register(RecordedIndex)
+    root = tempfile.mkdtemp(prefix="search-index-test-")
+    source, index, ckpt, totals = (os.path.join(root, n) for n in ("in", "index", "ckpt", "totals"))
+    os.makedirs(source)
+    os.makedirs(index)
+    for part in (FILES[:2], FILES[2:]):  # the second part after a restart
+        for rows in part:
+            _write_file(spark, source, len(os.listdir(source)), rows)
+        writer = search_index_writer(index, "recorded_index")
+        start_word_index(file_line_stream(spark, source, files_per_trigger=1), ckpt, totals, writer).awaitTermination()
+    docs = [json.load(open(os.path.join(index, name))) for name in os.listdir(index)]
+    assert {(dt.datetime.fromisoformat(start).replace(tzinfo=None), word): total for _, start, word, total in docs} == dict(_expected())
+    assert len({doc_id for doc_id, *_ in docs}) == len(docs) == len(_expected())
+    assert "2015-12-01 18:00:00|a" in {doc_id for doc_id, *_ in docs}
 
 
 def test_word_index_documents_replace_on_restart(spark):
     root = tempfile.mkdtemp(prefix="index-test-")
-    source, index, ckpt, partials = (os.path.join(root, n) for n in ("in", "index", "ckpt", "partials"))
+    source, index, ckpt, totals = (os.path.join(root, n) for n in ("in", "index", "ckpt", "totals"))
     os.makedirs(source)
     for i, rows in enumerate(FILES[:2]):
         _write_file(spark, source, i, rows)
-    start_word_index(file_line_stream(spark, source, files_per_trigger=1), ckpt, partials, folder_index_writer(index)).awaitTermination()
+    start_word_index(file_line_stream(spark, source, files_per_trigger=1), ckpt, totals, folder_index_writer(index)).awaitTermination()
     for i in (2, 3):
         _write_file(spark, source, i, FILES[i])
-    start_word_index(file_line_stream(spark, source, files_per_trigger=1), ckpt, partials, folder_index_writer(index)).awaitTermination()
+    start_word_index(file_line_stream(spark, source, files_per_trigger=1), ckpt, totals, folder_index_writer(index)).awaitTermination()
     docs = read_folder_index(spark, index).collect()
     got = {(r.batch_start, r.words): r.total for r in docs}
     assert len(docs) == len(got)
