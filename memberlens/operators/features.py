@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorAssembler, VectorIndexer, VectorIndexerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def require_non_null(df: DataFrame, cols: Sequence[str]) -> None:
@@ -61,6 +63,12 @@ def vector_parts(vector_col: str) -> Column:
     return F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), _VECTOR_STRUCT)["v"]
 
 
+def sparse_vector(size: str, indices: str, values: str) -> Column:
+    """A sparse vector from its parts (``indices`` ascending), built in the JVM through its JSON form."""
+    parts = F.struct(F.lit(0).alias("type"), F.col(size).alias("size"), F.col(indices).alias("indices"), F.col(values).alias("values"))
+    return F.from_json(F.to_json(F.struct(parts.alias("v"))), StructType().add("v", VectorUDT()))["v"]
+
+
 def fit_label_indexer(df: DataFrame, col: str, output_col: str = "label_index") -> StringIndexerModel:
     """Index label values by frequency, most frequent first, ties by value ascending."""
     indexer = StringIndexer(inputCol=col, outputCol=output_col, stringOrderType="frequencyDesc", handleInvalid="error")

@@ -184,11 +184,10 @@ def lda_doc_topics(model: LDAModel, df: DataFrame, keep: Sequence[str], out_col:
     return scored.select(*keep, F.when(total > 0, mix).otherwise(prior).alias(out_col))
 
 
-def lda_topic_terms(model: LDAModel, top: int | None = None) -> DataFrame:
-    """``(topic, rank, term_index, weight)``: the ``top`` highest-weighted terms of each topic
-    (all terms when ``top`` is None), weights normalized per topic."""
-    n = top if top is not None else model.vocabSize()
-    topics = model.describeTopics(n)
+def lda_topic_terms(model: LDAModel, top: int) -> DataFrame:
+    """``(topic, rank, term_index, weight)``: the ``top`` highest-weighted terms of each topic,
+    weights normalized per topic."""
+    topics = model.describeTopics(top)
     return topics.select(
         F.col("topic").cast("int").alias("topic"),
         F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"),
@@ -198,3 +197,25 @@ def lda_topic_terms(model: LDAModel, top: int | None = None) -> DataFrame:
         F.col("tw.termIndices").cast("int").alias("term_index"),
         F.col("tw.termWeights").alias("weight"),
     )
+
+
+def lda_term_weights(spark: SparkSession, model: LDAModel) -> DataFrame:
+    """``(topic, term_index, weight)`` for all terms, weights normalized per topic.
+
+    The model is saved under the shared checkpoint folder and its weights are read back in
+    parallel. An expectation-maximization model keeps them spread over the cluster, so they never
+    meet on one machine; an online model is one matrix, which is read as plain numbers.
+    """
+    path = scratch_path(spark, "topic-model")
+    model.write().save(path)
+    if model.isDistributed():
+        # Terms are stored as -1, -2, ...; documents have ids from 0.
+        terms = spark.read.parquet(f"{path}/oldModel/data/topicCounts").where("id < 0")
+        cells = terms.select((-F.col("id") - 1).alias("term_index"), F.posexplode(vector_to_array("topicWeights")).alias("topic", "weight"))
+    else:
+        matrix = "struct<numRows: int, values: array<double>>"  # topics are its columns, one after another
+        stored = spark.read.schema(f"topicsMatrix {matrix}").parquet(f"{path}/data")
+        cells = stored.select(F.col("topicsMatrix.numRows").alias("terms"), F.posexplode("topicsMatrix.values").alias("at", "weight"))
+        cells = cells.select((F.col("at") % F.col("terms")).alias("term_index"), F.floor(F.col("at") / F.col("terms")).alias("topic"), "weight")
+    totals = cells.groupBy("topic").agg(F.sum("weight").alias("total"))
+    return cells.join(totals, "topic").select(F.col("topic").cast("int").alias("topic"), F.col("term_index").cast("int").alias("term_index"), (F.col("weight") / F.col("total")).alias("weight"))

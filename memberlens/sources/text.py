@@ -19,14 +19,11 @@ def parse_delimited(df: DataFrame, line_col: str, schema: str | StructType, sep:
     """
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     fields = F.split(F.col(line_col), "".join("\\" + c for c in sep), -1)
-    cols = []
-    for i, field in enumerate(struct.fields):
-        raw = F.nullif(F.trim(F.get(fields, i)), F.lit(""))
-        if i == 0:
-            surplus = F.size(fields) > len(struct.fields)
-            raw = F.when(surplus, F.raise_error(F.concat(F.lit("too many fields: "), F.col(line_col))).cast("string")).otherwise(raw)
-        cols.append(raw.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    # As a filter, the check runs whichever columns are read later.
+    surplus = F.raise_error(F.concat(F.lit("too many fields: "), F.col(line_col))).cast("boolean")
+    checked = df.where(F.when(F.size(fields) > len(struct.fields), surplus).otherwise(True))
+    cols = [F.nullif(F.trim(F.get(fields, i)), F.lit("")).cast(f.dataType).alias(f.name) for i, f in enumerate(struct.fields)]
+    return checked.select(*cols)
 
 
 def read_vector_lines(spark: SparkSession, path: str, sep: str = " ") -> DataFrame:

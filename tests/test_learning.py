@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from memberlens.operators.features import key_split
-from memberlens.operators.models import assign_to_centres, classification_accuracy, kmeans_fit, logreg_fit
+from memberlens.operators.models import assign_to_centres, classification_accuracy, kmeans_fit, lda_topic_terms, logreg_fit
 from memberlens.plans import learning, topics
 from tests.oracle import assert_same_rows
 
@@ -155,6 +155,16 @@ def test_topics_laws(spark, sf001):
         assert listed == pytest.approx(best, abs=1e-12)
 
 
+@pytest.mark.parametrize("optimizer", ["em", "online"])
+def test_all_term_weights_equal_the_models_own(spark, data_root, optimizer):
+    essays = spark.read.parquet(f"{data_root}/sf0.001/essays.parquet")
+    found = topics.essay_topics(essays, optimizer=optimizer)
+    size = found.model.vocabSize()
+    own = {(r.topic, r.term_index): r.weight for r in lda_topic_terms(found.model, size).collect()}
+    got = {(r.topic, r.term_index): r.weight for r in found.term_weights().collect()}
+    assert len(got) == 10 * size and got == pytest.approx(own, rel=1e-9)
+
+
 def test_online_fit_scores_relation(spark, sf001):
     (row,) = topics.lda_fit_scores_query(spark, sf001).collect()
     assert row.log_likelihood <= 0 and row.log_perplexity >= 0

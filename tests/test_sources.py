@@ -3,10 +3,18 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from memberlens.functions.vectors import line_to_array
 from memberlens.sources.csv import PAYMENTS_SCHEMA, read_csv, read_payments_csv, write_csv
-from memberlens.sources.jdbc import read_jdbc_ranges, read_jdbc_table, write_jdbc_append, write_jdbc_create
+from memberlens.sources.jdbc import (
+    move_staged_rows,
+    read_jdbc_ranges,
+    read_jdbc_table,
+    stage_rows,
+    write_jdbc_append,
+    write_jdbc_create,
+)
 from memberlens.sources.text import parse_delimited, read_vector_lines, read_whole_files
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "pushDownPredicate": "false"}
@@ -53,6 +61,30 @@ def test_jdbc_create_append_and_ranges(spark):
     assert read_jdbc_table(spark, url, "FRESH", DERBY).count() == len(rows)
 
 
+def test_jdbc_rows_of_a_repeated_task_arrive_once(spark):
+    url = _derby_url()
+    rows = [(i % 3, f"text {i % 2}") for i in range(12)]  # repeated rows are meant to stay
+    df = spark.createDataFrame(rows, "a long, b string").repartition(3)
+    numbered = df.select("*", F.monotonically_increasing_id().alias("ROW_NUMBER_")).cache()
+    write_jdbc_create(df.limit(0), url, "TARGET", DERBY)
+    stage_rows(numbered, url, "STAGED", DERBY)
+    stage_rows(numbered.where(F.spark_partition_id() != 1), url, "STAGED", DERBY)  # two tasks ran again
+    move_staged_rows(df, url, "STAGED", "TARGET", DERBY)
+    assert sorted(map(tuple, read_jdbc_table(spark, url, "TARGET", DERBY).collect())) == sorted(rows)
+
+
+def test_jdbc_write_keeps_order_and_leaves_nothing_behind(spark):
+    url = _derby_url()
+    df = spark.range(500).select((F.col("id") * 7919 % 500).alias("n"), F.lit("x").alias("t"))
+    write_jdbc_create(df.orderBy("n"), url, "SORTED", DERBY, keep_order=True)
+    assert [r.n for r in read_jdbc_table(spark, url, "SORTED", DERBY).collect()] == list(range(500))
+    failing = df.select(F.when(F.col("n") == 9, F.raise_error(F.lit("stop")).cast("long")).otherwise(F.col("n")).alias("n"))
+    with pytest.raises(Exception):
+        write_jdbc_create(failing, url, "FAILED", DERBY)
+    tables = read_jdbc_table(spark, url, "SYS.SYSTABLES", DERBY).where("TABLETYPE = 'T'").select("TABLENAME").collect()
+    assert [r[0] for r in tables] == ["SORTED"]
+
+
 def test_jdbc_text_round_trip(spark):
     # made-up message texts with blanks, tabs, newlines, accents and an emoji
     texts = ["", " ", "a\tb\nc", "café", "smile \U0001f600", None]
@@ -69,6 +101,13 @@ def test_parse_delimited_trims_and_nulls(spark):
     assert [tuple(r) for r in got] == [(7, "2015-07", 1.5), (8, None, None), (None, "2014-01", -2.0)]
 
 
+@pytest.mark.parametrize("read", [lambda df: df.select("c"), lambda df: df.groupBy().count()])
+def test_surplus_fields_are_an_error_whatever_is_read(spark, read):
+    lines = spark.createDataFrame([("1,2,3",), ("1,2,3,4",)], "line string")
+    with pytest.raises(Exception, match="too many fields"):
+        read(parse_delimited(lines, "line", "a INT, b INT, c INT")).collect()
+
+
 def test_line_to_array_skips_id(spark):
     df = spark.createDataFrame([("17, 1.5,  2,3",), ("18,,4,   5 ",)], "line string")
     got = [r[0] for r in df.select(line_to_array("line")).collect()]

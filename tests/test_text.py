@@ -1,10 +1,11 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
 from memberlens.functions.text import clean_distinct_words, letter_tokens, split_words, whitespace_tokens
-from memberlens.operators.text import build_vocabulary, count_arrays, vocabulary_vectorizer
+from memberlens.operators.text import build_vocabulary, count_vectors
 from memberlens.plans import text
 from tests.oracle import assert_same_rows
 
@@ -63,17 +64,16 @@ def test_vocabulary_ties_and_small(spark):
     assert {r.term: r.term_index for r in build_vocabulary(three).collect()} == {"a": 0, "b": 1, "c": 2}
 
 
-def test_count_arrays_and_vectorizer_agree(spark, sf001):
-    essays = spark.read.parquet(f"{sf001}/essays.parquet")
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_count_vectors_equal_those_of_sparks_vectorizer(spark, request, which):
+    essays = spark.read.parquet(f"{request.getfixturevalue(which)}/essays.parquet")
     vocab = text.essay_vocabulary(essays).cache()
-    arrays = {r.essay_id: (r.indices, r.counts) for r in count_arrays(text.essay_tokens(essays), "essay_id", "tokens", vocab).collect()}
-    model = vocabulary_vectorizer(vocab, "tokens", "features")
-    vectors = model.transform(text.essay_tokens(essays)).collect()
-    assert len(vectors) == len(arrays)
-    for r in vectors:
-        idx, cnt = arrays[r.essay_id]
-        assert list(r.features.indices) == idx
-        assert list(r.features.values) == cnt
+    terms = [r.term for r in vocab.orderBy("term_index").collect()]
+    tokens = text.essay_tokens(essays)
+    own = {r.essay_id: r.features for r in count_vectors(tokens, "essay_id", "tokens", vocab).collect()}
+    other = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features").transform(tokens)
+    assert own == {r.essay_id: r.features for r in other.collect()}
+    assert all(v.size == len(terms) for v in own.values())
 
 
 def test_document_frequency_counts_messages(spark):
@@ -90,22 +90,6 @@ def test_hashed_term_features_count_tokens(spark, sf001):
     assert out.count() == messages.count()
 
 
-def test_large_vocabulary_path_gives_the_same_vectors(spark, sf001, monkeypatch):
-    from memberlens.operators import text as text_ops
-
-    essays = spark.read.parquet(f"{sf001}/essays.parquet")
-    vocab = text.essay_vocabulary(essays).cache()
-    tokens = text.essay_tokens(essays)
-    small = {r.essay_id: r.features for r in text_ops.count_vectors(tokens, "essay_id", "tokens", vocab).collect()}
-    monkeypatch.setattr(text_ops, "MAX_VOCABULARY", 10)
-    large = {r.essay_id: r.features for r in text_ops.count_vectors(tokens, "essay_id", "tokens", vocab).collect()}
-    assert small.keys() == large.keys()
-    for k, v in small.items():
-        assert v.size == large[k].size
-        assert list(v.indices) == list(large[k].indices)
-        assert list(v.values) == list(large[k].values)
-
-
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_message_word_counts_match_sql(spark, request, which):
     tables_dir = request.getfixturevalue(which)
