@@ -14,6 +14,8 @@ finds them exactly without sorting or pinning the column at all.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -106,49 +108,66 @@ def index_in_read_order(df: DataFrame, index_col: str = "line_index") -> DataFra
 
 class RankSelector:
     """Exact values at chosen 0-based positions of the ascending order of one column (nulls
-    left out), found without sorting the whole column.
-
-    Construction makes one pass that counts the values (``n``) and draws ``buckets`` - 1
-    approximate quantile bounds; from then on every row's bucket is a pure function of its
-    value, so later passes agree without pinning anything. :meth:`values_at` counts rows per
-    bucket (one row per bucket reaches the driver), places each wanted position in one bucket
-    at a known local rank, and reads only those buckets - first reduced to ``(value, count)``
-    pairs, so a value repeated a million times is one row - to rank within them. The shuffle
-    holds a few buckets, never the column.
+    left out, NaN last), found without sorting the column.
+
+    Rows are counted per range of values, between approximate quantiles. A range that holds a wanted
+    position is split again in the same way, until it is down to one value. So no task ever ranks
+    rows, however many there are or share a value, and what reaches the driver is a count per range.
+    The column is cached while the selector is open: use it in a ``with`` statement.
     """
 
     def __init__(self, df: DataFrame, col: str, buckets: int = 1000):
-        self.spark = df.sparkSession
-        values = df.select(F.col(col).cast("double").alias("value")).where(F.col("value").isNotNull())
-        self.values = values.persist()
-        fractions = [i / buckets for i in range(1, buckets)]
-        head = self.values.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("value", fractions, 10 * buckets).alias("bounds"),
-        ).head()
-        self.n = int(head["n"])
-        self.bounds = sorted({b for b in head["bounds"] or [] if b == b})
+        self.spark, self.buckets = df.sparkSession, buckets
+        self.values = df.select(F.col(col).cast("double").alias("value")).where("value is not null").persist()
+        endless = float("inf")
+        finite = F.when(F.abs("value") < endless, F.col("value"))
+        counts = [F.count_if(F.col("value") == -endless), F.count(finite), F.count_if(F.col("value") == endless), F.count(F.lit(1))]
+        self._low, self._finite, self._high, self.n, self._least, self._most = self.values.agg(*counts, F.min(finite), F.max(finite)).head()
+
+    def __enter__(self) -> RankSelector:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.values.unpersist()
 
     def values_at(self, positions: Sequence[int]) -> DataFrame:
         """``(position, value)`` for each wanted position below ``n``."""
         wanted = sorted({int(p) for p in positions if 0 <= int(p) < self.n})
-        if not wanted:
-            return self.spark.createDataFrame([], "position long, value double")
-        splits = [float("-inf"), *(self.bounds or [0.0]), float("inf")]
-        # NaN goes to an extra last bucket, matching Spark's order of NaN above every number
-        bucketed = Bucketizer(splits=splits, inputCol="value", outputCol="bucket", handleInvalid="keep").transform(self.values)
-        sizes = bucketed.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).collect()
-        plan, start = [], 0
-        for bucket, c in sorted((float(r["bucket"]), int(r["c"])) for r in sizes):
-            plan += [(p, bucket, p - start) for p in wanted if start <= p < start + c]
-            start += c
-        plan_df = self.spark.createDataFrame(plan, "position long, bucket double, local long")
-        needed = sorted({b for _, b, _ in plan})
-        pairs = bucketed.where(F.col("bucket").isin(needed)).groupBy("bucket", "value").agg(F.count(F.lit(1)).alias("c"))
-        upto = Window.partitionBy("bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = pairs.withColumn("_end", F.sum("c").over(upto)).withColumn("_start", F.col("_end") - F.col("c"))
-        hit = (F.col("local") >= F.col("_start")) & (F.col("local") < F.col("_end"))
-        return F.broadcast(plan_df).join(ranked, "bucket").where(hit).select("position", "value")
+        above = self._low + self._finite
+        found = {p: float("-inf" if p < self._low else "inf" if p < above + self._high else "nan") for p in wanted if not self._low <= p < above}
+        ranges = [(self._least, self._most, self._low, self._finite)] if self._finite else []
+        while ranges:
+            open_ranges = []
+            for least, most, start, rows in ranges:
+                held = [p for p in wanted if start <= p < start + rows]
+                if held and least < most:
+                    open_ranges.append((least, most, start, rows))
+                found |= dict.fromkeys(held, least)
+            ranges = self._split(open_ranges) if open_ranges else []
+        return self.spark.createDataFrame(sorted(found.items()), "position long, value double")
+
+    def _split(self, ranges: list[tuple[float, float, int, int]]) -> list[tuple[float, float, int, int]]:
+        """Cut ranges ``(least, most, start, rows)`` into smaller ones; each one's largest value gets its own."""
+        inside = [F.col("value").between(least, most) for least, most, _, _ in ranges]
+        rows = self.values.where(reduce(or_, inside))
+        starts = [r[0] for r in ranges]
+        fractions = [i / self.buckets for i in range(1, self.buckets)]
+        quantiles = _bucketed(rows, starts).groupBy("bucket").agg(F.percentile_approx("value", fractions, 10 * self.buckets)).collect()
+        middles = [least / 2 + most / 2 for least, most, _, _ in ranges]
+        bounds = {*starts, *middles, *[r[1] for r in ranges], *[v for q in quantiles for v in q[1]]}
+        counts = _bucketed(rows, bounds).groupBy("bucket").agg(F.min("value"), F.max("value"), F.count(F.lit(1))).collect()
+        parts, at, before = [], 0, {r[0]: r[2] for r in ranges}
+        for _, least, most, n in sorted(map(tuple, counts)):
+            at = before.get(least, at)
+            parts.append((least, most, at, n))
+            at += n
+        return parts
+
+
+def _bucketed(values: DataFrame, bounds: Sequence[float]) -> DataFrame:
+    """Add the number of the range of ``bounds`` that each value is in; a bound begins its range."""
+    splits = [float("-inf"), *sorted(set(bounds)), float("inf")]
+    return Bucketizer(splits=splits, inputCol="value", outputCol="bucket").transform(values)
 
 
 def rank_lookup(values: DataFrame, value_col: str, positions: Sequence[int]) -> DataFrame:
@@ -156,4 +175,5 @@ def rank_lookup(values: DataFrame, value_col: str, positions: Sequence[int]) ->
 
     Nulls are left out. Positions past the end give no row.
     """
-    return RankSelector(values, value_col).values_at(positions)
+    with RankSelector(values, value_col) as selector:
+        return selector.values_at(positions)

@@ -110,13 +110,12 @@ def percentile_exclusive(
     (see :class:`memberlens.operators.ranking.RankSelector`). Returns ``(tile, value, n)``.
     """
     spark = df.sparkSession
-    selector = RankSelector(df, col)
-    n = selector.n
-    schema = "tile double, value double, n bigint"
+    with RankSelector(df, col) as selector:
+        n = selector.n
+        plan = _tile_positions(tiles, n) if n else []
+        picked = selector.values_at([p for _, lo, hi, _ in plan for p in (lo, hi)])
     if n == 0:
-        return spark.createDataFrame([(float(t), None, 0) for t in tiles], schema)
-    plan = _tile_positions(tiles, n)
-    picked = selector.values_at([p for _, lo, hi, _ in plan for p in (lo, hi)])
+        return spark.createDataFrame([(float(t), None, 0) for t in tiles], "tile double, value double, n bigint")
     plan_df = spark.createDataFrame(plan, "tile double, lo long, hi long, d double")
     lo = picked.withColumnRenamed("position", "lo").withColumnRenamed("value", "x_lo")
     hi = picked.withColumnRenamed("position", "hi").withColumnRenamed("value", "x_hi")

@@ -100,6 +100,20 @@ def test_rank_selector_with_a_hot_value(spark):
     assert got == {p: ordered[p] for p in positions}
 
 
+@pytest.mark.parametrize("buckets", [2, 50])
+def test_rank_selector_splits_large_ranges_again(spark, buckets):
+    rng = np.random.default_rng(buckets)
+    inf = float("inf")
+    values = [*rng.lognormal(0, 8, 3000).tolist(), *[0.1] * 2000, *[1e9] * 2000, 5e-324, 0.0, -1e300, inf, inf, -inf]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
+    positions = [0, 1, 2, 3, 1500, 2499, 3500, len(values) - 3, len(values) - 1]
+    with RankSelector(df, "v", buckets) as selector:
+        got = {r.position: r.value for r in selector.values_at(positions).collect()}
+        assert selector.values.is_cached
+    assert got == {p: sorted(values)[p] for p in positions}
+    assert not selector.values.is_cached
+
+
 def test_correlation_accurate_for_large_means(spark):
     rows = [(1e9 + i, 1e9 + 2 * i + (i % 3), -5e8 - 0.5 * i) for i in range(2000)]
     df = spark.createDataFrame(rows, "a double, b double, c double").repartition(4)
