@@ -15,19 +15,22 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from memberlens.llm.batches import append_columns, texts
-from memberlens.llm.labelled_pages import LAYOUTS, MAIN, REST
+from memberlens.llm.labelled_pages import MAIN, REST, labelled_pages
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z)
-      | <(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)> | </?[a-zA-Z][^<>]*(?:>|\Z)""",
+    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>
+      | <(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>
+      | <(/?)([a-zA-Z][^\s/>]*)([^>]*)>  # with a quote that doesn't end""",
     re.VERBOSE | re.DOTALL,
 )
+_CUT_OFF = re.compile(r"<[a-zA-Z/!?]")
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 # Elements whose content is no part of the page's text; without an end tag they go on to its end.
 _HIDDEN = {"script", "style", "template", "textarea", "title", "iframe"}
@@ -51,12 +54,13 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 _CHOICES = {"select", "optgroup", "option"}
 _KEEPS = {"ul", "ol", "dl", "table", "body", "html", "div", "article", "section", "main"}
 # Elements that say nothing about their text by themselves, only by their hints.
-_BOXES = {"div", "section", "article", "main", "aside", "nav", "header", "footer", "form"}
+_BOXES = {"div", "section", "aside", "nav", "header", "footer", "form"}
 # Parts of tags, class names, ids and roles that tell what an element is for.
 _ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|aside|button|masthead|footer|contentinfo|copyright|side\w*|complementary|widget\w*"
     r"|comments?|repl(?:y|ies)|disqus|cookies?|consent|notice\w*|alert|popup|modal|overlay|newsletter|subscri\w*|share|sharing|social|related|recommended|search|login|form)(?=$|[\s_-])"
 )
+_AROUND = re.compile(r"(?:^|[\s_-])(?:page|wrap\w*|container|site|layout|outer|row|col\w*|grid)(?=$|[\s_-])")
 _INSIDE = re.compile(r"(?:^|[\s_-])(?:main|content|article\w*|post|entry|story|body|text)(?=$|[\s_-])")
 
 OTHER, MAIN_TEXT, FRAME = range(3)
@@ -79,16 +83,19 @@ class Page:
         return len(self.parents) - 1
 
 
+@lru_cache(1 << 14)
 def _element_features(tag: str, attributes: str) -> tuple[str, ...]:
     named = {k.lower(): (v or "").strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)} if attributes else {}
     hints = " ".join([tag, *(named.get(a, "") for a in ("class", "id", "role"))])
-    hint = "aside" if _ASIDE.search(hints) else "inside" if _INSIDE.search(hints) else "none"
+    aside, inside, around = (bool(p.search(hints)) for p in (_ASIDE, _INSIDE, _AROUND))
+    # A box around the main text and its surroundings may be named after both.
+    hint = "around" if around and aside == inside else "aside" if aside else "inside" if inside else "none"
     return f"tag={'box' if tag in _BOXES else tag}", f"hint={hint}"
 
 
 def _text_features(text: str, linked: int) -> tuple[str, ...]:
     size = len(text)
-    length = "short" if size < 80 else "long"
+    length = "words" if size < 35 else "sentence" if size < 120 else "long"
     links = "all" if 10 * linked > 8 * size else "some" if 10 * linked > 2 * size else "few"
     return (f"text={length}, links={links}",)
 
@@ -97,7 +104,8 @@ def parse_page(source: str) -> Page:
     """Build the tree of a page; markup may be unclosed, wrongly nested or cut off."""
     page = Page()
     root = page.add(-1, ("tag=html", "hint=none"), None, 0)
-    open_elements = [("html", root, 0)]
+    open_elements, open_tags = [("html", root, 0)], Counter()
+    endless = set()  # hidden elements that no end tag follows
     run: list[str] = []
     links = linked = 0  # depth of open links, characters inside them
 
@@ -116,18 +124,27 @@ def parse_page(source: str) -> Page:
         run.append(text)
         linked += len(text.strip()) if links else 0
 
-    at = 0
-    while match := _MARKUP.search(source, at):
+    def close(depth: int):
+        open_tags.subtract(tag for tag, _, _ in open_elements[depth:])
+        del open_elements[depth:]
+
+    at, last = 0, source.rfind(">") + 1
+    while match := _MARKUP.search(source, at, last):
         if match.start() > at:
             add_text(source[at : match.start()])
         at = match.end()
-        if not match[2]:
+        if not match[2] and not match[5]:
             continue
-        closing, tag = bool(match[1]), match[2].lower()
+        closing, tag, attributes = bool(match[1] or match[4]), (match[2] or match[5]).lower(), match[3] or match[6] or ""
         if tag in _HIDDEN or tag in _NOTES:
-            if not closing and not match[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\s*[^>]*>", re.IGNORECASE).search(source, at)
-                at = end.end() if end else len(source) if tag in _HIDDEN else at
+            if not closing and not attributes.endswith("/") and tag not in endless:
+                end = re.compile(rf"</{re.escape(tag)}(?![^\s/>])[^>]*>", re.IGNORECASE).search(source, at)
+                if end:
+                    at = end.end()
+                elif tag in _HIDDEN:
+                    return page
+                else:
+                    endless.add(tag)
         elif tag == "a":
             links = max(0, links + (-1 if closing else 1))
         elif tag in _APART:
@@ -140,27 +157,30 @@ def parse_page(source: str) -> Page:
             if tag in _VOID:
                 continue
             if closing:
-                depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == tag), 0)
-                if depth:
-                    del open_elements[depth:]
+                if open_tags[tag] > 0:
+                    close(next(i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == tag))
                 continue
             if open_elements[-1][0] == "p" and tag != "select":
-                open_elements.pop()
+                close(-1)
             while tag not in _CHOICES and open_elements[-1][0] in _CHOICES:
-                open_elements.pop()
-            for depth in range(len(open_elements) - 1, 0, -1):
-                name = open_elements[depth][0]
-                if name in _CLOSES.get(tag, ()):
-                    del open_elements[depth:]
-                    break
-                if name in _KEEPS:
-                    break
+                close(-1)
+            closes = _CLOSES.get(tag, ())
+            if any(open_tags[name] > 0 for name in closes):
+                for depth in range(len(open_elements) - 1, 0, -1):
+                    name = open_elements[depth][0]
+                    if name in closes:
+                        close(depth)
+                        break
+                    if name in _KEEPS:
+                        break
             _, parent, label = open_elements[-1]
-            if "data-" in match[3]:
-                label = 1 if MAIN in match[3] else 0 if REST in match[3] else label
-            open_elements.append((tag, page.add(parent, _element_features(tag, match[3]), None, label), label))
-    if at < len(source):
-        add_text(source[at:])
+            if "data-" in attributes:
+                label = 1 if MAIN in attributes else 0 if REST in attributes else label
+            open_elements.append((tag, page.add(parent, _element_features(tag, attributes), None, label), label))
+            open_tags[tag] += 1
+    # A tag without an end takes the rest of the page with it.
+    cut = _CUT_OFF.search(source, max(at, last))
+    add_text(source[at : cut.start() if cut else len(source)])
     end_run()
     return page
 
@@ -174,18 +194,32 @@ class TextModel:
 
     def marginals(self, page: Page) -> np.ndarray:
         """Each node's probability of being main text, by sum-product message passing."""
-        size, nothing = len(page.parents), np.zeros(len(self.given))
-        belief = np.array([sum((self.own.get(f, nothing) for f in fs), nothing) for fs in page.features])
-        upward = np.zeros_like(belief)
-        for node in range(size - 1, 0, -1):
-            upward[node] = np.logaddexp.reduce(self.given + belief[node], axis=1)
-            belief[page.parents[node]] += upward[node]
-        for node in range(1, size):
-            rest = belief[page.parents[node]] - upward[node]  # all but what the node itself told its parent
-            belief[node] += np.logaddexp.reduce(self.given + rest[:, None], axis=0)
-            belief[node] -= belief[node].max()
-        odds = np.exp(belief - belief.max(axis=1, keepdims=True))
-        return odds[:, MAIN_TEXT] / odds.sum(axis=1)
+        nothing = np.zeros(len(self.given))
+        given = np.exp(self.given - self.given.max()).tolist()
+        own = {}
+        for features in set(page.features):
+            log = sum((self.own.get(f, nothing) for f in features), nothing)
+            own[features] = np.exp(log - log.max()).tolist()
+        # Plain floats, state by state: a page can have many nodes, and arrays this small are slow.
+        (oo, om, of), (mo, mm, mf), (fo, fm, ff) = given
+        belief = [own[features] for features in page.features]
+        upward, parents = [None] * len(belief), page.parents
+        for node in range(len(belief) - 1, 0, -1):
+            o, m, f = belief[node]
+            upward[node] = x, y, z = oo * o + om * m + of * f, mo * o + mm * m + mf * f, fo * o + fm * m + ff * f
+            o, m, f = belief[parents[node]]
+            o, m, f = o * x, m * y, f * z
+            scale = o + m + f
+            belief[parents[node]] = o / scale, m / scale, f / scale
+        for node in range(1, len(belief)):
+            o, m, f = belief[parents[node]]
+            x, y, z = upward[node]
+            x, y, z = o / x, m / y, f / z  # all but what the node itself told its parent
+            o, m, f = belief[node]
+            o, m, f = o * (oo * x + mo * y + fo * z), m * (om * x + mm * y + fm * z), f * (of * x + mf * y + ff * z)
+            scale = o + m + f
+            belief[node] = o / scale, m / scale, f / scale
+        return np.array([b[MAIN_TEXT] / sum(b) for b in belief])
 
 
 def node_states(page: Page) -> list[int]:
@@ -212,12 +246,9 @@ def train_text_model(pages: Iterable[str]) -> TextModel:
     return TextModel(tables, np.log(given / given.sum(axis=1, keepdims=True)))
 
 
-def labelled_pages(layouts: Iterable[str] = LAYOUTS) -> list[str]:
-    """The layouts filled with text, each with shorter and with longer paragraphs."""
-    few, many = "some words here", "A sentence of a paragraph that goes on for a while. "
-    links = "<ul>" + '<li><a href="/">some words</a></li>' * 3 + "</ul>"
-    fill = lambda layout, n: re.sub(r"(?<=>)[SPL]|[SPL](?=<)", lambda m: {"S": few, "P": many * n, "L": links}[m[0]], layout)
-    return [f"<html><body>{fill(layout, n)}</body></html>" for layout in layouts for n in (1, 4)]
+@lru_cache(1)
+def _own_model() -> TextModel:
+    return train_text_model(labelled_pages())
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text", model: TextModel | None = None) -> DataFrame:
@@ -227,7 +258,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
     main text, and a null or empty one, gives an empty text. ``model`` is by default trained on the
     labelled pages that come with the library.
     """
-    model = model or train_text_model(labelled_pages())
+    model = model or _own_model()
 
     def start():
         def compute(batch):

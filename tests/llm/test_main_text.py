@@ -1,6 +1,10 @@
+import time
+
 import numpy as np
+import pytest
 
-from memberlens.llm.main_text import Page, TextModel, extract_main_text, labelled_pages, parse_page, train_text_model
+from memberlens.llm.labelled_pages import labelled_pages
+from memberlens.llm.main_text import Page, TextModel, extract_main_text, parse_page, train_text_model
 
 LONG = "This is a sentence of the article, and it goes on for quite a while before it ends. "
 
@@ -24,17 +28,39 @@ def test_messages_give_exact_marginals():
     assert np.allclose(model.marginals(page), main / total)
 
 
-def test_held_out_layouts():
-    pages = labelled_pages()
+def test_pages_that_the_model_has_not_seen():
+    model = train_text_model(labelled_pages())
     right = n = 0
-    for i in range(0, len(pages), 2):
-        model = train_text_model(pages[:i] + pages[i + 2 :])
-        for source in pages[i : i + 2]:
-            page = parse_page(source)
-            for text, label, p in zip(page.text, page.labels, model.marginals(page)):
-                if text is not None:
-                    right, n = right + ((p > 0.5) == label), n + 1
-    assert right / n > 0.85
+    for page in map(parse_page, labelled_pages(300, seed=2)):
+        for text, label, p in zip(page.text, page.labels, model.marginals(page)):
+            if text is not None:
+                right, n = right + ((p > 0.5) == label), n + 1
+    assert right / n > 0.93
+
+
+ARTICLE = f"<h1>Title</h1><p>{LONG}{LONG}</p><ul><li>First item</li><li>Plain item</li></ul><p>{LONG}</p><figure><img src='/'><figcaption>A caption</figcaption></figure>"
+ASIDES = [
+    f'<div id="comments"><h3>Said by readers</h3><p>{LONG}</p><p>Me too.</p></div>',
+    f'<section class="comments"><article class="comment"><p>{LONG}{LONG}</p></article><article class="comment"><p>Yes.</p></article></section>',
+    f'<div class="sidebar"><h3>About</h3><p>{LONG}</p></div>',
+    f'<aside><p>{LONG}</p><ul><li><a href="/">One</a></li><li><a href="/">Two</a></li></ul></aside>',
+]
+
+
+@pytest.mark.parametrize("frame", ["<div id='page'>{}</div>", "<div class='wrapper'><main>{}</main></div>", "<div class='content-sidebar-wrap'>{}</div><footer>Words</footer>", "{}"])
+@pytest.mark.parametrize("box", ["<article>{}</article>", "<div class='entry-content'>{}</div>"])
+def test_surroundings_in_the_same_frame_as_the_text(spark, frame, box):
+    pages = [f"<html><body>{frame.format(box.format(ARTICLE) + aside)}</body></html>" for aside in ASIDES]
+    line = LONG.strip()
+    assert texts(spark, *pages) == [f"Title\n{LONG}{line}\nFirst item\nPlain item\n{line}\nA caption"] * len(ASIDES)
+
+
+@pytest.mark.parametrize("page", ["<x>" * 333_000 + "deep", "<a b" * 250_000, "<a b" * 250_000 + '">', "<a '\"" * 200_000 + ">", "<desc>" * 160_000, "<x>" * 150_000 + "</y>" * 150_000])
+def test_a_long_page_of_unclosed_tags_takes_little_time(page):
+    model = train_text_model(labelled_pages(50))
+    start = time.process_time()
+    model.marginals(parse_page(page))
+    assert time.process_time() - start < 5
 
 
 def test_article_without_its_surroundings(spark):
