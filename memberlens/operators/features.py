@@ -32,11 +32,6 @@ def assemble_features(df: DataFrame, cols: Sequence[str], keep: Sequence[str] =
     return VectorAssembler(inputCols=list(cols), outputCol=output_col).transform(cast).select(*keep, output_col)
 
 
-def feature_array(cols: Sequence[str]) -> Column:
-    """The columns as one ``array<double>``, each converted straight to double."""
-    return F.array(*[F.col(c).cast("double") for c in cols])
-
-
 def labeled_examples(df: DataFrame, label_col: str, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """A double ``label`` plus a ``features`` vector of ``cols`` (converted straight to double,
     never narrowed first), keeping the ``keep`` columns."""

@@ -80,16 +80,6 @@ def score_rows(model, df: DataFrame, keep: Sequence[str], probability_col: str =
 # --- forests, networks ----------------------------------------------------------------------
 
 
-def forest_fit(df: DataFrame, trees: int = 10, depth: int = 5, bins: int = 32, seed: int = 7, label_col: str = "label_index", features_col: str = "features") -> RandomForestClassificationModel:
-    """Random-forest classifier on an indexed label and (indexed) features."""
-    checkpoint_dir(df.sparkSession)
-    rf = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed, labelCol=label_col, featuresCol=features_col,
-        cacheNodeIds=True, checkpointInterval=10,
-    )
-    return rf.fit(df)
-
-
 def forest_summary(model: RandomForestClassificationModel) -> list[tuple[int, int, int]]:
     """``(tree_id, nodes, depth)`` per tree."""
     return [(i, t.numNodes, t.depth) for i, t in enumerate(model.trees)]

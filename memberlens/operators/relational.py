@@ -69,15 +69,17 @@ def top_by_distinct(df: DataFrame, key: str, col: str, k: int = 1, count_col: st
     return top_k(counts, [F.col(count_col).desc(), F.col(key).asc_nulls_last()], k)
 
 
-def repartition_cached(df: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Spread rows over ``num_partitions`` partitions (default: ``spark.sql.shuffle.partitions``)
-    and keep them for reuse; rows are unchanged.
+def repartition_cached(df: DataFrame, rows_per_partition: int | None = None) -> DataFrame:
+    """Spread rows over partitions of ``rows_per_partition`` (default: over as many as
+    ``spark.sql.shuffle.partitions`` says) and keep them for reuse; rows are unchanged.
 
     Iterative fits read their input once per iteration, and some (tree forests) draw samples per
     partition. Rows are placed and ordered by a hash of their content, so neither the number of
     cores nor the order in which rows arrive changes a fitted model.
     """
-    target = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if rows_per_partition:
+        target = df.count() // rows_per_partition + 1
     content = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     return df.withColumn("_content", content).repartition(target, "_content").sortWithinPartitions("_content").drop("_content").persist()
 

@@ -64,6 +64,10 @@ FRAUD_FEATURES = [
 
 
 # Activity features of the purchase-label classifier, in vector order.
+# Rows of a partition that the network is fit on. It reads them up to a hundred times, and a pass over
+# fewer takes less time than it takes to start a task.
+NETWORK_ROWS = 50_000
+
 ACTIVITY_MODEL_FEATURES = ["total_login", "total_login_days", "activehours"]
 
 # The 21 activity features members are segmented on, in vector order.
@@ -198,7 +202,7 @@ def score_new_signups(members: DataFrame, activity: DataFrame, trees: int = 2000
     """
     checkpoint_dir(members.sparkSession)
     examples = signup_examples(members, activity)
-    both = examples.withColumn("label_text", F.col("paid").cast("double").cast("string")).persist()
+    both = examples.withColumn("label_text", F.col("paid").cast("double").cast("string")).checkpoint()
     training = both.where(F.col("paid").isNotNull())
     text_indexers = StringIndexer(
         inputCols=SIGNUP_TEXT_FEATURES, outputCols=[f"{c}_index" for c in SIGNUP_TEXT_FEATURES], handleInvalid="keep"
@@ -219,11 +223,6 @@ def score_new_signups(members: DataFrame, activity: DataFrame, trees: int = 2000
     return scored.select("pnum", "predicted_paid")
 
 
-def score_new_signups_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One predicted purchase label per member still awaiting one (2,000-tree forest)."""
-    return score_new_signups(_t(spark, tables_dir, "members"), _t(spark, tables_dir, "activity_summary"))
-
-
 # --- signup fraud ----------------------------------------------------------------------------
 
 
@@ -254,7 +253,7 @@ def signup_fraud(
     ``write_partitions`` connections, and report accuracy on the held-out reviewed checks."""
     examples = fraud_examples(checks)
     split = key_split(examples, ["pnum", "checked_at"], (0.8, 0.2), seed)
-    train = repartition_cached(split.where(F.col("label").isNotNull() & (F.col("part") == "train")))
+    train = repartition_cached(split.where(F.col("label").isNotNull() & (F.col("part") == "train")), NETWORK_ROWS)
     model = mlp_fit(train, seed=seed)
     scored = model.transform(split).select("pnum", "checked_at", "label", "prediction", "part")
     rows = scored.drop("part")
@@ -264,15 +263,10 @@ def signup_fraud(
     return FraudJob(rows, _metric(classification_accuracy(held_out)))
 
 
-def signup_fraud_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fraud predictions for every signup check, beside its review label."""
-    return signup_fraud(_t(spark, tables_dir, "signup_checks")).rows
-
-
 def mlp_fit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fraud network fit on every reviewed check: its layers and weight count."""
     examples = repartition_cached(
-        fraud_examples(_t(spark, tables_dir, "signup_checks")).where(F.col("label").isNotNull())
+        fraud_examples(_t(spark, tables_dir, "signup_checks")).where(F.col("label").isNotNull()), NETWORK_ROWS
     )
     model = mlp_fit(examples)
     layers = [int(x) for x in model.getLayers()]
@@ -420,11 +414,6 @@ def segment_users(activity: DataFrame, ks: Sequence[int] = (2,), seed: int = 1)
     return SegmentJob(rows, centres)
 
 
-def segment_users_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Members per k-means cluster of the activity export (k = 2)."""
-    return segment_users(_t(spark, tables_dir, "activity_summary")).rows
-
-
 def kmeans_centers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centres of k-means with k = 2: one row per cluster and feature."""
     points = repartition_cached(segment_points(_t(spark, tables_dir, "activity_summary")))

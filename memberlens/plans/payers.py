@@ -61,7 +61,7 @@ FROM c LEFT JOIN s ON s.m = c.m GROUP BY c.m
 
 def url_host(url: Column) -> Column:
     """Host of a web address in lower case, without user name and port; null if there is none."""
-    between = F.trim(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1))
+    between = F.btrim(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit(" \t\n\x0b\f\r"))
     return F.nullif(F.lower(F.regexp_replace(F.regexp_replace(between, "(?s)^.*@", ""), r":\d+\z", "")), F.lit(""))
 
 

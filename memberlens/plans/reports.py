@@ -17,13 +17,13 @@ from memberlens.operators.relational import (
     count_distinct_per_key,
     group_count,
     left_join_features,
-    sql_over,
     top_by_distinct,
     top_k,
     top_k_by_count,
 )
 from memberlens.operators.ranking import row_index
 from memberlens.operators.sketches import approx_distinct_per_key, approx_top_values
+from memberlens.session import checkpoint_dir
 from memberlens.sources.csv import read_payments_csv
 from memberlens.sources.tables import read_table
 
@@ -93,29 +93,6 @@ HAVING (count(*) > 10 OR CAST(sum(CAST(paid AS DECIMAL(28,10))) AS DOUBLE) > 350
 """
 
 
-# The payer report as two stacked SQL statements: a roll-up, then a filter over it.
-PAYER_ROLLUP_SPARK_SQL = """
-SELECT pnum, count(*) AS times, min(p_month) AS first_month, max(p_month) AS last_month,
-       CAST(sum(CAST(paid AS DECIMAL(28,10))) AS DOUBLE) AS total
-FROM {payments} GROUP BY pnum
-"""
-
-HIGH_VALUE_FILTER_SPARK_SQL = """
-SELECT * FROM {rollup}
-WHERE (times > :min_times OR total > :min_total) AND last_month >= :start AND last_month < :end
-"""
-
-
-def high_value_payers_sql(
-    payments: DataFrame, start: str = "2015-07", end: str = "2015-11", min_times: int = 10, min_total: float = 350
-) -> DataFrame:
-    """:func:`high_value_payers` written as SQL over the payments, then SQL over that result."""
-    spark = payments.sparkSession
-    rollup = sql_over(spark, PAYER_ROLLUP_SPARK_SQL, payments=payments)
-    params = {"min_times": min_times, "min_total": float(min_total), "start": start, "end": end}
-    return spark.sql(HIGH_VALUE_FILTER_SPARK_SQL, args=params, rollup=rollup)
-
-
 def payer_month_series(payments: DataFrame) -> DataFrame:
     """Per payer and month (null month is a group): payment rows and the exact amount paid,
     the series behind the roll-up for following spend over time."""
@@ -146,8 +123,9 @@ class PayerReport:
 
 def high_value_payers_report(spark: SparkSession, csv_path: str, **params) -> PayerReport:
     """Read the payments CSV export (declared schema, month kept as text), find the
-    high-value payers and count them. The result is cached for the count and the caller."""
-    rows = high_value_payers(read_payments_csv(spark, csv_path), **params).cache()
+    high-value payers and count them. The result is stored for the count and the caller."""
+    checkpoint_dir(spark)
+    rows = high_value_payers(read_payments_csv(spark, csv_path), **params).checkpoint()
     return PayerReport(rows, rows.count())
 
 

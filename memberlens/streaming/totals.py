@@ -14,16 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from memberlens.sources.files import exists, located
+
 _KEPT = 5  # lists that readers may still be using
 _LIST = "slice long, folder string"
 
 
-def _located(spark: SparkSession, path: str):
-    """The file system of a path, and the path itself, as Hadoop sees them."""
-    own = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), own
-
-
 class TotalsTable:
     """Totals with the columns of ``schema``: the interval's ``batch_start``, other keys, and last the sum.
 
@@ -66,11 +62,11 @@ class TotalsTable:
         """Every slice's folder by the newest complete list, or the newest from before a micro-batch."""
         if before is not None and self._lists and int(self._lists[-1][0].split("-")[0]) < before:
             return self._lists[-1][1]
-        fs, lists = _located(spark, f"{self.path}/lists")
+        fs, lists = located(spark, f"{self.path}/lists")
         names = [s.getPath().getName() for s in fs.listStatus(lists)] if fs.exists(lists) else []
         for name in sorted(names, reverse=True):
             earlier = before is None or int(name.split("-")[0]) < before
-            if earlier and fs.exists(_located(spark, f"{self.path}/lists/{name}/_SUCCESS")[1]):
+            if earlier and exists(spark, f"{self.path}/lists/{name}/_SUCCESS"):
                 return {r[0]: r[1] for r in spark.read.schema(_LIST).parquet(f"{self.path}/lists/{name}").collect()}
         return {}
 
@@ -94,5 +90,5 @@ class TotalsTable:
             else:
                 del self._written[folder]
         for old in gone:
-            fs, path = _located(spark, f"{self.path}/{old}")
+            fs, path = located(spark, f"{self.path}/{old}")
             fs.delete(path, True)

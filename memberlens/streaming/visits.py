@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from memberlens.functions.time import utc_day
+from memberlens.sources.files import exists
 
 
 def _stored_schema(visits: StructType) -> StructType:
@@ -34,8 +35,13 @@ def start_visit_load(visits: DataFrame, table_path: str, checkpoint: str, availa
         load = f"{own}-{epoch_id}"
         new = batch.dropDuplicates(["visit_id"]).withColumn("visit_day", utc_day("visit_ts"))
         days = [r[0] for r in batch.select(utc_day("visit_ts")).distinct().collect()]
-        stored = batch.sparkSession.read.schema(schema).parquet(table_path).where(F.col("visit_day").isin(days) & (F.col("load") != load))
-        fresh = new.join(stored.select("visit_day", "visit_id"), ["visit_day", "visit_id"], "left_anti").withColumn("load", F.lit(load))
+        # Only the folders of these days are listed and read, however long the table is.
+        folders = [f for f in (f"{table_path}/visit_day={day}" for day in days) if exists(spark, f)]
+        fresh = new
+        if folders:
+            stored = batch.sparkSession.read.schema(schema).option("basePath", table_path).parquet(*folders).where(F.col("load") != load)
+            fresh = new.join(stored.select("visit_day", "visit_id"), ["visit_day", "visit_id"], "left_anti")
+        fresh = fresh.withColumn("load", F.lit(load))
         # By range, so that a day is in few files, many days are written at once and a busy day is split.
         writer = fresh.select(schema.names).repartitionByRange(parts, "visit_day", "visit_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("visit_day", "load").parquet(table_path)
