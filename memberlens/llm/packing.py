@@ -6,12 +6,16 @@ sequence, and a linear program chooses how often to use each pattern so that the
 sequences hold all pieces. There are far too many patterns to list, so they are generated one at
 a time: a knapsack over the program's prices finds the pattern that would help most, until none
 helps. The program sees only a histogram of lengths, so its size doesn't depend on the corpus.
+
+Some lengths don't fill a sequence in any pattern. So the emptiest sequences are taken apart again,
+and their pieces, cut where needed, fill the gaps in the others.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -23,9 +27,10 @@ from pyspark.sql import functions as F
 from memberlens.llm.batches import slices, texts
 from memberlens.llm.byte_pairs import SPLIT, shared_coder
 from memberlens.operators.ranking import row_index
-from memberlens.session import checkpoint_dir
+from memberlens.session import checkpoint_dir, scratch_path
 
-_PIVOTS = 300  # patterns generated at most; the first ones are already close to the bound
+_PIVOTS = 300  # patterns generated at most; the first ones are already close to the bound, and cuts make up for the rest
+_LEAST_GAP = 1 / 256  # part of a sequence that may stay empty; pieces are only cut to fill larger gaps
 
 
 @lru_cache(2)
@@ -45,8 +50,8 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
 
     ``ranks`` is a byte-level vocabulary (see ``read_ranks``); its special tokens are ordinary text
     here. Returns per piece the document's id, ``start`` (its ids before the piece), ``length``,
-    ``ids_crc32`` (checksum of the piece's ids as little-endian unsigned 32-bit numbers) and
-    ``doc_tokens``.
+    ``ids_crc32`` (checksum of ``ids``), ``doc_tokens`` and ``ids``, as little-endian unsigned 32-bit
+    numbers.
     A null or empty text is one piece that holds ``end_id`` alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -54,19 +59,21 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     schema = narrow.select(id_col).schema
     for name in ("start", "length", "ids_crc32", "doc_tokens"):
         schema = schema.add(name, "long")
+    schema = schema.add("ids", "binary")
 
     def cut(batches):
         for batch in batches:
             for part in slices(batch, "_text"):
-                rows, pieces = [], []
+                rows, pieces, contents = [], [], []
                 for row, text in enumerate(texts(part, "_text")):
                     ids = np.append(_token_ids(shared, text or ""), end_id).astype("<u4")
                     for start in range(0, len(ids), length):
                         piece = ids[start : start + length]
                         rows.append(row)
                         pieces.append((start, len(piece), zlib.crc32(piece), len(ids)))
+                        contents.append(piece.tobytes())
                 columns = [pa.array(c) for c in np.array(pieces, np.int64).T]
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *columns], schema.names)
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *columns, pa.array(contents, pa.binary())], schema.names)
 
     return narrow.mapInArrow(cut, schema)
 
@@ -116,7 +123,7 @@ def packing_patterns(demand: dict[int, int], room: int) -> list[tuple[list[int],
     of each size in sequences with ``room``.
 
     Column generation on the linear program, until it is within one sequence or 0.01 % of a
-    lower bound. The solution is rounded down; the few pieces left over go, largest first, to the
+    lower bound, or ``_PIVOTS`` patterns have been tried. The solution is rounded down; the few pieces left over go, largest first, to the
     first sequence with room.
     """
     sizes = np.array(sorted(s for s, n in demand.items() if n), np.int64)
@@ -163,36 +170,107 @@ def packing_patterns(demand: dict[int, int], room: int) -> list[tuple[list[int],
     return out + [(list(p), n) for p, n in Counter(map(tuple, open_sequences)).items()]
 
 
+@dataclass
+class _Places:
+    """Where pieces go, in the order of their ranks. ``runs`` has a row per stretch of ranks with places in
+    successive sequences: the first rank, the first sequence, the slot in it, and for pieces that fill gaps
+    where they begin among all of those (else -1) and how far apart. ``gaps`` has a row per stretch of sequences with a gap: where it begins among
+    all gaps, its size, the first sequence and the slot after the last one taken."""
+
+    runs: np.ndarray
+    gaps: np.ndarray
+
+
+def _assign(patterns: list[tuple[list[int], int]], room: int, least_gap: int) -> _Places:
+    """Number the patterns' sequences, the fullest first, and take the last ones apart as far as the gaps
+    in the others hold their pieces."""
+    patterns = sorted(patterns, key=lambda p: -sum(p[0]))
+    used = np.array([sum(p) for p, _ in patterns], np.int64)
+    times = np.array([n for _, n in patterns], np.int64)
+    gap = np.where(room - used >= least_gap, room - used, 0)
+    # Sequences kept of each pattern: of the one where the gaps before it and the pieces after it meet, a part.
+    gaps_before, left_from = np.cumsum(gap * times) - gap * times, np.cumsum((used * times)[::-1])[::-1]
+    kept = np.clip(-((gaps_before - left_from) // (gap + used)), 0, times)
+    firsts = np.cumsum(kept) - kept
+
+    places: dict[int, list[tuple]] = {}
+    filled = 0
+    for i, (pattern, _) in enumerate(patterns):
+        for slot, size in enumerate(pattern):
+            own = places.setdefault(size, [])
+            if kept[i]:
+                own.append((kept[i], firsts[i], slot, -1, 0))
+            if times[i] > kept[i]:
+                own.append((times[i] - kept[i], 0, 0, filled, size))
+                filled += int(times[i] - kept[i]) * size
+    runs = np.array([run for size in sorted(places) for run in places[size]], np.int64).reshape(-1, 5)
+    runs[:, 0] = np.cumsum(runs[:, 0]) - runs[:, 0]
+    # The largest gaps are filled first.
+    open_gaps = [i for i in np.argsort(-gap, kind="stable") if gap[i] and kept[i]]
+    spaces = np.array([(gap[i] * kept[i], gap[i], firsts[i], len(patterns[i][0])) for i in open_gaps], np.int64).reshape(-1, 4)
+    spaces[:, 0] = np.cumsum(spaces[:, 0]) - spaces[:, 0]
+    return _Places(runs, spaces)
+
+
+def _fragments(places: _Places, ranks: np.ndarray, lengths: np.ndarray, step: int) -> np.ndarray:
+    """Where pieces go: rows of (piece, ids before the fragment, its length, sequence, slot)."""
+    run = places.runs[np.searchsorted(places.runs[:, 0], ranks, side="right") - 1]
+    turn = ranks - run[:, 0]
+    whole = run[:, 3] < 0
+    out = [np.column_stack([np.flatnonzero(whole), np.zeros(whole.sum(), np.int64), lengths[whole], (run[:, 1] + turn)[whole], run[whole, 2]])]
+    rows = np.flatnonzero(~whole)
+    at, done = (run[rows, 3] + turn[rows] * run[rows, 4]) * step, np.zeros(len(rows), np.int64)
+    while len(rows):
+        begin, size, first, slot = places.gaps[np.searchsorted(places.gaps[:, 0] * step, at, side="right") - 1].T
+        number, inside = np.divmod(at - begin * step, size * step)
+        part = np.minimum(size * step - inside, lengths[rows] - done)
+        out.append(np.column_stack([rows, done, part, first + number, slot + inside]))
+        at, done = at + part, done + part
+        more = done < lengths[rows]
+        rows, at, done = rows[more], at[more], done[more]
+    return np.concatenate(out)
+
+
 def pack_pieces(pieces: DataFrame, length: int = 1024, step: int = 1) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` of 1 to ``length``.
+    """Assign pieces (see :func:`token_pieces`) of 1 to ``length`` ids to sequences of ``length``.
 
     Lengths are rounded up to a multiple of ``step`` for the program; a larger step makes it smaller
-    for long sequences and wastes less than ``step`` ids per piece. Pieces are ranked by rounded length over the whole corpus, and the
-    patterns' places for a length are filled in that order. In a sequence pieces follow each
-    other without gaps. Existing columns with the two names are replaced.
+    for long sequences and wastes less than ``step`` ids per piece. Pieces are ranked by rounded length
+    over the whole corpus, and the patterns' places for a length are filled in that order. Pieces that fill
+    gaps may come back in parts.
+
+    Returns the columns of ``pieces`` but ``ids``, with ``sequence_id`` and ``offset``; existing columns of
+    these names are replaced. In a sequence pieces follow each other without gaps.
     """
-    checkpoint_dir(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset").withColumn("_size", F.ceil(F.col("length") / step).cast("int")).checkpoint()
-    demand = {r["_size"]: r["count"] for r in pieces.groupBy("_size").count().collect()}
-    places: dict[int, list[tuple[int, int, int]]] = {}
-    sequences = 0
-    for pattern, times in packing_patterns(demand, length // step):
-        for slot, size in enumerate(pattern):
-            places.setdefault(size, []).append((times, sequences, slot))
-        sequences += times
-    runs = np.array([run for size in sorted(places) for run in places[size]], np.int64).reshape(-1, 3)
-    starts = np.cumsum(runs[:, 0]) - runs[:, 0]
+    spark = pieces.sparkSession
+    checkpoint_dir(spark)
+    path = scratch_path(spark, "pieces")
+    size = F.ceil(F.col("length") / step).cast("int")
+    pieces.drop("sequence_id", "offset").select("*", size.alias("_size"), F.monotonically_increasing_id().alias("_piece")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    demand = {r["_size"]: r["count"] for r in stored.groupBy("_size").count().collect()}
+    places = _assign(packing_patterns(demand, length // step), length // step, max(1, int(length * _LEAST_GAP) // step))
 
-    ranked = row_index(pieces, ["_size"], "_rank")
-    schema = ranked.drop("_rank").schema.add("sequence_id", "long").add("_slot", "long")
+    ranked = row_index(stored.drop("ids"), ["_size"], "_rank")
+    schema = ranked.drop("_rank", "_size").schema
+    for name in ("sequence_id", "_slot", "_from"):
+        schema = schema.add(name, "long")
 
     def place(batches):
         for batch in batches:
-            rank = batch.column("_rank").to_numpy()
-            run = np.searchsorted(starts, rank, side="right") - 1
-            kept = [batch.column(n) for n in schema.names[:-2]]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(runs[run, 1] + rank - starts[run]), pa.array(runs[run, 2])], schema.names)
+            own = batch.column("length").to_numpy()
+            rows, before, part, sequence, slot = _fragments(places, batch.column("_rank").to_numpy(), own, step).T
+            parts = batch.take(pa.array(rows))
+            changed = {"start": pa.array(parts.column("start").to_numpy() + before), "length": pa.array(part), "sequence_id": pa.array(sequence), "_slot": pa.array(slot)}
+            changed["_from"] = pa.array(before, mask=part == own[rows])  # null for a whole piece
+            yield pa.RecordBatch.from_arrays([changed[n] if n in changed else parts.column(n) for n in schema.names], schema.names)
 
     before = Window.partitionBy("sequence_id").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    placed = ranked.mapInArrow(place, schema)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).drop("_size", "_slot")
+    placed = ranked.mapInArrow(place, schema).withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
+    placed_path = scratch_path(spark, "placed-pieces")
+    placed.write.parquet(placed_path)
+    placed = spark.read.parquet(placed_path)
+    # Only pieces that were cut need their ids again.
+    own = F.substring("ids", (F.col("_from") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int"))
+    cut = placed.where("_from is not null").join(stored.select("_piece", "ids"), "_piece").withColumn("ids_crc32", F.crc32(own))
+    return placed.where("_from is null").unionByName(cut.drop("ids")).drop("_piece", "_slot", "_from")

@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from memberlens.llm.byte_pairs import read_ranks
+from memberlens.llm import packing
 from memberlens.llm.packing import pack_pieces, packing_patterns, token_pieces
 
 
@@ -23,6 +24,26 @@ def test_patterns_hold_all_pieces_without_much_waste(demand):
         assert sum(n for _, n in patterns) <= 1.1 * total / room + 1
 
 
+@pytest.mark.parametrize("step", [1, 4])
+@pytest.mark.parametrize("least, most", [(200, 400), (340, 520), (600, 700), (1, 1024), (1000, 1024)])
+def test_cuts_fill_what_no_pattern_can(least, most, step):
+    rng = np.random.default_rng(least)
+    lengths = np.sort(rng.integers(least, most + 1, 20_000))
+    sizes = -(-lengths // step)
+    demand = dict(zip(*(x.tolist() for x in np.unique(sizes, return_counts=True))))
+    places = packing._assign(packing_patterns(demand, 1024 // step), 1024 // step, 4 // step)
+    piece, before, part, sequence, slot = packing._fragments(places, np.arange(len(lengths)), lengths, step).T
+    assert (np.bincount(piece, part) == lengths).all() and (part > 0).all()
+    order = np.lexsort([before, piece])
+    follows = piece[order][1:] == piece[order][:-1]
+    assert ((before + part)[order][:-1] == before[order][1:])[follows].all()
+    assert len(set(zip(sequence, slot))) == len(piece)
+    used = np.bincount(sequence, part)
+    assert used.max() <= 1024 and (used > 0).all()
+    assert 1 - used.sum() / 1024 / len(used) < (0.005 if step == 1 else 0.02)
+    assert len(piece) <= len(lengths) + len(used)  # at most one cut per gap
+
+
 def test_every_id_is_in_one_place(spark):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
     ranks = read_ranks(spark, vocabulary + ".tiktoken")
@@ -43,5 +64,5 @@ def test_every_id_is_in_one_place(spark):
         assert r["offset"] == ends.get(r["sequence_id"], 0)
         ends[r["sequence_id"]] = r["offset"] + r["length"]
     assert all((c == 1).all() for c in covered.values())
-    assert max(ends.values()) <= 256 and sum(ends.values()) > 0.97 * 256 * len(ends)
+    assert max(ends.values()) <= 256 and sum(ends.values()) > 0.99 * 256 * (len(ends) - 1)
     assert pack_pieces(token_pieces(docs.limit(0), ranks)).count() == 0
