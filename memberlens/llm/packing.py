@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from memberlens.llm.batches import slices, texts
 from memberlens.llm.byte_pairs import SPLIT, shared_coder
 from memberlens.operators.ranking import row_index
-from memberlens.session import checkpoint_dir, scratch_path
+from memberlens.session import scratch_path
 
 _PIVOTS = 300  # patterns generated at most; the first ones are already close to the bound, and cuts make up for the rest
 _LEAST_GAP = 1 / 256  # part of a sequence that may stay empty; pieces are only cut to fill larger gaps
@@ -231,6 +231,12 @@ def _fragments(places: _Places, ranks: np.ndarray, lengths: np.ndarray, step: in
     return np.concatenate(out)
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def pack_pieces(pieces: DataFrame, length: int = 1024, step: int = 1) -> DataFrame:
     """Assign pieces (see :func:`token_pieces`) of 1 to ``length`` ids to sequences of ``length``.
 
@@ -242,12 +248,8 @@ def pack_pieces(pieces: DataFrame, length: int = 1024, step: int = 1) -> DataFra
     Returns the columns of ``pieces`` but ``ids``, with ``sequence_id`` and ``offset``; existing columns of
     these names are replaced. In a sequence pieces follow each other without gaps.
     """
-    spark = pieces.sparkSession
-    checkpoint_dir(spark)
-    path = scratch_path(spark, "pieces")
     size = F.ceil(F.col("length") / step).cast("int")
-    pieces.drop("sequence_id", "offset").select("*", size.alias("_size"), F.monotonically_increasing_id().alias("_piece")).write.parquet(path)
-    stored = spark.read.parquet(path)
+    stored = _stored(pieces.drop("sequence_id", "offset").select("*", size.alias("_size"), F.monotonically_increasing_id().alias("_piece")), "pieces")
     demand = {r["_size"]: r["count"] for r in stored.groupBy("_size").count().collect()}
     places = _assign(packing_patterns(demand, length // step), length // step, max(1, int(length * _LEAST_GAP) // step))
 
@@ -267,10 +269,9 @@ def pack_pieces(pieces: DataFrame, length: int = 1024, step: int = 1) -> DataFra
 
     before = Window.partitionBy("sequence_id").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     placed = ranked.mapInArrow(place, schema).withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-    placed_path = scratch_path(spark, "placed-pieces")
-    placed.write.parquet(placed_path)
-    placed = spark.read.parquet(placed_path)
-    # Only pieces that were cut need their ids again.
+    placed = _stored(placed, "placed-pieces")
+    # Only pieces that were cut need their ids again. Stored apart, they are of known size, and Spark
+    # can send few of them to the ids instead of all ids to them.
     own = F.substring("ids", (F.col("_from") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int"))
-    cut = placed.where("_from is not null").join(stored.select("_piece", "ids"), "_piece").withColumn("ids_crc32", F.crc32(own))
+    cut = _stored(placed.where("_from is not null"), "cut-pieces").join(stored.select("_piece", "ids"), "_piece").withColumn("ids_crc32", F.crc32(own))
     return placed.where("_from is null").unionByName(cut.drop("ids")).drop("_piece", "_slot", "_from")
