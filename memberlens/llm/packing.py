@@ -131,7 +131,8 @@ def packing_patterns(demand: dict[int, int], room: int) -> list[tuple[list[int],
         return []
     wanted = np.array([demand[int(s)] for s in sizes], np.float64)
     basis = _first_patterns(sizes, wanted, room)
-    inverse = np.linalg.inv(basis)
+    # By singular values: in a process that has forked, `inv` can wait for ever on threads that are gone.
+    inverse = np.linalg.pinv(basis)
     bound = sizes @ wanted / room
     for _ in range(_PIVOTS):
         prices = inverse.sum(axis=0)
