@@ -21,6 +21,7 @@ from memberlens.llm.batches import slices, utf8
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CHUNK = 1 << 16
+_ROW = 4 << 20  # compressed bytes that are written as one row
 
 
 def _digest(data: bytes) -> str:
@@ -58,36 +59,48 @@ def mark_revisits(pages: DataFrame, id_col: str, payload_col: str, min_bytes: in
     return joined.withColumn("refers_to", F.when(~own, F.col("_holder"))).drop("_digest", "_holder")
 
 
-def write_archives(records: DataFrame, path: str, date: str, records_per_archive: int = 10_000) -> None:
+def write_archives(records: DataFrame, path: str, date: str, archive_bytes: int = 64 << 20) -> None:
     """Write rows of ``record_id``, ``uri``, ``payload`` (text) and ``refers_to`` (a record id, or null
     for a response) as archives in the new folder ``path``.
 
     A null payload is empty. ``date`` is the capture time in ISO 8601. One archive is read as a
-    whole later, so ``records_per_archive`` bounds its size.
+    whole later, so it is closed once it has ``archive_bytes``; only a record that is larger by
+    itself makes a larger archive.
     """
 
     def members(batches):
+        # Rows of a few MiB each, so that a number of rows limits an archive's bytes. A large record
+        # has rows of its own.
+        out, held = [], 0
         for batch in batches:
             for part in slices(batch, "payload"):
                 rows = zip(*(part.column(n).to_pylist() for n in ("record_id", "uri", "refers_to")), utf8(part, "payload"))
-                out = []
                 for record_id, uri, refers_to, payload in rows:
                     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
                     member = packer.compress(build_record(record_id, uri, date, payload, refers_to)) + packer.flush()
-                    # The writer ends each row with a zero byte. A member of under 16 MiB has one as its
-                    # last byte; after a larger one it is padding, which gzip readers skip.
-                    out.append(member.removesuffix(b"\0"))
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["member"])
+                    if out and held + len(member) > _ROW:
+                        yield row(out)
+                        out, held = [], 0
+                    out.append(member)
+                    held += len(member)
+        if out:
+            yield row(out)
+
+    def row(out):
+        # The writer ends each row with a zero byte. A member of under 16 MiB has one as its last
+        # byte; after a larger one it is padding, which gzip readers skip.
+        return pa.RecordBatch.from_arrays([pa.array([b"".join(out).removesuffix(b"\0")], pa.binary())], ["members"])
 
-    rows = records.select("record_id", "uri", "refers_to", "payload").mapInArrow(members, "member binary")
-    rows.select(F.col("member").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_archive).text(path)
+    rows = records.select("record_id", "uri", "refers_to", "payload").mapInArrow(members, "members binary")
+    written = rows.select(F.col("members").cast("string")).write.option("lineSep", "\0")
+    written.option("maxRecordsPerFile", max(1, archive_bytes // _ROW)).text(path)
 
 
-def read_members(data: bytes) -> Iterator[bytes]:
+def read_members(data: bytes | pa.Buffer) -> Iterator[bytes]:
     """Decompress an archive's gzip members one after the other, a chunk at a time."""
-    view, at = memoryview(data), 0
-    while at < len(data):
-        if data[at] == 0:
+    view, at = memoryview(data).cast("B"), 0
+    while at < len(view):
+        if view[at] == 0:
             at += 1
             continue
         unpacker, out = zlib.decompressobj(31), []
@@ -139,7 +152,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows, held = [], 0
-                for member in read_members(content.as_buffer().to_pybytes()):
+                for member in read_members(content.as_buffer()):
                     rows.append(parse_record(member))
                     held += len(member)
                     if held > 4 << 20:

@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,17 @@ def test_round_trip(spark, tmp_path):
     assert text.count(b"WARC-Record-ID") == len(pages)
 
 
+def test_archives_are_limited_by_bytes(spark, tmp_path):
+    noise = lambda n: "".join(map(chr, random.Random(n).choices(range(33, 126), k=300_000)))
+    pages = [(n, "u", noise(n)) for n in range(60)]
+    path = str(tmp_path / "archives")
+    warc.write_archives(records(spark, pages).coalesce(1), path, "2016-01-01T00:00:00Z", archive_bytes=4 << 20)
+    sizes = [os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("part-")]
+    assert len(sizes) > 3 and max(sizes) <= (4 << 20) + 1
+    found = {r["record_id"]: r["payload"].decode() for r in warc.read_archives(spark, path).collect()}
+    assert found == {f"urn:page:{n}": text for n, _, text in pages}
+
+
 def test_damage_is_an_error():
     record = warc.build_record("urn:x", None, "2016-01-01T00:00:00Z", b"payload")
     assert warc.parse_record(record)["payload"] == b"payload"
