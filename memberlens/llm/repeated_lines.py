@@ -168,5 +168,5 @@ def drop_repeated_lines(
                     yield pa.RecordBatch.from_arrays([*columns, pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())], [*names, "n_lines", "n_dropped"])
 
     together = placed.unionByName(indexes, allowMissingColumns=True)
-    ordered = together.repartition(parts, _BUCKET).sortWithinPartitions(_BUCKET, F.col(_INDEX).isNull())
+    ordered = together.repartitionById(parts, F.col(_BUCKET)).sortWithinPartitions(_BUCKET, F.col(_INDEX).isNull())
     return ordered.mapInArrow(clean, result)
