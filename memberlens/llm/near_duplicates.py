@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.llm.batches import append_columns, utf8
-from memberlens.llm.components import connected_components
+from memberlens.llm.components import add_group_minimum, connected_components
 from memberlens.session import checkpoint_dir
 
 BITS = 64
@@ -172,8 +172,7 @@ def near_duplicate_groups(
     distinct = prints.groupBy("fingerprint").agg(F.min(id_col).alias("_least")).checkpoint()
     components = connected_components(link_fingerprints(distinct.select("fingerprint"), max_bits))
     named = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    least = named.groupBy("component").agg(F.min("_least").alias("component_id"))
-    labels = named.select("fingerprint", "component").join(least, "component")
+    labels = add_group_minimum(named.checkpoint(), "component", "_least", "component_id").drop("_least")
     return prints.join(labels, "fingerprint").select(id_col, "fingerprint", "component", "component_id")
 
 

@@ -3,7 +3,8 @@ import random
 import numpy as np
 import xxhash
 
-from memberlens.llm.components import connected_components
+from memberlens.llm import components
+from memberlens.llm.components import add_group_minimum, connected_components
 from memberlens.llm.near_duplicates import _link, fingerprint, keep_one_of_each_group, link_fingerprints, near_duplicate_groups
 
 
@@ -86,3 +87,21 @@ def test_groups_and_the_documents_kept(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [3, 5, 20, 30, 40]
     assert keep_one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_minimum_of_large_groups(spark, monkeypatch):
+    monkeypatch.setattr(components, "_LARGE", 5)
+    rows = [(g, None if g == 4 else 100 * g - i) for g in range(6) for i in range(3 * g)]
+    found = add_group_minimum(spark.createDataFrame(rows, "g long, v long"), "g", "v", "least").collect()
+    least = lambda g: min((v for h, v in rows if h == g and v is not None), default=None)
+    key = lambda r: (r[0], r[1] or 0)
+    assert sorted(map(tuple, found), key=key) == sorted(((g, v, least(g)) for g, v in rows), key=key)
+
+
+def test_components_with_hot_nodes(spark, monkeypatch):
+    monkeypatch.setattr(components, "_LARGE", 5)
+    rng = random.Random(8)
+    links = [(7, n) for n in range(100, 160)] + [(rng.randrange(200, 260), rng.randrange(200, 260)) for _ in range(45)] + [(n, n + 1) for n in range(300, 330)]
+    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    nodes = {n for a, b in links if a != b for n in (a, b)}
+    assert found == groups(nodes, [x for x in links if x[0] != x[1]])
