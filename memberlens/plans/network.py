@@ -119,43 +119,69 @@ def _first_new(ranked: DataFrame, pairs: DataFrame, senders: DataFrame, k: int)
     return new.withColumn("rank", rank).where(F.col("rank") <= k).select("hp", "rank", "up", "score")
 
 
+def _group_appeal(pairs: DataFrame, senders: DataFrame, candidates: DataFrame, tastes: int) -> DataFrame:
+    """``(taste, up, score)``: how likely a contact of each group goes to each candidate.
+
+    The score is the candidate's share of the group's contacts, drawn towards its share of all
+    contacts. How far is decided by the contacts set aside for ``tuning``: the strength under
+    which they are likeliest is taken. So groups only matter as far as their tastes really differ.
+    """
+    weight = lambda use: F.coalesce(F.sum(F.when(F.col("use") == use, F.col("times"))), F.lit(0))
+    own = pairs.join(senders, "hp").groupBy("taste", "up").agg(weight("learning").alias("learned"), weight("tuning").alias("tuned"))
+    overall = own.groupBy("up").agg(F.sum("learned").alias("all_learned"), F.sum("tuned").alias("all_tuned"))
+    every = candidates.join(overall, "up", "left").withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(tastes - 1))))
+    counts = every.join(own, ["taste", "up"], "left").na.fill(0).checkpoint()
+    names = ["learned", "tuned", "all_learned", "all_tuned"]
+    totals = counts.groupBy("taste").agg(F.count(F.lit(1)).alias("candidates"), *[F.sum(n).alias(f"sum_{n}") for n in names])
+    table = counts.join(F.broadcast(totals), "taste")  # one row per group
+
+    def share(strength, *parts):
+        total = lambda prefix: sum(F.col(prefix + p) for p in parts)
+        of_all = (total("all_") + 1) / (total("sum_all_") + F.col("candidates"))
+        return (total("") + strength * of_all) / (total("sum_") + strength)
+
+    strengths = [10.0**e for e in range(1, 10)]
+    fits = table.agg(*[F.sum(F.col("tuned") * F.ln(share(x, "learned"))) for x in strengths]).head()
+    best = max(range(len(strengths)), key=lambda i: fits[i] or 0.0)
+    return table.select("taste", "up", share(strengths[best], "learned", "tuned").alias("score"))
+
+
 def contact_suggestions(contacts: DataFrame, k: int = 10, tastes: int = 20, held_back: float = 0.1, seed: int = 5) -> ContactSuggestions:
     """Up to ``k`` members that each sender has not contacted yet, best first.
 
     A factor model learns from all senders together who appeals to whom, repeated contacts
     weighing more. Senders with similar factors form ``tastes`` groups, and candidates are ranked
-    once per group by the group's average preference. A share of the pairs is held back from
-    learning; the hit rate is the part of them found among the suggestions made without them.
-    Senders of whom only held back pairs are known belong to the first group.
+    once per group by how likely the group's contacts go to them. Two shares of the pairs, each
+    ``held_back``, are kept from the factor model. One tunes how much the groups count; the hit
+    rate is the part of the other found among the suggestions made without it. Senders of whom
+    the factor model knows no pair belong to the first group.
     """
     spark = contacts.sparkSession
     checkpoint_dir(spark)
     counted = _between_members(contacts).groupBy("hp", "up").agg(F.count(F.lit(1)).alias("times"))
-    part = F.pmod(F.xxhash64("hp", "up", F.lit(seed)), F.lit(10_000)) >= held_back * 10_000
-    pairs = counted.withColumn("learn", part).checkpoint()
+    part = F.pmod(F.xxhash64("hp", "up", F.lit(seed)), F.lit(10_000)) / 10_000
+    use = F.when(part < held_back, "testing").when(part < 2 * held_back, "tuning").otherwise("learning")
+    pairs = counted.withColumn("use", use).checkpoint()
     senders, candidates = pairs.select("hp").distinct(), pairs.select("up").distinct()
     # The factor model takes ids in the range of an int.
     number = row_index(senders.union(candidates).toDF("pnum").distinct(), ["pnum"], "id").withColumn("id", F.col("id").cast("int")).checkpoint()
     named = lambda df, col, out: df.join(number.toDF(col, out), col)
-    learned = named(named(pairs.where("learn"), "hp", "hp_id"), "up", "up_id")
-    if learned.isEmpty():
-        return ContactSuggestions(spark.createDataFrame([], "hp long, rank int, up long, score double"), 0.0)
-    model = ALS(rank=8, maxIter=5, implicitPrefs=True, regParam=0.05, seed=seed, userCol="hp_id", itemCol="up_id", ratingCol="times").fit(learned)
-    points = named(senders, "hp", "id").join(model.userFactors, "id").select("hp", array_to_vector("features").alias("features"))
-    groups = KMeans(k=tastes, seed=seed, maxIter=10).fit(points)
-    known = groups.transform(points).select("hp", F.col("prediction").alias("taste"))
-    senders = senders.join(known, "hp", "left").na.fill(0, ["taste"]).checkpoint()
-
-    centres = [F.struct(F.lit(i).alias("taste"), F.array(*[F.lit(float(x)) for x in c]).alias("centre")) for i, c in enumerate(groups.clusterCenters())]
-    appeal = named(candidates, "up", "id").join(model.itemFactors, "id", "left").select("up", "features", F.explode(F.array(*centres)).alias("group"))
-    products = F.zip_with("group.centre", F.col("features").cast("array<double>"), lambda a, b: a * b)
-    scored = appeal.select("group.taste", "up", F.coalesce(F.aggregate(products, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)).alias("score"))
-    placed = row_index(scored, ["taste", F.desc("score"), "up"], "_position")
+    learned = named(named(pairs.where("use = 'learning'"), "hp", "hp_id"), "up", "up_id")
+    taste = F.lit(0)
+    if not learned.isEmpty():
+        model = ALS(rank=8, maxIter=5, implicitPrefs=True, regParam=0.05, seed=seed, userCol="hp_id", itemCol="up_id", ratingCol="times").fit(learned)
+        points = named(senders, "hp", "id").join(model.userFactors, "id").select("hp", array_to_vector("features").alias("features"))
+        groups = KMeans(k=tastes, seed=seed, maxIter=10).fit(points)
+        senders = senders.join(groups.transform(points).select("hp", "prediction"), "hp", "left")
+        taste = F.coalesce("prediction", taste)
+    senders = senders.select("hp", taste.alias("taste")).checkpoint()
+
+    placed = row_index(_group_appeal(pairs, senders, candidates, tastes), ["taste", F.desc("score"), "up"], "_position")
     count = candidates.count()
     ranked = placed.select("taste", "up", "score", (F.col("_position") % count + 1).alias("place")).checkpoint()
 
-    tried = _first_new(ranked, pairs.where("learn"), senders, k)
-    hidden = pairs.where("not learn")
+    hidden = pairs.where("use = 'testing'")
+    tried = _first_new(ranked, pairs.where("use != 'testing'"), senders, k)
     hits = hidden.join(tried, ["hp", "up"], "left_semi").count()
     return ContactSuggestions(_first_new(ranked, pairs, senders, k), hits / max(1, hidden.count()))
 

@@ -1,10 +1,14 @@
 """Engagement, payer and contact network jobs."""
 
 import datetime as dt
+import itertools
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from memberlens.plans import engagement, network, payers
+from memberlens.sources.tables import read_table
 from memberlens.streaming.visits import read_visit_table, start_visit_load
 from tests.oracle import assert_same_rows
 
@@ -91,6 +95,32 @@ def test_suggestions_are_new_and_complete(spark):
     assert 0 < job.hit_rate <= 1
 
 
+def test_suggestions_follow_tastes_where_there_are_any(spark):
+    # made-up circles: senders of each one only contact its own 40 members
+    rng = random.Random(2)
+    rows = [(s, 1000 + 100 * (s % 4) + u) for s in range(200) for u in rng.sample(range(40), 15)]
+    job = network.contact_suggestions(spark.createDataFrame(rows, "hp long, up long"), tastes=6)
+    assert job.hit_rate > 0.25  # the ten most contacted of all 160 would find about 0.07
+    circle = F.col("up").between(1000 + F.col("hp") % 4 * 100, 1040 + F.col("hp") % 4 * 100)
+    assert job.rows.where(~circle).count() < 0.05 * job.rows.count()
+
+
+def test_suggestions_are_as_good_as_the_most_contacted_members(spark, sf001):
+    contacts = read_table(spark, sf001, "contacts")
+    pairs = contacts.where("hp != up").groupBy("hp", "up").count().toPandas()
+    part = spark.createDataFrame(pairs).select("hp", "up", (F.pmod(F.xxhash64("hp", "up", F.lit(5)), F.lit(10_000)) < 1000).alias("hidden")).toPandas()
+    pairs = pairs.merge(part, on=["hp", "up"])
+    known = pairs[~pairs.hidden]
+    popular = known.groupby("up")["count"].sum().sort_values(ascending=False).index.tolist()
+    met = known.groupby("hp")["up"].agg(set).to_dict()
+    hits = 0
+    for hp, up in pairs[pairs.hidden][["hp", "up"]].itertuples(index=False):
+        new = (u for u in popular if u != hp and u not in met.get(hp, ()))
+        hits += up in itertools.islice(new, 10)
+    # These members have no tastes of their own, so nothing can beat that by much.
+    assert network.contact_suggestions(contacts).hit_rate >= 0.97 * hits / pairs.hidden.sum()
+
+
 def test_visit_load_stores_each_visit_once(spark, tmp_path):
     at = dt.datetime(2015, 3, 1, 23, 59)
     first = [(1, at), (2, at), (2, at), (3, at + dt.timedelta(days=1))]
