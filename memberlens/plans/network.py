@@ -171,9 +171,10 @@ def contact_suggestions(contacts: DataFrame, k: int = 10, tastes: int = 20, held
     if not learned.isEmpty():
         model = ALS(rank=8, maxIter=5, implicitPrefs=True, regParam=0.05, seed=seed, userCol="hp_id", itemCol="up_id", ratingCol="times").fit(learned)
         points = named(senders, "hp", "id").join(model.userFactors, "id").select("hp", array_to_vector("features").alias("features"))
-        groups = KMeans(k=tastes, seed=seed, maxIter=10).fit(points)
-        senders = senders.join(groups.transform(points).select("hp", "prediction"), "hp", "left")
-        taste = F.coalesce("prediction", taste)
+        if points.select("features").distinct().limit(2).count() == 2:  # the clustering fails on a single point
+            groups = KMeans(k=tastes, seed=seed, maxIter=10).fit(points)
+            senders = senders.join(groups.transform(points).select("hp", "prediction"), "hp", "left")
+            taste = F.coalesce("prediction", taste)
     senders = senders.select("hp", taste.alias("taste")).checkpoint()
 
     placed = row_index(_group_appeal(pairs, senders, candidates, tastes), ["taste", F.desc("score"), "up"], "_position")

@@ -95,6 +95,12 @@ def test_suggestions_are_new_and_complete(spark):
     assert 0 < job.hit_rate <= 1
 
 
+@pytest.mark.parametrize("rows, want", [([], []), ([(1, 1), (None, 2)], []), ([(1, 2)], []), ([(1, 2), (1, 2), (3, 4)], [(1, 4), (3, 2)])])
+def test_suggestions_from_few_contacts(spark, rows, want):
+    job = network.contact_suggestions(spark.createDataFrame(rows, "hp long, up long"))
+    assert sorted((r.hp, r.up) for r in job.rows.collect()) == want
+
+
 def test_suggestions_follow_tastes_where_there_are_any(spark):
     # made-up circles: senders of each one only contact its own 40 members
     rng = random.Random(2)
