@@ -150,8 +150,8 @@ def contact_suggestions(contacts: DataFrame, k: int = 10, tastes: int = 20, held
     """Up to ``k`` members that each sender has not contacted yet, best first.
 
     A factor model learns from all senders together who appeals to whom, repeated contacts
-    weighing more. Senders with similar factors form ``tastes`` groups, and candidates are ranked
-    once per group by how likely the group's contacts go to them. Two shares of the pairs, each
+    weighing more. Senders with similar factors form ``tastes`` groups (fewer where there aren't ten
+    different senders for each), and candidates are ranked once per group by how likely the group's contacts go to them. Two shares of the pairs, each
     ``held_back``, are kept from the factor model. One tunes how much the groups count; the hit
     rate is the part of the other found among the suggestions made without it. Senders of whom
     the factor model knows no pair belong to the first group.
@@ -171,8 +171,9 @@ def contact_suggestions(contacts: DataFrame, k: int = 10, tastes: int = 20, held
     if not learned.isEmpty():
         model = ALS(rank=8, maxIter=5, implicitPrefs=True, regParam=0.05, seed=seed, userCol="hp_id", itemCol="up_id", ratingCol="times").fit(learned)
         points = named(senders, "hp", "id").join(model.userFactors, "id").select("hp", array_to_vector("features").alias("features"))
-        if points.select("features").distinct().limit(2).count() == 2:  # the clustering fails on a single point
-            groups = KMeans(k=tastes, seed=seed, maxIter=10).fit(points)
+        enough = points.select("features").distinct().limit(10 * tastes).count() // 10
+        if enough > 1:
+            groups = KMeans(k=enough, seed=seed, maxIter=10).fit(points)
             senders = senders.join(groups.transform(points).select("hp", "prediction"), "hp", "left")
             taste = F.coalesce("prediction", taste)
     senders = senders.select("hp", taste.alias("taste")).checkpoint()
