@@ -57,34 +57,53 @@ WHERE b.ts IS NULL OR a.ts < b.ts OR (a.ts = b.ts AND a.hp < a.up)
 # --- rank ------------------------------------------------------------------------------------
 
 
+def received_scores(pairs: DataFrame, scores: DataFrame) -> DataFrame:
+    """What every member gets when each ``pnum`` of ``scores`` shares its score among its ``pairs``.
+
+    With ``pairs`` kept by ``hp`` and ``scores`` by ``pnum``, in equally many partitions, only these
+    sums are shuffled, and not the pairs.
+    """
+    given = scores.where("links > 0").select(F.col("pnum").alias("hp"), (F.col("score") / F.col("links")).alias("given"))
+    return pairs.join(given, "hp").groupBy(F.col("up").alias("pnum")).agg(F.sum("given").alias("received"))
+
+
 def member_rank(contacts: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Members by how sought after they are: PageRank over the distinct links from ``hp`` to ``up``.
 
     ``score`` sums to 1 over all members who sent or received a contact; members who sent none
     share their score among all. Iterates until no score changes by more than ``tolerance`` of
-    itself. Each pass sums what members receive before the shuffle and is pinned by a reliable
-    checkpoint.
+    itself. Links are placed by sender once and stay there, so each pass shuffles only what members
+    receive, summed beforehand. Every fifth pass is pinned by a reliable checkpoint.
     """
-    checkpoint_dir(contacts.sparkSession)
-    pairs = _between_members(contacts).select("hp", "up").distinct().checkpoint()
+    spark = contacts.sparkSession
+    checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = _between_members(contacts).select("hp", "up").distinct().repartition(parts, "hp").sortWithinPartitions("hp").persist()
     ends = pairs.select(F.col("hp").alias("pnum"), F.lit(1).alias("sent"), F.lit(0).alias("got")).union(pairs.select("up", F.lit(0), F.lit(1)))
-    members = ends.groupBy("pnum").agg(F.sum("sent").alias("links"), F.sum("got").alias("senders")).checkpoint()
+    counted = ends.groupBy("pnum").agg(F.sum("sent").alias("links"), F.sum("got").alias("senders"))
+    members = counted.repartition(parts, "pnum").sortWithinPartitions("pnum").persist()
     size = members.count()
     scores = members.withColumn("score", F.lit(1.0 / max(1, size)))
     idle = members.where("links = 0").count() / max(1, size)
+    turn = 0
     while size:
-        given = scores.where("links > 0").select(F.col("pnum").alias("hp"), (F.col("score") / F.col("links")).alias("given"))
-        parts = pairs.join(given, "hp").select(F.col("up").alias("pnum"), "given", *[F.lit(None).cast(t).alias(c) for c, t in (("links", "long"), ("senders", "long"), ("before", "double"))])
-        parts = parts.union(scores.select("pnum", F.lit(0.0), "links", "senders", "score"))
-        score = F.lit((1 - damping + damping * idle) / size) + damping * F.sum("given")
-        scores = parts.groupBy("pnum").agg(F.max("links").alias("links"), F.max("senders").alias("senders"), F.max("before").alias("before"), score.alias("score")).checkpoint()
-        state = scores.agg(
+        turn += 1
+        score = F.lit((1 - damping + damping * idle) / size) + damping * F.coalesce("received", F.lit(0.0))
+        before, scores = scores, members.join(received_scores(pairs, scores), "pnum", "left").select("pnum", "links", "senders", score.alias("score"))
+        if turn % 5 == 0:
+            scores = scores.checkpoint().repartition(parts, "pnum").sortWithinPartitions("pnum")
+        scores = scores.persist()
+        state = scores.join(before.select("pnum", F.col("score").alias("before")), "pnum").agg(
             F.max(F.abs(F.col("score") / F.col("before") - 1)).alias("change"), F.coalesce(F.sum(F.when(F.col("links") == 0, F.col("score"))), F.lit(0.0)).alias("idle")
         ).head()
+        before.unpersist()
         idle = state["idle"]
         if state["change"] <= tolerance:
             break
-    return scores.select("pnum", "senders", "score")
+    found = scores.select("pnum", "senders", "score").checkpoint()
+    for kept in (scores, members, pairs):
+        kept.unpersist()
+    return found
 
 
 def member_rank_query(spark: SparkSession, tables_dir: str) -> DataFrame:

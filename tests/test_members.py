@@ -75,6 +75,24 @@ def test_member_rank_solves_its_equation(spark, odd):
     assert all(r.senders == sum(up == v for _, up in links) for v, r in list(got.items())[:50])
 
 
+def test_sharing_scores_leaves_the_links_in_place(spark):
+    kept = lambda rows, names, key: spark.createDataFrame(rows, names).repartition(8, key).persist()
+    pairs = kept([(1, 2), (1, 3), (2, 3)], "hp long, up long", "hp")
+    scores = kept([(1, 2, 0.5), (2, 1, 0.25), (3, 0, 0.25)], "pnum long, links long, score double", "pnum")
+    assert (pairs.count(), scores.count()) == (3, 3)  # stored from here on
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        received = network.received_scores(pairs, scores)
+        # the sums' own shuffle and no other
+        assert received._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+        assert {r.pnum: r.received for r in received.collect()} == {2: 0.25, 3: 0.5}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        pairs.unpersist()
+        scores.unpersist()
+
+
 def test_suggestions_are_new_and_complete(spark):
     # two made-up circles; sender 0 knows everybody but one, sender 1 everybody
     people = range(100, 130)
