@@ -69,6 +69,12 @@ def top_by_distinct(df: DataFrame, key: str, col: str, k: int = 1, count_col: st
     return top_k(counts, [F.col(count_col).desc(), F.col(key).asc_nulls_last()], k)
 
 
+def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int) -> int:
+    """As many partitions as ``spark.sql.shuffle.partitions`` says, or more if they would get over
+    ``rows_per_partition`` rows each, so that a task's memory doesn't grow with the table."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_partition))
+
+
 def repartition_cached(df: DataFrame, rows_per_partition: int | None = None) -> DataFrame:
     """Spread rows over partitions of ``rows_per_partition`` (default: over as many as
     ``spark.sql.shuffle.partitions`` says) and keep them for reuse; rows are unchanged.

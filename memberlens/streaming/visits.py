@@ -10,8 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from memberlens.functions.time import utc_day
+from memberlens.operators.relational import partitions_for
 from memberlens.sources.files import exists
 
+VISITS_PER_TASK = 250_000
+
 
 def _stored_schema(visits: StructType) -> StructType:
     return StructType(list(visits)).add("visit_day", "date").add("load", "string")
@@ -23,24 +26,28 @@ def start_visit_load(visits: DataFrame, table_path: str, checkpoint: str, availa
     A copy of a stored visit has the visit's time, so it is looked for in the days that a
     micro-batch touches and nowhere else, however late it comes. Files are kept apart by checkpoint
     and micro-batch: a micro-batch that runs again after a failure replaces its own files, and
-    another load of the same log adds nothing.
+    another load of the same log adds nothing. A large micro-batch is spread over more tasks, of about
+    ``VISITS_PER_TASK`` visits each.
     """
     spark = visits.sparkSession
     schema = _stored_schema(visits.schema)
     spark.createDataFrame([], schema).write.mode("append").partitionBy("visit_day", "load").parquet(table_path)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     own = hashlib.md5(checkpoint.encode()).hexdigest()[:12]
 
     def store(batch: DataFrame, epoch_id: int) -> None:
         load = f"{own}-{epoch_id}"
-        new = batch.dropDuplicates(["visit_id"]).withColumn("visit_day", utc_day("visit_ts"))
-        days = [r[0] for r in batch.select(utc_day("visit_ts")).distinct().collect()]
+        days = dict(batch.groupBy(utc_day("visit_ts")).agg(F.count(F.lit(1))).collect())
+        parts = partitions_for(spark, sum(days.values()), VISITS_PER_TASK)
+        # Spread before copies are dropped, which sorts the visits of a task.
+        new = batch.repartition(parts, "visit_id").dropDuplicates(["visit_id"]).withColumn("visit_day", utc_day("visit_ts"))
         # Only the folders of these days are listed and read, however long the table is.
         folders = [f for f in (f"{table_path}/visit_day={day}" for day in days) if exists(spark, f)]
         fresh = new
         if folders:
             stored = batch.sparkSession.read.schema(schema).option("basePath", table_path).parquet(*folders).where(F.col("load") != load)
-            fresh = new.join(stored.select("visit_day", "visit_id"), ["visit_day", "visit_id"], "left_anti")
+            # Joined by visit_id alone, with the day as a condition, so that the new visits stay in their partitions.
+            same_day = F.datediff(new["visit_day"], stored["visit_day"]) == 0
+            fresh = new.join(stored, (new["visit_id"] == stored["visit_id"]) & same_day, "left_anti")
         fresh = fresh.withColumn("load", F.lit(load))
         # By range, so that a day is in few files, many days are written at once and a busy day is split.
         writer = fresh.select(schema.names).repartitionByRange(parts, "visit_day", "visit_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from memberlens.plans import engagement, network, payers
 from memberlens.sources.tables import read_table
+from memberlens.streaming import visits
 from memberlens.streaming.visits import read_visit_table, start_visit_load
 from tests.oracle import assert_same_rows
 
@@ -162,3 +163,14 @@ def test_visit_load_stores_each_visit_once(spark, tmp_path):
     assert stored() == everything
     start_visit_load(stream(), table, str(tmp_path / "b")).awaitTermination()
     assert stored() == everything
+
+
+def test_visit_load_spreads_a_large_batch_over_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(visits, "VISITS_PER_TASK", 100)
+    source, table = str(tmp_path / "log"), str(tmp_path / "table")
+    rows = spark.range(4000).select(F.col("id").alias("visit_id"), F.lit(dt.datetime(2015, 3, 1, 12)).alias("visit_ts"))
+    rows.union(rows.where("visit_id < 50")).write.parquet(source)
+    start_visit_load(spark.readStream.schema(rows.schema).parquet(source), table, str(tmp_path / "a")).awaitTermination()
+    stored = read_visit_table(spark, table, rows.schema)
+    assert sorted(r.visit_id for r in stored.collect()) == list(range(4000))
+    assert max(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()) < 300
