@@ -5,7 +5,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
 from memberlens.functions.text import clean_distinct_words, letter_tokens, split_words, whitespace_tokens
-from memberlens.operators.text import build_vocabulary, count_vectors
+from memberlens.operators import text as text_operators
+from memberlens.operators.text import build_vocabulary, count_arrays, count_vectors
 from memberlens.plans import text
 from tests.oracle import assert_same_rows
 
@@ -76,6 +77,16 @@ def test_count_vectors_equal_those_of_sparks_vectorizer(spark, request, which):
     assert all(v.size == len(terms) for v in own.values())
 
 
+def test_terms_of_many_documents_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(text_operators, "DOCUMENTS_PER_TASK", 10)
+    docs = spark.range(500).selectExpr("id", "array('a', 'b', 'a', concat('c', id % 3)) AS tokens")
+    vocabulary = spark.createDataFrame([("a", 0), ("c1", 1)], "term string, term_index int")
+    counted = count_arrays(docs, "id", "tokens", vocabulary)
+    got = {r.id: (r.indices, r.counts) for r in counted.collect()}
+    assert got == {i: ([0, 1], [2.0, 1.0]) if i % 3 == 1 else ([0], [2.0]) for i in range(500)}
+    assert ", 50)" in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_document_frequency_counts_messages(spark):
     df = spark.createDataFrame([(1, "a a b"), (2, "a"), (3, None)], "msg_id long, message string")
     got = {r.word: r.cnt for r in text.message_document_frequency(df).collect()}
